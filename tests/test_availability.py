@@ -1,0 +1,9 @@
+from quarry.plans import availability
+from tests.compare import assert_matches_sql
+
+
+def test_equipment_availability_matches_sql(spark, sf):
+    df = availability.equipment_availability(spark, sf)
+    assert df.columns == ["equipment_id", "op_hours", "downtime_hours", "unplanned_hours", "tons",
+                          "availability_pct"]
+    assert_matches_sql(df, availability.EQUIPMENT_AVAILABILITY_SQL, sf)
