@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, production
+from quarry.plans import availability, grouping, production
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -28,6 +28,16 @@ CASES = [
     (production.daily_records, production.DAILY_RECORDS_SQL),
     (production.productivity_mix, production.PRODUCTIVITY_MIX_SQL),
     (production.fuel_kpi, production.FUEL_KPI_SQL),
+    (availability.mine_availability, availability.MINE_AVAILABILITY_SQL),
+    (availability.oee_components, availability.OEE_COMPONENTS_SQL),
+    (availability.equipment_efficiency, availability.EQUIPMENT_EFFICIENCY_SQL),
+    (availability.leader_downtime, availability.LEADER_DOWNTIME_SQL),
+    (grouping.tons_rollup, grouping.TONS_ROLLUP_SQL),
+    (grouping.tons_cube, grouping.TONS_CUBE_SQL),
+    (grouping.tons_slices, grouping.TONS_SLICES_SQL),
+    (grouping.shift_grid, grouping.SHIFT_GRID_SQL),
+    (grouping.operator_leaderboard, grouping.OPERATOR_LEADERBOARD_SQL),
+    (grouping.operator_venn, grouping.OPERATOR_VENN_SQL),
 ]
 
 
