@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, grouping, production
+from quarry.plans import availability, grouping, ore, production
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -38,6 +38,15 @@ CASES = [
     (grouping.shift_grid, grouping.SHIFT_GRID_SQL),
     (grouping.operator_leaderboard, grouping.OPERATOR_LEADERBOARD_SQL),
     (grouping.operator_venn, grouping.OPERATOR_VENN_SQL),
+    (ore.fe_band_counts, ore.FE_BAND_COUNTS_SQL),
+    (ore.fe_rmse, ore.FE_RMSE_SQL),
+    (ore.fe_percentiles, ore.FE_PERCENTILES_SQL),
+    (ore.fe_pivot_months, ore.FE_PIVOT_MONTHS_SQL),
+    (ore.quality_detail_grades, ore.QUALITY_DETAIL_GRADES_SQL),
+    (ore.fe_iqr_outliers, ore.FE_IQR_OUTLIERS_SQL),
+    (ore.fe_outlier_counts, ore.FE_OUTLIER_COUNTS_SQL),
+    (ore.quality_trend, ore.QUALITY_TREND_SQL),
+    (ore.materialized_quality_summary, ore.MATERIALIZED_QUALITY_SUMMARY_SQL),
 ]
 
 
