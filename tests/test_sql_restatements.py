@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, grouping, ore, production
+from quarry.plans import availability, downtime, grouping, ore, production
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -47,6 +47,16 @@ CASES = [
     (ore.fe_outlier_counts, ore.FE_OUTLIER_COUNTS_SQL),
     (ore.quality_trend, ore.QUALITY_TREND_SQL),
     (ore.materialized_quality_summary, ore.MATERIALIZED_QUALITY_SUMMARY_SQL),
+    (downtime.downtime_time_profile, downtime.DOWNTIME_TIME_PROFILE_SQL),
+    (downtime.downtime_classes, downtime.DOWNTIME_CLASSES_SQL),
+    (downtime.downtime_pareto, downtime.DOWNTIME_PARETO_SQL),
+    (downtime.reasons_per_machine, downtime.REASONS_PER_MACHINE_SQL),
+    (downtime.top_stops_per_mine, downtime.TOP_STOPS_PER_MINE_SQL),
+    (downtime.top_unplanned_machines, downtime.TOP_UNPLANNED_MACHINES_SQL),
+    (downtime.failure_gaps, downtime.FAILURE_GAPS_SQL),
+    (downtime.mean_failure_gap, downtime.MEAN_FAILURE_GAP_SQL),
+    (downtime.threshold_crossing, downtime.THRESHOLD_CROSSING_SQL),
+    (downtime.quarter_trend_report, downtime.QUARTER_TREND_REPORT_SQL),
 ]
 
 
