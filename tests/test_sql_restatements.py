@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, downtime, grouping, ore, production
+from quarry.plans import availability, downtime, equipment, grouping, ore, production, telemetry
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -57,10 +57,27 @@ CASES = [
     (downtime.mean_failure_gap, downtime.MEAN_FAILURE_GAP_SQL),
     (downtime.threshold_crossing, downtime.THRESHOLD_CROSSING_SQL),
     (downtime.quarter_trend_report, downtime.QUARTER_TREND_REPORT_SQL),
+    (telemetry.latest_alarms, telemetry.LATEST_ALARMS_SQL),
+    (telemetry.latest_reading_per_sensor, telemetry.LATEST_READING_PER_SENSOR_SQL),
+    (telemetry.sensor_activity, telemetry.SENSOR_ACTIVITY_SQL),
+    (lambda s, r: telemetry.sensor_range_check(s, r).drop("hint"), telemetry.SENSOR_RANGE_CHECK_SQL),
+    (telemetry.sensor_risk, telemetry.SENSOR_RISK_SQL),
+    (telemetry.telemetry_dedup_latest, telemetry.TELEMETRY_DEDUP_LATEST_SQL),
+    (telemetry.layout_partitioned_telemetry, telemetry.LAYOUT_PARTITIONED_TELEMETRY_SQL),
+    (lambda s, r: telemetry.archive_bad_telemetry(s, r).drop("archived_at"), telemetry.ARCHIVE_BAD_TELEMETRY_SQL),
+    (telemetry.archive_telemetry_retention, telemetry.ARCHIVE_TELEMETRY_RETENTION_SQL),
+    (equipment.inventory_decode, equipment.INVENTORY_DECODE_SQL),
+    (equipment.calibration_due, equipment.CALIBRATION_DUE_SQL),
+    (equipment.equipment_age_bands, equipment.EQUIPMENT_AGE_BANDS_SQL),
+    (equipment.location_hierarchy, equipment.LOCATION_HIERARCHY_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+IDS = [f"{i}-{c[1].split()[-1][:12]}" if c[0].__name__ == "<lambda>" else c[0].__name__
+       for i, c in enumerate(CASES)]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, job, sql, scale):
     import os
