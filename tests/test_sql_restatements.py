@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, downtime, equipment, grouping, ore, production, telemetry
+from quarry.plans import availability, downtime, equipment, grouping, kpi, ore, production, telemetry
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -70,6 +70,11 @@ CASES = [
     (equipment.calibration_due, equipment.CALIBRATION_DUE_SQL),
     (equipment.equipment_age_bands, equipment.EQUIPMENT_AGE_BANDS_SQL),
     (equipment.location_hierarchy, equipment.LOCATION_HIERARCHY_SQL),
+    (kpi.kpi_long, kpi.KPI_LONG_SQL),
+    (kpi.kpi_wide, kpi.KPI_WIDE_SQL),
+    (lambda s, r: kpi.quality_check_suite(s, r).select("check_id", "severity", "affected"), kpi.QUALITY_CHECK_SUITE_SQL),
+    (kpi.completeness_report, kpi.COMPLETENESS_REPORT_SQL),
+    (kpi.profile_dependencies, kpi.PROFILE_DEPENDENCIES_SQL),
 ]
 
 
