@@ -41,3 +41,51 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if exists(path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the cluster's file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The highest ``version=<n>`` folder under ``path``, 0 when none exists.
+
+    A keyed table that is upserted is stored as numbered versions: each
+    upsert writes the full next state into a new folder, since Spark cannot
+    overwrite files it is reading. Readers take the highest version that
+    carries a ``_SUCCESS`` marker, so a write that stopped half-way is ignored.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    best = 0
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[8:].isdigit():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                best = max(best, int(name[8:]))
+    return best
+
+
+def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete version of a versioned table, or an empty frame."""
+    v = latest_version(spark, path)
+    if v == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={v}")
+
+
+def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of a versioned table; returns its folder."""
+    target = f"{path}/version={latest_version(spark, path) + 1}"
+    df.write.mode("overwrite").parquet(target)
+    return target
