@@ -73,16 +73,28 @@ def update_from(target: DataFrame, source: DataFrame, key: str, column: str, new
     return state, log
 
 
-def _with_new_ids(rows: DataFrame, target: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
-    """Number inserted rows max(id)+1, +2, ... in ``order``.
-
-    The row number runs over the inserted rows only (a code list or a batch
-    of new keys), never over the target.
+def consecutive_ids(rows: DataFrame, order: Sequence[str], id_col: str, offset: DataFrame) -> DataFrame:
+    """Number ``rows`` offset+1, offset+2, ... in ``order`` without moving
+    them into one task.
+
+    Rows are range-partitioned on ``order``, numbered within their
+    partition, and shifted by the row counts of all earlier partitions. Only
+    the per-partition counts (one row per partition) meet in one place.
+    ``offset`` is a one-row frame with the starting value in ``_offset``.
     """
-    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_max"))
-    w = Window.orderBy(*order)
-    return (rows.crossJoin(F.broadcast(top))
-            .withColumn(id_col, (F.col("_max") + F.row_number().over(w)).cast("bigint")).drop("_max"))
+    ranged = rows.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before"))
+    return (numbered.join(F.broadcast(starts), "_pid").crossJoin(F.broadcast(offset))
+            .withColumn(id_col, (F.col("_offset") + F.col("_before") + F.col("_rn")).cast("bigint"))
+            .drop("_pid", "_rn", "_before", "_offset"))
+
+
+def _with_new_ids(rows: DataFrame, target: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
+    """Number inserted rows max(id)+1, +2, ... in ``order``."""
+    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_offset"))
+    return consecutive_ids(rows, order, id_col, top)
 
 
 def merge_dimension(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence[str],

@@ -120,7 +120,7 @@ def quality_check_suite(spark: SparkSession, root: str, start: str = "2024-01-01
     return counts.select(F.inline(rows))
 
 
-QUALITY_CHECK_SUITE_SQL = """
+QUALITY_CHECK_COUNTS_SQL = """
 WITH p AS (SELECT * FROM fact_production WHERE date_id BETWEEN 20240101 AND 20240331),
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d))
 SELECT 1 AS check_id, 'ERROR' AS severity, (SELECT COUNT(*) FROM p WHERE tons_mined < 0) AS affected
@@ -139,6 +139,14 @@ UNION ALL SELECT 8, 'ERROR', (SELECT COUNT(*) FROM (SELECT 1 FROM p GROUP BY dat
   HAVING COUNT(*) > 1))
 """
 
+QUALITY_CHECK_SUITE_SQL = f"""
+WITH c AS ({QUALITY_CHECK_COUNTS_SQL}),
+n(check_id, name, advice) AS (VALUES {", ".join(f"({i}, '{name}', '{advice}')" for i, name, _, advice in CHECKS)})
+SELECT c.check_id, n.name, c.severity, c.affected,
+       CAST(c.affected AS VARCHAR) || ' affected in 2024-01-01..2024-03-31' AS details, n.advice
+FROM c JOIN n ON c.check_id = n.check_id
+"""
+
 # Columns checked for completeness, and the filled share a table needs for
 # "minor gaps" rather than "major gaps".
 COMPLETENESS_CHECKS = [

@@ -72,7 +72,7 @@ CASES = [
     (equipment.location_hierarchy, equipment.LOCATION_HIERARCHY_SQL),
     (kpi.kpi_long, kpi.KPI_LONG_SQL),
     (kpi.kpi_wide, kpi.KPI_WIDE_SQL),
-    (lambda s, r: kpi.quality_check_suite(s, r).select("check_id", "severity", "affected"), kpi.QUALITY_CHECK_SUITE_SQL),
+    (kpi.quality_check_suite, kpi.QUALITY_CHECK_SUITE_SQL),
     (kpi.completeness_report, kpi.COMPLETENESS_REPORT_SQL),
     (kpi.profile_dependencies, kpi.PROFILE_DEPENDENCIES_SQL),
 ]
