@@ -111,7 +111,7 @@ def refresh_kpi(spark: SparkSession, root: str, day=20240315, store_path: str |
     stamp = run_time or _now()
     base = store_path or fresh_dir(spark, "refresh_daily_kpi")
     path = f"{base}/daily_kpi"
-    rows_path = f"{base}/daily_kpi_run"
+    rows_path = f"{base}/daily_kpi_runs/{uuid.uuid4().hex}"
     store.overwrite(daily_kpi_rows(spark, root, day).withColumn("updated_at", F.lit(stamp).cast("timestamp_ntz")),
                     rows_path)
     rows = store.read(spark, rows_path)
@@ -123,8 +123,9 @@ def refresh_kpi(spark: SparkSession, root: str, day=20240315, store_path: str |
               .agg(F.count_if(F.col("_had").isNull()).alias("inserted"),
                    F.count_if(F.col("_had").isNotNull()).alias("updated"),
                    F.count_if(F.col("status") == "ERROR").alias("errors")))
-    store.overwrite(counts, f"{base}/daily_kpi_counts")
-    return rows.drop("updated_at"), store.read(spark, f"{base}/daily_kpi_counts")
+    counts_path = f"{rows_path}_counts"
+    store.overwrite(counts, counts_path)
+    return rows.drop("updated_at"), store.read(spark, counts_path)
 
 
 def refresh_daily_kpi(spark: SparkSession, root: str, day=20240315, store_path: str | None = None) -> DataFrame:
@@ -187,7 +188,7 @@ def refresh_shifts(spark: SparkSession, root: str, day=20240315, store_path: str
                  .withColumn("version", (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int")).drop("_v")
                  .withColumn("updated_at", F.lit(stamp).cast("timestamp_ntz"))
                  .withColumn("updated_by", F.lit(user)))
-    run_path = f"{base}/shift_summary_run"
+    run_path = f"{base}/shift_summary_runs/{uuid.uuid4().hex}"
     store.overwrite(versioned, run_path)
     refreshed = store.read(spark, run_path)
     store.write_next_version(spark, _upsert_state(old, refreshed, SHIFT_KEY), path)
@@ -289,7 +290,7 @@ def backfill_month_report(spark: SparkSession, root: str, year: int = 2024, mont
     rerunning the month leaves one row per day. Returns the month's rows."""
     base = store_path or fresh_dir(spark, "backfill_month_report")
     path = f"{base}/month_report"
-    rows_path = f"{base}/month_report_run"
+    rows_path = f"{base}/month_report_runs/{uuid.uuid4().hex}"
     store.overwrite(month_report_rows(spark, root, year, month), rows_path)
     rows = store.read(spark, rows_path)
     old = store.read_latest(spark, path, MONTH_REPORT_SCHEMA)
