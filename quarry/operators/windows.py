@@ -48,9 +48,15 @@ def attach_total(df: DataFrame, value: str, name: str = "_total") -> DataFrame:
 
 def with_partition_totals(df: DataFrame, key: str, value: str, count_name: str = "key_count",
                           sum_name: str = "key_total") -> DataFrame:
-    """Detail rows carrying their key's row count and total."""
-    w = Window.partitionBy(key)
-    return df.withColumn(count_name, F.count(F.lit(1)).over(w)).withColumn(sum_name, F.sum(value).over(w))
+    """Detail rows carrying their key's row count and total.
+
+    The totals are a grouped partial aggregate joined back rather than a
+    window over ``key``: a window would shuffle every row of a busy key into
+    one task, while the per-key totals are small enough for adaptive
+    execution to broadcast them to the detail rows.
+    """
+    totals = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name), F.sum(value).alias(sum_name))
+    return df.join(totals, key, "left")
 
 
 def running_total(df: DataFrame, keys, order: Sequence, value: str, name: str = "running") -> DataFrame:
