@@ -1,4 +1,4 @@
-"""Machine and sensor reference reports, and the location hierarchy."""
+"""Machine and sensor descriptive reports, and the location hierarchy."""
 
 from __future__ import annotations
 
