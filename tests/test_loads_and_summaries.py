@@ -162,3 +162,42 @@ def test_daily_kpi_error_keeps_stored_measures(spark, sf, tmp_path):
     assert counts.first().inserted == rows.count()
     _, again = summaries.refresh_kpi(spark, sf, 20240315, str(tmp_path))
     assert again.first().updated == rows.count()
+
+
+def _kpi_tables(spark, folder, tons: float) -> str:
+    """A two-mine warehouse with one production row per mine on 2024-03-15;
+    mine 2's tons are ``tons`` (made up for the test)."""
+    folder.mkdir()
+    spark.createDataFrame([(1,), (2,)], "mine_id bigint").write.parquet(str(folder / "dim_mine.parquet"))
+    spark.createDataFrame([(10, 1), (20, 2)], "equipment_id bigint, mine_id bigint").write.parquet(
+        str(folder / "dim_equipment.parquet"))
+    spark.createDataFrame([(20240315, 1, 10, 100.0, 6.0), (20240315, 2, 20, tons, 6.0)],
+                          "date_id int, mine_id bigint, equipment_id bigint, tons_mined double, "
+                          "operating_hours double").select(
+        "date_id", "mine_id", "equipment_id", F.col("tons_mined").cast("decimal(18,2)").alias("tons_mined"),
+        F.col("operating_hours").cast("decimal(18,2)").alias("operating_hours")).write.parquet(
+        str(folder / "fact_production.parquet"))
+    spark.createDataFrame([(20240315, 20, 90.0)], "date_id int, equipment_id bigint, duration_min double").select(
+        "date_id", "equipment_id", F.col("duration_min").cast("decimal(18,2)").alias("duration_min")).write.parquet(
+        str(folder / "fact_equipment_downtime.parquet"))
+    spark.createDataFrame([(20240315, 2, 61.25)], "date_id int, mine_id bigint, fe_content double").select(
+        "date_id", "mine_id", F.col("fe_content").cast("decimal(18,2)").alias("fe_content")).write.parquet(
+        str(folder / "fact_ore_quality.parquet"))
+    return str(folder)
+
+
+def test_daily_kpi_error_keeps_the_stored_measures(spark, tmp_path):
+    store_path = str(tmp_path / "store")
+    good = _kpi_tables(spark, tmp_path / "good", 80.0)
+    summaries.refresh_kpi(spark, good, 20240315, store_path)
+    bad = _kpi_tables(spark, tmp_path / "bad", -5.0)
+    rows, counts = summaries.refresh_kpi(spark, bad, 20240315, store_path)
+    by_mine = {r.mine_id: r for r in rows.collect()}
+    assert by_mine[2].status == "ERROR" and by_mine[2].tons_mined is None and by_mine[2].error_detail
+    assert by_mine[1].status == "OK" and float(by_mine[1].tons_mined) == 100.0
+    c = counts.first()
+    assert (c.inserted, c.updated, c.errors) == (0, 2, 1)
+    stored = {r.mine_id: r for r in spark.read.parquet(f"{store_path}/daily_kpi/version=2").collect()}
+    assert stored[2].status == "ERROR"
+    assert float(stored[2].tons_mined) == 80.0
+    assert stored[2].oee_percent == 50.0 and stored[2].downtime_hours == 1.5 and stored[2].quality_score == 61.25
