@@ -88,3 +88,52 @@ def leaderboard(df: DataFrame, group: str, value: str, tie: str, tiles: int = 4)
     return (df.withColumn("rnk", F.rank().over(by_value))
               .withColumn("dense_rnk", F.dense_rank().over(by_value))
               .withColumn("quartile", F.ntile(tiles).over(by_value_tie)))
+
+
+def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str], n: int) -> DataFrame:
+    """Split a long ordered series into day chunks that each carry the ``n``
+    rows before them.
+
+    Returns the rows of ``df`` with ``_chunk`` (their own ``day``) and
+    ``_halo`` false, plus for every (key, day) the ``n`` rows of the same key
+    that precede the day's first row in ``order`` (``day`` must lead
+    ``order``), tagged ``_halo`` true and ``_chunk`` = that day. A trailing
+    frame of up to ``n`` preceding rows, or a ``lag`` of up to ``n``, computed
+    over ``partitionBy(key, "_chunk")`` then equals the frame over the whole
+    series for the non-halo rows, while no window holds more than one key-day
+    (plus ``n`` rows). A busy key is thus spread over its days instead of
+    being sorted in one task.
+
+    The halo comes from the last ``n`` rows of each earlier day: each day
+    contributes at least one row, so the rows a day needs lie within the
+    ``n`` days before it that have data.
+    """
+    tail_order = Window.partitionBy(key, day).orderBy(*[F.col(c).desc() for c in order])
+    tails = df.withColumn("_r", F.row_number().over(tail_order)).filter(F.col("_r") <= n).drop("_r")
+    later = Window.partitionBy(key).orderBy(day)
+    targets = tails.select(key, day).distinct().select(
+        key, day, F.array(*[F.lead(day, i).over(later) for i in range(1, n + 1)]).alias("_next"))
+    spread = (tails.join(targets, [key, day])
+              .select(*df.columns, F.explode("_next").alias("_chunk"))
+              .filter(F.col("_chunk").isNotNull()))
+    nearest = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    halo = (spread.withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= n).drop("_r")
+            .withColumn("_halo", F.lit(True)))
+    return df.withColumn("_chunk", F.col(day)).withColumn("_halo", F.lit(False)).unionByName(halo)
+
+
+def percent_rank_by_histogram(df: DataFrame, key: str, value: str, name: str = "pct_rank") -> DataFrame:
+    """PERCENT_RANK of ``value`` within ``key`` for every distinct (key,
+    value): (rows of the key with a smaller value) / (rows of the key - 1),
+    0 for a key with one row.
+
+    Counted from a per-(key, value) histogram, a partial aggregate, so the
+    ranking window holds one row per distinct value of a key rather than
+    every row of it. Join the result back on (key, value).
+    """
+    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(key).orderBy(value)
+    ranked = hist.select(key, value, (F.sum("_n").over(upto) - F.col("_n")).alias("_below"),
+                         F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
+    return ranked.select(key, value, F.when(F.col("_total") > 1, F.col("_below") / (F.col("_total") - 1))
+                         .otherwise(F.lit(0.0)).cast("double").alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import half_up
-from quarry.operators import joins, store
+from quarry.operators import joins, store, windows
 from quarry.plans.common import dim, telemetry
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import as_key, date_key_between, read_table
@@ -133,18 +133,25 @@ FROM fact_equipment_telemetry t LEFT JOIN dim_sensor s USING (sensor_id) LEFT JO
 def sensor_risk(spark: SparkSession, root: str, warning: float = 0.85, danger: float = 0.95) -> DataFrame:
     """Per reading: 8-row mean and sample deviation, change from the previous
     reading and percent rank among the sensor's values; readings above the
-    warning rank are kept and labelled."""
+    warning rank are kept and labelled.
+
+    A sensor's series is processed in day chunks carrying the 7 readings
+    before each day, and the percent rank comes from the sensor's value
+    histogram, so no task sorts a whole sensor's history.
+    """
     readings = (telemetry(spark, root, ["telemetry_id", "sensor_id", "date_id", "time_id", "sensor_value"])
                 .filter(F.col("sensor_value").isNotNull()))
-    seq = Window.partitionBy("sensor_id").orderBy("date_id", "time_id", "telemetry_id")
+    order = ["date_id", "time_id", "telemetry_id"]
+    chunked = windows.with_previous_rows(readings, "sensor_id", "date_id", order, 7)
+    seq = Window.partitionBy("sensor_id", "_chunk").orderBy(*order)
     w8 = seq.rowsBetween(-7, 0)
-    by_value = Window.partitionBy("sensor_id").orderBy("sensor_value")
-    framed = readings.select(
-        "telemetry_id", "sensor_id", "sensor_value", F.avg("sensor_value").over(w8).alias("_mean"),
+    framed = chunked.select(
+        "telemetry_id", "sensor_id", "sensor_value", "_halo", F.avg("sensor_value").over(w8).alias("_mean"),
         F.stddev_samp("sensor_value").over(w8).alias("_sd"),
-        (F.col("sensor_value") - F.lag("sensor_value").over(seq)).alias("delta"),
-        F.percent_rank().over(by_value).alias("_pr"))
-    return (framed.filter(F.col("_pr") > warning)
+        (F.col("sensor_value") - F.lag("sensor_value").over(seq)).alias("delta")).filter(~F.col("_halo"))
+    ranks = windows.percent_rank_by_histogram(readings, "sensor_id", "sensor_value", "_pr").filter(
+        F.col("_pr") > warning)
+    return (framed.join(ranks, ["sensor_id", "sensor_value"])
             .select("telemetry_id", "sensor_id", "sensor_value", half_up("_mean", 2).alias("mean8"),
                     half_up("_sd", 2).alias("sd8"), "delta", half_up("_pr", 4).alias("pct_rank"),
                     F.when(F.col("_pr") > danger, "danger").otherwise("warning").alias("label")))

@@ -35,8 +35,8 @@ def spark():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8")
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
