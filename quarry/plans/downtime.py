@@ -204,13 +204,28 @@ WHERE is_planned = false GROUP BY 1 ORDER BY minutes DESC NULLS LAST, equipment_
 
 def failure_gaps(spark: SparkSession, root: str) -> DataFrame:
     """For each unplanned stop: previous and next unplanned stop dates of the
-    machine and the days since the previous."""
+    machine and the days since the previous.
+
+    The neighbour of a stop is on the same day unless the stop is the day's
+    first (previous) or last (next); then it is the machine's previous or
+    next day with stops. So stops are only ordered within a machine-day, and
+    the day-to-day neighbours come from a per-machine list of days, which is
+    bounded by the calendar however busy the machine is.
+    """
     stops = (downtime(spark, root, ["downtime_id", "equipment_id", "start_time", "is_planned"])
              .filter(_unplanned()).withColumn("stop_date", F.to_date("start_time")))
-    w = Window.partitionBy("equipment_id").orderBy("start_time", "downtime_id")
-    return stops.select("downtime_id", "equipment_id", "stop_date",
-                        F.lag("stop_date").over(w).alias("prev_date"), F.lead("stop_date").over(w).alias("next_date"),
-                        F.datediff("stop_date", F.lag("stop_date").over(w)).alias("days_since"))
+    in_day = Window.partitionBy("equipment_id", "stop_date").orderBy("start_time", "downtime_id")
+    placed = stops.select("downtime_id", "equipment_id", "stop_date", F.row_number().over(in_day).alias("_rn"),
+                          F.count(F.lit(1)).over(Window.partitionBy("equipment_id", "stop_date")).alias("_cnt"))
+    by_day = Window.partitionBy("equipment_id").orderBy("stop_date")
+    days = (stops.select("equipment_id", "stop_date").distinct()
+            .select("equipment_id", "stop_date", F.lag("stop_date").over(by_day).alias("_prev_day"),
+                    F.lead("stop_date").over(by_day).alias("_next_day")))
+    j = placed.join(days, ["equipment_id", "stop_date"])
+    prev_date = F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("stop_date"))
+    next_date = F.when(F.col("_rn") == F.col("_cnt"), F.col("_next_day")).otherwise(F.col("stop_date"))
+    return j.select("downtime_id", "equipment_id", "stop_date", prev_date.alias("prev_date"),
+                    next_date.alias("next_date"), F.datediff("stop_date", prev_date).alias("days_since"))
 
 
 FAILURE_GAPS_SQL = """
