@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import reading_time
 from quarry.operators import store
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import stream_table
@@ -33,12 +34,6 @@ TELEMETRY_COLUMNS = ["telemetry_id", "date_id", "time_id", "equipment_id", "sens
                      "is_alarm", "quality_flag", "loaded_at"]
 
 
-def reading_time(date_id: str = "date_id", time_id: str = "time_id") -> Column:
-    """The reading's timestamp from the integer day key and HHMM time key."""
-    text = F.format_string("%08d%04d", F.col(date_id), F.col(time_id))
-    return F.try_to_timestamp(text, F.lit("yyyyMMddHHmm"))
-
-
 def _date_range(df: DataFrame) -> tuple[int, int] | None:
     """Smallest and largest reading day of a micro-batch (two scalars)."""
     lo, hi = df.agg(F.min("date_id"), F.max("date_id")).first()
@@ -48,7 +43,7 @@ def _date_range(df: DataFrame) -> tuple[int, int] | None:
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, days: tuple[int, int],
                      columns: list[str]) -> DataFrame | None:
     """Stored rows of batches before ``batch_id`` on the given reading days."""
-    if not store.path_exists(spark, path):
+    if batch_id == 0 or not store.path_exists(spark, path):
         return None
     stored = spark.read.parquet(path)
     return (stored.filter((F.col("batch_id") < batch_id) & F.col("date_id").between(*days))
@@ -130,9 +125,8 @@ WINDOW_COLUMNS = ["equipment_id", "window_start"]
 def timely_readings(batch: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Readings with their time and hour window; those loaded later than
     ``lateness`` after the reading time are dropped."""
-    ts = reading_time()
-    return (batch.withColumn("reading_ts", ts)
-            .filter(F.col("loaded_at").cast("timestamp") <= F.col("reading_ts") + F.expr(f"INTERVAL {lateness}"))
+    return (batch.withColumn("reading_ts", reading_time())
+            .filter(F.col("loaded_at") <= F.col("reading_ts") + F.expr(f"INTERVAL {lateness}"))
             .withColumn("window_start", F.date_trunc("hour", "reading_ts")))
 
 
