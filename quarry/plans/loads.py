@@ -138,10 +138,28 @@ def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime
     store.overwrite(done.filter(F.col("outcome") == "rejected")
                     .select(*STAGING_COLUMNS, "reason", F.lit(stamp).cast("timestamp_ntz").alias("rejected_at")),
                     f"{base}/staging_rejects")
-    store.append(_as_fact_rows(done.filter(F.col("outcome") == "loaded"), False), f"{base}/fact_production")
+    loaded = done.filter(F.col("outcome") == "loaded")
+    store.append(_as_fact_rows(loaded, False), f"{base}/fact_production")
+    store.append(audit_rows(loaded, stamp), f"{base}/production_audit")
     return done.select("staging_id", "outcome", "reason")
 
 
+def audit_rows(loaded: DataFrame, stamp: dt.datetime) -> DataFrame:
+    """One audit-log row derived from each inserted production row."""
+    return loaded.select("production_id", "staging_id", F.lit("insert").alias("action"), "equipment_id", "date_id",
+                         "tons_mined", F.lit(stamp).cast("timestamp_ntz").alias("logged_at"))
+
+
+def load_audit_log(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
+                   store_path: str | None = None) -> DataFrame:
+    """The audit rows written by one daily production load: one per
+    inserted production row, with its new id and source staging id."""
+    stamp = run_time or _now()
+    base = store_path or fresh_dir(spark, "load_audit_log")
+    load_daily_production(spark, root, stamp, base)
+    return store.read(spark, f"{base}/production_audit").drop("logged_at")
+
+
 LOAD_DAILY_PRODUCTION_SQL = """
 WITH s AS (SELECT DISTINCT * FROM staging_daily_production),
 t AS (
@@ -526,3 +544,40 @@ FROM fact_equipment_telemetry
 UNION ALL
 SELECT 'clear_staging', CAST(COUNT(*) AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT) FROM staging_daily_production
 """
+
+
+LOAD_AUDIT_LOG_SQL = f"""
+WITH o AS ({LOAD_DAILY_PRODUCTION_SQL}),
+s AS (SELECT DISTINCT * FROM staging_daily_production),
+m AS (SELECT MAX(production_id) AS max_id FROM fact_production)
+SELECT (SELECT max_id FROM m) + s.staging_id AS production_id, s.staging_id, 'insert' AS action, s.equipment_id,
+       s.date_id, s.tons_mined
+FROM s JOIN o ON s.staging_id = o.staging_id WHERE o.outcome = 'loaded'
+"""
+
+
+def unplanned_stop_intake(spark: SparkSession, root: str, start="2024-01-01", end="2024-03-31",
+                          store_path: str | None = None) -> DataFrame:
+    """Offer a period's stops to the unplanned-stop table through its checked
+    view: a row is appended only when the view's predicate (not planned) is
+    true; a planned stop or one with an unknown planned flag is refused.
+
+    Appended rows go to ``unplanned_stops`` in the run folder. Returns each
+    offered stop with its outcome.
+    """
+    lo, hi = as_key(start), as_key(end)
+    base = store_path or fresh_dir(spark, "unplanned_stop_intake")
+    offered = read_table(spark, root, "fact_equipment_downtime").filter(F.col("date_id").between(lo, hi))
+    passes = F.coalesce(F.col("is_planned") == F.lit(False), F.lit(False))
+    tagged = offered.withColumn("outcome", F.when(passes, "appended").otherwise("refused"))
+    store.overwrite(tagged, f"{base}/intake_{lo}_{hi}")
+    done = store.read(spark, f"{base}/intake_{lo}_{hi}")
+    store.append(done.filter(F.col("outcome") == "appended").drop("outcome"), f"{base}/unplanned_stops")
+    return done.select("downtime_id", "equipment_id", "is_planned", "outcome")
+
+
+UNPLANNED_STOP_INTAKE_SQL = """
+SELECT downtime_id, equipment_id, is_planned,
+       CASE WHEN COALESCE(is_planned = false, false) THEN 'appended' ELSE 'refused' END AS outcome
+FROM fact_equipment_downtime WHERE date_id BETWEEN 20240101 AND 20240331
+"""

@@ -333,3 +333,57 @@ SELECT quality_id, mine_id, fe_content, fe_content - 60 AS deviation, abs(fe_con
 FROM fact_ore_quality WHERE fe_content IS NOT NULL
 ORDER BY abs(fe_content - 60) DESC, quality_id LIMIT 10
 """
+
+
+def operator_name_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Character lengths of each operator's surname, first name, middle name
+    and personnel number, and their sum (NULL when any part is NULL)."""
+    parts = ["last_name", "first_name", "middle_name", "tab_number"]
+    ops = dim(spark, root, "operator", ["operator_id", *parts])
+    lengths = [F.length(c).alias(f"{c}_len") for c in parts]
+    total = F.length("last_name") + F.length("first_name") + F.length("middle_name") + F.length("tab_number")
+    return ops.select("operator_id", *lengths, total.alias("total_len"))
+
+
+OPERATOR_NAME_LENGTHS_SQL = """
+SELECT operator_id, length(last_name) AS last_name_len, length(first_name) AS first_name_len,
+       length(middle_name) AS middle_name_len, length(tab_number) AS tab_number_len,
+       length(last_name) + length(first_name) + length(middle_name) + length(tab_number) AS total_len
+FROM dim_operator
+"""
+
+
+def mine_machine_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Per mine: the sorted array of its machine ids, its length, and the
+    first and last id by 1-based subscript."""
+    per_mine = (dim(spark, root, "equipment", ["mine_id", "equipment_id"])
+                .groupBy("mine_id").agg(F.sort_array(F.collect_set("equipment_id")).alias("machine_ids")))
+    return per_mine.select("mine_id", "machine_ids", F.size("machine_ids").alias("machines"),
+                           F.try_element_at("machine_ids", F.lit(1)).alias("first_id"),
+                           F.try_element_at("machine_ids", F.size("machine_ids")).alias("last_id"))
+
+
+MINE_MACHINE_ARRAYS_SQL = """
+SELECT mine_id, list_sort(list(DISTINCT equipment_id)) AS machine_ids, COUNT(DISTINCT equipment_id) AS machines,
+       MIN(equipment_id) AS first_id, MAX(equipment_id) AS last_id
+FROM dim_equipment GROUP BY mine_id
+"""
+
+
+def operator_seniority(spark: SparkSession, root: str) -> DataFrame:
+    """Operators from the longest-serving, with unknown hire dates last, and
+    their position in that order. Positions are numbered per range
+    partition, so the whole dimension is never ordered in one task."""
+    from quarry.operators.changes import consecutive_ids
+
+    ops = dim(spark, root, "operator", ["operator_id", "last_name", "hire_date"])
+    start = spark.range(1).select(F.lit(0).cast("bigint").alias("_offset"))
+    return consecutive_ids(ops, [F.col("hire_date").asc_nulls_last(), F.col("operator_id").asc()], "position",
+                           start)
+
+
+OPERATOR_SENIORITY_SQL = """
+SELECT operator_id, last_name, hire_date,
+       ROW_NUMBER() OVER (ORDER BY hire_date ASC NULLS LAST, operator_id) AS position
+FROM dim_operator
+"""
