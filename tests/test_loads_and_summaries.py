@@ -18,6 +18,8 @@ JOBS = [
     (loads.error_diagnostics, loads.ERROR_DIAGNOSTICS_SQL),
     (loads.import_lab_results, loads.IMPORT_LAB_RESULTS_SQL),
     (loads.daily_etl_run, loads.DAILY_ETL_RUN_SQL),
+    (loads.load_audit_log, loads.LOAD_AUDIT_LOG_SQL),
+    (loads.unplanned_stop_intake, loads.UNPLANNED_STOP_INTAKE_SQL),
     (summaries.refresh_daily_kpi, summaries.REFRESH_DAILY_KPI_SQL),
     (summaries.refresh_shift_summary, summaries.REFRESH_SHIFT_SUMMARY_SQL),
     (summaries.report_new_dates, summaries.REPORT_NEW_DATES_SQL),
