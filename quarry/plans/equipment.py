@@ -122,19 +122,23 @@ def location_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     missing parents) never enter the walk.
 
     A recursive CTE; each level is one distributed join, and the walk stops
-    when a level adds no rows, so no depth limit is needed.
+    when a level adds no rows. Each path carries the ids it has visited and
+    never re-enters one, so even a cycle below a root ends the walk instead
+    of recursing forever; no depth limit is needed.
     """
     locations = dim(spark, root, "location", ["location_id", "parent_location_id", "location_name"])
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     return spark.sql(
         """
-        WITH RECURSIVE walk(location_id, parent_location_id, depth, path) AS (
-          SELECT location_id, parent_location_id, 1, location_name
+        WITH RECURSIVE walk(location_id, parent_location_id, depth, path, visited) AS (
+          SELECT location_id, parent_location_id, 1, location_name, array(location_id)
           FROM {loc} WHERE parent_location_id IS NULL
           UNION ALL
-          SELECT c.location_id, c.parent_location_id, w.depth + 1, w.path || ' → ' || c.location_name
+          SELECT c.location_id, c.parent_location_id, w.depth + 1, w.path || ' → ' || c.location_name,
+                 array_append(w.visited, c.location_id)
           FROM {loc} c JOIN walk w ON c.parent_location_id = w.location_id
+          WHERE NOT array_contains(w.visited, c.location_id)
         )
         SELECT location_id, parent_location_id, CAST(depth AS INT) AS depth, path FROM walk
         """, loc=locations)
