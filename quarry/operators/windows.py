@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.aggregates import value_histogram
+
 
 def _part(keys) -> list[str]:
     if keys is None:
@@ -125,15 +127,12 @@ def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str],
 def percent_rank_by_histogram(df: DataFrame, key: str, value: str, name: str = "pct_rank") -> DataFrame:
     """PERCENT_RANK of ``value`` within ``key`` for every distinct (key,
     value): (rows of the key with a smaller value) / (rows of the key - 1),
-    0 for a key with one row.
+    0 for a key with one row; NULL values are not ranked.
 
-    Counted from a per-(key, value) histogram, a partial aggregate, so the
+    Counted from the key's value histogram (``value_histogram``), so the
     ranking window holds one row per distinct value of a key rather than
     every row of it. Join the result back on (key, value).
     """
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy(key).orderBy(value)
-    ranked = hist.select(key, value, (F.sum("_n").over(upto) - F.col("_n")).alias("_below"),
-                         F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
-    return ranked.select(key, value, F.when(F.col("_total") > 1, F.col("_below") / (F.col("_total") - 1))
-                         .otherwise(F.lit(0.0)).cast("double").alias(name))
+    h = value_histogram(df, [key], value)
+    return h.select(key, value, F.when(F.col("n") > 1, F.col("start") / (F.col("n") - 1))
+                    .otherwise(F.lit(0.0)).cast("double").alias(name))
