@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import col_of
 from quarry.operators.aggregates import value_histogram
 
 
@@ -80,16 +81,42 @@ def event_gaps(df: DataFrame, key: str, order: Sequence, day: str) -> DataFrame:
               .withColumn("days_since", F.datediff(F.col(day), F.col("prev_date"))))
 
 
-def leaderboard(df: DataFrame, group: str, value: str, tie: str, tiles: int = 4) -> DataFrame:
+def ntile_of(position, size, tiles: int) -> Column:
+    """The NTILE(``tiles``) bucket of the row at 1-based ``position`` in a
+    group of ``size`` rows: the first ``size % tiles`` buckets hold one row
+    more than the others, as NTILE numbers them."""
+    p, n = col_of(position), col_of(size)
+    small = F.floor(n / tiles)
+    extra = n % tiles
+    big = small + 1
+    in_big = p <= extra * big
+    return F.when(in_big, F.floor((p - 1) / big) + 1).otherwise(
+        extra + F.floor((p - 1 - extra * big) / small) + 1).cast("int")
+
+
+def leaderboard(df: DataFrame, group: str, value: str, tie: str, tiles: int = 4, top: int | None = None) -> DataFrame:
     """Rank (with gaps), dense rank and equal-size tiles within each group.
 
-    Ranks keep ties; only the tile numbering breaks them, by ``tie``.
+    Ranks keep ties; only the tile numbering breaks them, by ``tie``. With
+    ``top``, only rows ranked up to ``top`` are returned, and the group is
+    never sorted whole: the rank filter is planned as a window group limit
+    (each partition keeps its best rows before the shuffle), the kept rows
+    are a prefix of the group's order so their dense ranks and positions are
+    exact, and the tile follows from the position and the group's size.
     """
     by_value = Window.partitionBy(group).orderBy(F.col(value).desc())
-    by_value_tie = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(tie).asc())
-    return (df.withColumn("rnk", F.rank().over(by_value))
-              .withColumn("dense_rnk", F.dense_rank().over(by_value))
-              .withColumn("quartile", F.ntile(tiles).over(by_value_tie)))
+    if top is None:
+        by_value_tie = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(tie).asc())
+        return (df.withColumn("rnk", F.rank().over(by_value))
+                  .withColumn("dense_rnk", F.dense_rank().over(by_value))
+                  .withColumn("quartile", F.ntile(tiles).over(by_value_tie)))
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    best = df.withColumn("rnk", F.rank().over(by_value)).filter(F.col("rnk") <= top)
+    in_order = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(tie).asc())
+    placed = (best.withColumn("dense_rnk", F.dense_rank().over(by_value))
+              .withColumn("_pos", F.row_number().over(in_order)))
+    return (placed.join(sizes, group).withColumn("quartile", ntile_of("_pos", "_size", tiles))
+            .drop("_pos", "_size"))
 
 
 def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str], n: int) -> DataFrame:

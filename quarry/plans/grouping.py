@@ -160,8 +160,8 @@ def operator_leaderboard(spark: SparkSession, root: str, top: int = 5) -> DataFr
                    .groupBy("equipment_id", "operator_id").agg(F.sum("tons_mined").alias("t")))
     totals = (per_machine.join(dim(spark, root, "equipment", ["equipment_id", "type_code"]), "equipment_id")
               .groupBy("type_code", "operator_id").agg(F.sum("t").alias("tons")))
-    ranked = windows.leaderboard(totals, "type_code", "tons", "operator_id", 4)
-    return ranked.filter(F.col("rnk") <= top).select("type_code", "operator_id", "tons", "rnk", "dense_rnk",
+    ranked = windows.leaderboard(totals, "type_code", "tons", "operator_id", 4, top)
+    return ranked.select("type_code", "operator_id", "tons", "rnk", "dense_rnk",
                                                     "quartile")
 
 
