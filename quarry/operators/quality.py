@@ -66,3 +66,45 @@ def column_profile(df: DataFrame, columns: Sequence[str], order: str, relative_e
         "column_name", "distinct_values",
         F.try_divide(F.col("_rows") - F.col("_filled"), F.col("_rows")).alias("null_fraction"),
         F.round("order_correlation", 4).alias("order_correlation"))
+
+
+# Columns of the error log, in order.
+ERROR_LOG_COLUMNS = ["log_id", "log_time", "severity", "source", "sqlstate", "message", "detail", "hint", "context",
+                     "username", "parameters"]
+
+
+def error_log_entries(failed: DataFrame, source: str, sqlstate, message, params: Sequence[str], now, user: str,
+                      severity: str = "ERROR", detail=None, hint=None, context: str | None = None) -> DataFrame:
+    """One error-log row per failed row: time, severity, source, SQLSTATE,
+    message, optional detail, hint and context, the user, and the row's
+    ``params`` columns as a JSON object (NULL fields kept). ``sqlstate``,
+    ``message``, ``detail`` and ``hint`` are columns or literal text. The
+    ``log_id`` is added when the rows are appended (``append_error_log``)."""
+    def text(v):
+        return F.lit(None).cast("string") if v is None else (F.lit(v) if isinstance(v, str) else v)
+
+    return failed.select(
+        F.lit(now).cast("timestamp_ntz").alias("log_time"), F.lit(severity).alias("severity"),
+        F.lit(source).alias("source"), text(sqlstate).alias("sqlstate"), text(message).alias("message"),
+        text(detail).alias("detail"), text(hint).alias("hint"), text(context).alias("context"),
+        F.lit(user).alias("username"),
+        F.to_json(F.struct(*[F.col(c) for c in params]), {"ignoreNullFields": "false"}).alias("parameters"),
+        *[F.col(c).alias(f"_order_{i}") for i, c in enumerate(params)])
+
+
+def append_error_log(spark, entries: DataFrame, path: str) -> DataFrame:
+    """Append entries to the error log at ``path`` with serial ids following
+    the log's current maximum (one scalar), numbered in the order of the
+    entries' parameters; returns the rows appended by this call."""
+    from quarry.operators import store
+    from quarry.operators.changes import consecutive_ids
+
+    last = 0
+    if store.path_exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("log_id")).first()[0] or 0
+    order = [c for c in entries.columns if c.startswith("_order_")]
+    start = spark.range(1).select(F.lit(last).cast("bigint").alias("_offset"))
+    numbered = consecutive_ids(entries, [F.col("source"), *[F.col(c).asc_nulls_first() for c in order]], "log_id",
+                               start)
+    numbered.select(*ERROR_LOG_COLUMNS).write.mode("append").parquet(path)
+    return spark.read.parquet(path).filter(F.col("log_id") > last)

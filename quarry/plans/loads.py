@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rules import first_failure, first_failure_struct
-from quarry.operators import store
+from quarry.operators import quality, store
 from quarry.plans.common import dim
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import as_key, read_table
@@ -327,28 +327,42 @@ def diagnostics_rules() -> list[tuple[dict, Column]]:
 
 
 def error_diagnostics(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
-                      store_path: str | None = None) -> DataFrame:
+                      store_path: str | None = None, user: str = "quarry") -> DataFrame:
     """Label each failing staged production row with a database-style error
     class (23503 foreign key, P0001 rule, 22012 division by zero, 23502 not
     null) and the field and value at fault; the first failing rule wins.
 
-    Each diagnostic is also appended to an error log with the row's fields
-    as JSON parameters.
+    Each diagnostic is also appended to the error log (``error_log`` in the
+    run folder) with the row's fields as JSON parameters.
     """
     stamp = run_time or _now()
     base = store_path or fresh_dir(spark, "error_diagnostics")
     checked = with_known_keys(distinct_staged(spark, root), spark, root)
-    diag = (checked.withColumn("_d", first_failure_struct(diagnostics_rules()))
-            .filter(F.col("_d").isNotNull()))
-    log = diag.select(
-        F.lit(stamp).cast("timestamp_ntz").alias("logged_at"), F.lit("ERROR").alias("severity"),
-        F.lit("staging_daily_production").alias("source"), F.col("_d.sqlstate").alias("sqlstate"),
-        F.format_string("%s failed on %s", F.col("_d.sqlstate"), F.col("_d.field")).alias("message"),
-        F.to_json(F.struct(*STAGING_COLUMNS), {"ignoreNullFields": "false"}).alias("parameters"),
-        "staging_id", F.col("_d.field").alias("field"), F.col("_d.value").alias("value"))
-    store.append(log, f"{base}/error_log")
-    return (store.read(spark, f"{base}/error_log").filter(F.col("logged_at") == F.lit(stamp).cast("timestamp_ntz"))
-            .select("staging_id", "sqlstate", "field", "value"))
+    diag = (checked.withColumn("_d", first_failure_struct(diagnostics_rules())).filter(F.col("_d").isNotNull())
+            .select(*STAGING_COLUMNS, F.col("_d.sqlstate").alias("sqlstate"), F.col("_d.field").alias("field"),
+                    F.col("_d.value").alias("value")))
+    store.overwrite(diag, f"{base}/staging_diagnostics")
+    done = store.read(spark, f"{base}/staging_diagnostics")
+    entries = quality.error_log_entries(
+        done, "staging_daily_production", F.col("sqlstate"),
+        F.format_string("staged row %s fails on %s", F.col("staging_id").cast("string"), F.col("field")),
+        STAGING_COLUMNS, stamp, user,
+        detail=F.format_string("%s = %s", F.col("field"), F.coalesce(F.col("value"), F.lit("NULL"))),
+        hint=F.lit("correct the staged row and load it again"), context="error_diagnostics")
+    quality.append_error_log(spark, entries, f"{base}/error_log")
+    return done.select("staging_id", "sqlstate", "field", "value")
+
+
+def staging_error_log(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
+                      store_path: str | None = None, user: str = "quarry") -> DataFrame:
+    """The error-log rows that one diagnostics run appends: serial id,
+    severity, source, SQLSTATE, message, detail, hint, context, user and the
+    failing row as JSON parameters (the log time is left out)."""
+    base = store_path or fresh_dir(spark, "staging_error_log")
+    path = f"{base}/error_log"
+    last = spark.read.parquet(path).agg(F.max("log_id")).first()[0] if store.path_exists(spark, path) else None
+    error_diagnostics(spark, root, run_time, base, user)
+    return spark.read.parquet(path).filter(F.col("log_id") > (last or 0)).drop("log_time")
 
 
 ERROR_DIAGNOSTICS_SQL = """
@@ -419,7 +433,7 @@ def import_text_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_lab_results(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
-                       store_path: str | None = None) -> DataFrame:
+                       store_path: str | None = None, user: str = "quarry") -> DataFrame:
     """Check raw text lab rows with status NEW and mark each VALID or ERROR
     with the first failing rule.
 
@@ -438,11 +452,10 @@ def import_lab_results(spark: SparkSession, root: str, run_time: dt.datetime | N
           else (F.when(F.col("_status").isNotNull(), F.col("_msg")).otherwise(F.col("error_msg")).alias(c)
                 if c == "error_msg" else F.col(c)) for c in staging.columns])
     store.overwrite(updated, f"{base}/staging_lab_results")
-    errors = checked.filter(F.col("status") == "ERROR").select(
-        F.lit(stamp).cast("timestamp_ntz").alias("logged_at"), F.lit("ERROR").alias("severity"),
-        F.lit("staging_lab_results").alias("source"), F.lit("22P02").alias("sqlstate"),
-        F.col("error_msg").alias("message"), F.to_json(F.struct("row_id")).alias("parameters"))
-    store.append(errors, f"{base}/error_log")
+    errors = quality.error_log_entries(
+        checked.filter(F.col("status") == "ERROR"), "staging_lab_results", "22P02", F.col("error_msg"), ["row_id"],
+        stamp, user, context="import_lab_results")
+    quality.append_error_log(spark, errors, f"{base}/error_log")
     counts = checked.agg(F.count(F.lit(1)).alias("processed"), F.count_if(F.col("status") == "VALID").alias("valid"),
                          F.count_if(F.col("status") == "ERROR").alias("errors"))
     store.overwrite(counts, f"{base}/import_counts")

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import changes, store
+from quarry.operators import changes, quality, store
 from quarry.plans.common import dim, production
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import as_key, read_table
@@ -159,7 +159,8 @@ def check_candidates(spark: SparkSession, root: str, candidates: DataFrame, orde
 
 
 def insert_downtime_checked(spark: SparkSession, root: str, candidates: DataFrame, order: list[str],
-                            run_time: dt.datetime | None = None, store_path: str | None = None) -> DataFrame:
+                            run_time: dt.datetime | None = None, store_path: str | None = None,
+                            user: str = "quarry") -> DataFrame:
     """Insert the candidate stops that satisfy the table's constraints.
 
     Inserted rows are appended to the downtime table in the run folder,
@@ -173,11 +174,14 @@ def insert_downtime_checked(spark: SparkSession, root: str, candidates: DataFram
     checked = store.read(spark, f"{base}/downtime_candidates")
     store.append(checked.filter(F.col("outcome") == "inserted").select(*DOWNTIME_COLUMNS),
                  f"{base}/fact_equipment_downtime")
-    failed = checked.filter(F.col("outcome") != "inserted").select(
-        F.lit(stamp).cast("timestamp_ntz").alias("logged_at"), F.lit("ERROR").alias("severity"),
-        F.lit("fact_equipment_downtime").alias("source"), F.col("outcome").alias("violation"),
-        F.to_json(F.struct("downtime_id", "source_id"), {"ignoreNullFields": "false"}).alias("parameters"))
-    store.append(failed, f"{base}/error_log")
+    # SQLSTATE of each violation kind.
+    states = {"not_null": "23502", "unique": "23505", "foreign_key": "23503"}
+    state = F.element_at(F.create_map(*[F.lit(x) for kv in states.items() for x in kv]), F.col("outcome"))
+    failed = quality.error_log_entries(
+        checked.filter(F.col("outcome") != "inserted"), "fact_equipment_downtime", state,
+        F.format_string("%s violation", F.col("outcome")), ["downtime_id", "source_id"], stamp, user,
+        context="constrained_insert_downtime")
+    quality.append_error_log(spark, failed, f"{base}/error_log")
     counts = checked.agg(F.count(F.lit(1)).alias("attempted"),
                          F.count_if(F.col("outcome") == "inserted").alias("inserted"),
                          F.count_if(F.col("outcome") != "inserted").alias("failed"))

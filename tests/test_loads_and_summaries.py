@@ -203,3 +203,20 @@ def test_daily_kpi_error_keeps_the_stored_measures(spark, tmp_path):
     assert stored[2].status == "ERROR"
     assert float(stored[2].tons_mined) == 80.0
     assert stored[2].oee_percent == 50.0 and stored[2].downtime_hours == 1.5 and stored[2].quality_score == 61.25
+
+
+def test_error_log_round_trips_the_failing_rows(spark, odd, tmp_path):
+    import json
+
+    log = loads.staging_error_log(spark, odd, store_path=str(tmp_path)).collect()
+    diag = {r.staging_id: r for r in spark.read.parquet(str(tmp_path / "staging_diagnostics")).collect()}
+    assert sorted(r.log_id for r in log) == list(range(1, len(diag) + 1))
+    for r in log:
+        params = json.loads(r.parameters)
+        row = diag[params["staging_id"]]
+        assert r.sqlstate == row.sqlstate and r.source == "staging_daily_production"
+        assert set(params) == set(loads.STAGING_COLUMNS)
+        assert params["equipment_id"] == row.equipment_id and params["operator_id"] == row.operator_id
+        assert r.detail == f"{row.field} = {row.value if row.value is not None else 'NULL'}"
+    again = sorted(r.log_id for r in loads.staging_error_log(spark, odd, store_path=str(tmp_path)).collect())
+    assert again == list(range(len(diag) + 1, 2 * len(diag) + 1))
