@@ -199,3 +199,41 @@ def transfer(balances: DataFrame, moves: DataFrame, key: str, balance: str, src:
     return (after.crossJoin(F.broadcast(gate))
             .select(key, F.when(F.col("applied"), F.col("_after")).otherwise(F.col(balance))
                     .cast("decimal(28,2)").alias(balance), "applied"))
+
+
+def update_if_exists(target: DataFrame, other: DataFrame, key: str, predicate: Column,
+                     sets: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """UPDATE ... WHERE predicate AND EXISTS (a matching row in ``other``).
+
+    ``other``'s keys are reduced to distinct values before the join, so a
+    key with many matching rows costs one row. Returns (new state, the
+    changed rows with their new values).
+    """
+    keys = other.select(key).distinct().withColumn("_exists", F.lit(True))
+    marked = target.join(keys, key, "left")
+    hit = F.coalesce(F.col("_exists"), F.lit(False)) & F.coalesce(predicate, F.lit(False))
+    state = marked.select(*[F.when(hit, sets[c]).otherwise(F.col(c)).alias(c) if c in sets else F.col(c)
+                            for c in target.columns])
+    changed = marked.filter(hit).select(*[sets[c].alias(c) if c in sets else F.col(c) for c in target.columns])
+    return state, changed
+
+
+def conform(df: DataFrame, schema, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Shape rows to a declared schema (a StructType or DDL string): columns
+    present are cast to the declared type, missing ones take their default
+    expression (a constant, the clock, the user, ...) or NULL. An explicit
+    NULL in a present column stays NULL."""
+    from pyspark.sql.types import StructType
+
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    defaults = defaults or {}
+    cols = []
+    for field in declared.fields:
+        if field.name in df.columns:
+            expr = F.col(field.name)
+        elif field.name in defaults:
+            expr = defaults[field.name]
+        else:
+            expr = F.lit(None)
+        cols.append(expr.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rules import first_failure, first_failure_struct
-from quarry.operators import quality, store
+from quarry.operators import changes, quality, store
 from quarry.plans.common import dim
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import as_key, read_table
@@ -95,16 +95,21 @@ def _max_production_id(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.max("production_id"), F.lit(0)).cast("bigint").alias("_max_id"))
 
 
+# The production fact's declared columns and types.
+PRODUCTION_SCHEMA = ("production_id bigint, date_id int, shift_id int, mine_id bigint, equipment_id bigint, "
+                     "operator_id bigint, tons_mined decimal(18,2), tons_transported decimal(18,2), trips_count int, "
+                     "distance_km decimal(18,2), operating_hours decimal(18,2), fuel_consumed_l decimal(18,2), "
+                     "location_id bigint, loaded_at timestamp_ntz")
+
+
 def _as_fact_rows(rows: DataFrame, transported_equals_mined: bool) -> DataFrame:
-    """Shape staged rows (with ``production_id`` and ``_eq_mine``) as fact rows."""
-    return rows.select(
-        "production_id", "date_id", "shift_id", F.col("_eq_mine").alias("mine_id"), "equipment_id",
-        "operator_id", "tons_mined",
-        (F.col("tons_mined") if transported_equals_mined else F.lit(None)).cast("decimal(18,2)")
-        .alias("tons_transported"),
-        "trips_count",
-        (F.lit(0) if transported_equals_mined else F.lit(None)).cast("decimal(18,2)").alias("distance_km"),
-        "operating_hours", "fuel_consumed_l", F.lit(None).cast("bigint").alias("location_id"), "loaded_at")
+    """Shape staged rows (with ``production_id`` and ``_eq_mine``) as fact
+    rows: the machine's mine, and for a day reload transported tons = mined
+    tons and distance 0; other missing columns are NULL."""
+    defaults = {"mine_id": F.col("_eq_mine")}
+    if transported_equals_mined:
+        defaults.update(tons_transported=F.col("tons_mined"), distance_km=F.lit(0))
+    return changes.conform(rows, PRODUCTION_SCHEMA, defaults)
 
 
 def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime | None = None,

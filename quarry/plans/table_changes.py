@@ -87,6 +87,33 @@ def apply_status_changes(spark: SparkSession, root: str, staged: DataFrame, run_
             .filter(F.col("changed_at") == F.lit(stamp).cast("timestamp_ntz")).drop("changed_at"))
 
 
+def navigation_flag_update(spark: SparkSession, root: str, sensor_type: str = "speed",
+                           store_path: str | None = None) -> DataFrame:
+    """Set ``has_navigation`` on machines whose flag is false and that have an
+    active sensor of ``sensor_type`` (the navigation unit's sensor type; the
+    sensor table names no navigation type, so it is a parameter). A NULL
+    flag is left alone. Rewrites the machine dimension and returns the
+    changed machines with their old and new flag."""
+    base = store_path or fresh_dir(spark, "navigation_flag_update")
+    machines = dim(spark, root, "equipment")
+    sensors = dim(spark, root, "sensor", ["equipment_id", "sensor_type", "status"]).filter(
+        (F.col("status") == "active") & (F.col("sensor_type") == sensor_type))
+    state, changed = changes.update_if_exists(machines, sensors, "equipment_id", F.col("has_navigation") == F.lit(False),
+                                              {"has_navigation": F.lit(True)})
+    store.overwrite(state, f"{base}/dim_equipment")
+    return changed.select("equipment_id", "equipment_name", F.lit(False).alias("old_value"),
+                          F.col("has_navigation").alias("new_value"))
+
+
+NAVIGATION_FLAG_UPDATE_SQL = """
+SELECT e.equipment_id, e.equipment_name, FALSE AS old_value, TRUE AS new_value
+FROM dim_equipment e
+WHERE e.has_navigation = FALSE
+  AND EXISTS (SELECT 1 FROM dim_sensor s WHERE s.equipment_id = e.equipment_id AND s.status = 'active'
+              AND s.sensor_type = 'speed')
+"""
+
+
 def apply_versioned_requests(stored: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Optimistic status updates.
 

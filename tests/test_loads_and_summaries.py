@@ -220,3 +220,17 @@ def test_error_log_round_trips_the_failing_rows(spark, odd, tmp_path):
         assert r.detail == f"{row.field} = {row.value if row.value is not None else 'NULL'}"
     again = sorted(r.log_id for r in loads.staging_error_log(spark, odd, store_path=str(tmp_path)).collect())
     assert again == list(range(len(diag) + 1, 2 * len(diag) + 1))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_navigation_flag_update_matches_sql(spark, data_dir, scale, tmp_path):
+    from quarry.plans import table_changes
+
+    root = os.path.join(data_dir, scale)
+    assert_matches_sql(table_changes.navigation_flag_update(spark, root, store_path=str(tmp_path)),
+                       table_changes.NAVIGATION_FLAG_UPDATE_SQL, root)
+    state = spark.read.parquet(str(tmp_path / "dim_equipment"))
+    before = spark.read.parquet(os.path.join(root, "dim_equipment.parquet"))
+    assert state.count() == before.count()
+    assert state.filter(F.col("has_navigation").isNull()).count() == before.filter(
+        F.col("has_navigation").isNull()).count()
