@@ -119,6 +119,23 @@ def leaderboard(df: DataFrame, group: str, value: str, tie: str, tiles: int = 4,
             .drop("_pos", "_size"))
 
 
+def _halo_from_tails(tails: DataFrame, key: str, day: str, order: Sequence[str], n: int,
+                     columns: list[str]) -> DataFrame:
+    """For every (key, day) that has rows, the ``n`` rows of earlier days that
+    precede it, tagged with ``_chunk`` = that day. ``tails`` holds the last
+    ``n`` rows of each (key, day); since each day contributes at least one
+    row, the rows a day needs lie within the ``n`` days before it with data,
+    so each tail row is offered to the next ``n`` days only."""
+    later = Window.partitionBy(key).orderBy(day)
+    targets = tails.select(key, day).distinct().select(
+        key, day, F.array(*[F.lead(day, i).over(later) for i in range(1, n + 1)]).alias("_next"))
+    spread = (tails.join(targets, [key, day])
+              .select(*columns, F.explode("_next").alias("_chunk"))
+              .filter(F.col("_chunk").isNotNull()))
+    nearest = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    return spread.withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= n).drop("_r")
+
+
 def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str], n: int) -> DataFrame:
     """Split a long ordered series into day chunks that each carry the ``n``
     rows before them.
@@ -132,22 +149,10 @@ def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str],
     series for the non-halo rows, while no window holds more than one key-day
     (plus ``n`` rows). A busy key is thus spread over its days instead of
     being sorted in one task.
-
-    The halo comes from the last ``n`` rows of each earlier day: each day
-    contributes at least one row, so the rows a day needs lie within the
-    ``n`` days before it that have data.
     """
     tail_order = Window.partitionBy(key, day).orderBy(*[F.col(c).desc() for c in order])
     tails = df.withColumn("_r", F.row_number().over(tail_order)).filter(F.col("_r") <= n).drop("_r")
-    later = Window.partitionBy(key).orderBy(day)
-    targets = tails.select(key, day).distinct().select(
-        key, day, F.array(*[F.lead(day, i).over(later) for i in range(1, n + 1)]).alias("_next"))
-    spread = (tails.join(targets, [key, day])
-              .select(*df.columns, F.explode("_next").alias("_chunk"))
-              .filter(F.col("_chunk").isNotNull()))
-    nearest = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
-    halo = (spread.withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= n).drop("_r")
-            .withColumn("_halo", F.lit(True)))
+    halo = _halo_from_tails(tails, key, day, order, n, df.columns).withColumn("_halo", F.lit(True))
     return df.withColumn("_chunk", F.col(day)).withColumn("_halo", F.lit(False)).unionByName(halo)
 
 

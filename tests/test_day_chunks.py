@@ -51,3 +51,4 @@ def test_histogram_rank_equals_percent_rank(spark):
     got = {(r.k, r.v): r.pct_rank for r in percent_rank_by_histogram(df, "k", "v").collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[x] - expected[x]) < 1e-12 for x in expected)
+
