@@ -37,7 +37,7 @@ def zero_if_null(c, zero=0) -> Column:
 
 def dec_zero(c, precision: int = 28, scale: int = 2) -> Column:
     """A decimal sum with 0 in place of NULL (empty or all-NULL groups)."""
-    return F.coalesce(col_of(c), F.lit(0).cast(f"decimal({precision},{scale})"))
+    return F.coalesce(col_of(c), F.lit(0)).cast(f"decimal({precision},{scale})")
 
 
 def minutes_to_hours(c) -> Column:

@@ -326,7 +326,8 @@ def quarter_trend_report(spark: SparkSession, root: str, year: int = 2024, quart
     t = [dec_zero(f"_t{i}") for i in (1, 2, 3)]
     chg = F.try_divide((t[2] - t[1]) * 100, t[1])
     out = rolled.select(
-        "mine_id", t[0].alias("t1"), t[1].alias("t2"), t[2].alias("t3"), (t[0] + t[1] + t[2]).alias("t_q"),
+        "mine_id", *[c.cast("decimal(28,2)").alias(f"t{i + 1}") for i, c in enumerate(t)],
+        (t[0] + t[1] + t[2]).cast("decimal(28,2)").alias("t_q"),
         *[half_up(dec_zero(f"_d{i}") / 60, 1).alias(f"d{i}") for i in (1, 2, 3)],
         half_up(dec_zero("_dq") / 60, 1).alias("d_q"), half_up(chg, 1).alias("chg_pct"),
         F.when(F.abs(half_up(chg, 1)) < 5, "stable").when(half_up(chg, 1) >= 5, "up").otherwise("down").alias("trend"))

@@ -62,7 +62,8 @@ def tons_cube(spark: SparkSession, root: str, start: str = Q1_2024[0], end: str
     c = (base.cube("mine_id", "type_code")
          .agg(F.grouping_id().cast("int").alias("grouping_level"), F.sum("tons_mined").alias("tons"),
               F.count_distinct("equipment_id").alias("machines")))
-    return c.select("mine_id", "type_code", "grouping_level", "tons", "machines",
+    return c.select("mine_id", "type_code", "grouping_level", F.col("tons").cast("decimal(28,2)").alias("tons"),
+                    "machines",
                     half_up(F.try_divide(F.col("tons"), F.col("machines")), 2).alias("tons_per_machine"))
 
 
@@ -89,7 +90,8 @@ def tons_slices(spark: SparkSession, root: str, start: str = Q1_2024[0], end: st
     value = (F.when(F.col("_g") == 3, F.col("mine_id").cast("string"))
              .when(F.col("_g") == 5, F.col("shift_id").cast("string"))
              .when(F.col("_g") == 6, F.col("type_code")))
-    return g.select(dimension.alias("dimension"), value.alias("value"), "tons", "trips",
+    return g.select(dimension.alias("dimension"), value.alias("value"),
+                    F.col("tons").cast("decimal(28,2)").alias("tons"), "trips",
                     half_up(F.try_divide(F.col("tons"), F.col("trips")), 2).alias("tons_per_trip"))
 
 
@@ -159,7 +161,7 @@ def operator_leaderboard(spark: SparkSession, root: str, top: int = 5) -> DataFr
                    .filter(F.col("operator_id").isNotNull())
                    .groupBy("equipment_id", "operator_id").agg(F.sum("tons_mined").alias("t")))
     totals = (per_machine.join(dim(spark, root, "equipment", ["equipment_id", "type_code"]), "equipment_id")
-              .groupBy("type_code", "operator_id").agg(F.sum("t").alias("tons")))
+              .groupBy("type_code", "operator_id").agg(F.sum("t").cast("decimal(28,2)").alias("tons")))
     ranked = windows.leaderboard(totals, "type_code", "tons", "operator_id", 4, top)
     return ranked.select("type_code", "operator_id", "tons", "rnk", "dense_rnk",
                                                     "quartile")

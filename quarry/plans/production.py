@@ -125,7 +125,7 @@ def production_report_by(spark: SparkSession, root: str, group_by: str = "mine",
         named = facts.join(dim(spark, root, "equipment", ["equipment_id", "type_name"]), key)
         name = F.col("type_name")
     out = (named.groupBy(name.alias("name"))
-           .agg(F.sum("t").alias("tons"), F.sum("r").alias("trips"), F.sum("h").alias("hours"))
+           .agg(F.sum("t").cast("decimal(28,2)").alias("tons"), F.sum("r").alias("trips"), F.sum("h").alias("hours"))
            .select("name", "tons", "trips", half_up(F.try_divide(F.col("tons"), F.col("hours")), 2)
                    .alias("tons_per_hour")))
     if order == "tons desc":
@@ -268,7 +268,7 @@ def top_days(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     days = daily_tons(spark, root, ["equipment_id"])
     top = joins.top_n_per_group(days, "equipment_id", [F.col("tons").desc(), F.col("date_id").asc()], n)
     best = F.max("tons").over(Window.partitionBy("equipment_id"))
-    return top.select("equipment_id", "position", "date_id", "tons", (best - F.col("tons")).alias("gap_to_best"))
+    return top.select("equipment_id", "position", "date_id", "tons", (best - F.col("tons")).cast("decimal(28,2)").alias("gap_to_best"))
 
 
 TOP_DAYS_SQL = """
