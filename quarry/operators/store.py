@@ -16,6 +16,20 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def overwrite_by_day(df: DataFrame, path: str, day: str, cluster: list[str]) -> None:
+    """Write ``df`` laid out in one folder per ``day`` value, rows sorted by
+    ``cluster`` inside each file.
+
+    Rows are range-partitioned on (day, *cluster) rather than hashed on the
+    day alone, so a large day is split over several tasks and files of
+    similar size instead of landing in one task, and each task writes a
+    contiguous run of days.
+    """
+    keys = [day, *cluster]
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").partitionBy(day).parquet(path))
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -58,7 +58,7 @@ def period_alarms_extract(spark: SparkSession, root: str, start: str = "2024-01-
     path = f"{base}/alarm_readings"
     alarms = read_table(spark, root, "fact_equipment_telemetry", [*ALARM_COLUMNS, "is_alarm"]).filter(
         F.col("is_alarm")).select(*ALARM_COLUMNS)
-    store.overwrite(alarms.repartition("date_id"), path, ["date_id"])
+    store.overwrite_by_day(alarms, path, "date_id", ["sensor_id", "time_id"])
     return (spark.read.parquet(path).filter(F.col("date_id").between(as_key(start), as_key(end)))
             .select(*ALARM_COLUMNS))
 

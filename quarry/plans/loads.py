@@ -213,7 +213,8 @@ def replace_day(spark: SparkSession, root: str, day=None, stored_path: str | Non
     base = store_path or fresh_dir(spark, "reload_production_day")
     if stored_path is None:
         stored_path = f"{base}/fact_production"
-        store.overwrite(read_table(spark, root, "fact_production", PRODUCTION_COLUMNS), stored_path, ["date_id"])
+        store.overwrite_by_day(read_table(spark, root, "fact_production", PRODUCTION_COLUMNS), stored_path, "date_id",
+                               ["equipment_id", "production_id"])
     current = spark.read.parquet(stored_path)
     top = current.agg(F.coalesce(F.max("production_id"), F.lit(0)).cast("bigint").alias("_max_id"))
     valid = tag_staged(spark, root).filter((F.col("date_id") == key) & F.col("reason").isNull())

@@ -225,14 +225,13 @@ def layout_partitioned_telemetry(spark: SparkSession, root: str, start: str = "2
                                  end: str = "2024-01-31", output_path: str | None = None) -> DataFrame:
     """Rewrite telemetry partitioned by date and read one period back.
 
-    Rows are clustered by date and sorted by sensor and time inside each
-    partition, so a period query lists only its own folders
+    Rows are range-partitioned by date, sensor and time and sorted the same
+    way, so a period query lists only its own folders
     (``PartitionFilters`` in the plan) and sensor filters skip row groups.
     """
     readings = read_table(spark, root, "fact_equipment_telemetry", TELEMETRY_COLUMNS)
     path = output_path or fresh_dir(spark, "telemetry_by_date")
-    laid_out = readings.repartition("date_id").sortWithinPartitions("date_id", "sensor_id", "time_id")
-    store.overwrite(laid_out, path, partition_by=["date_id"])
+    store.overwrite_by_day(readings, path, "date_id", ["sensor_id", "time_id"])
     return (spark.read.parquet(path).filter(date_key_between(start, end)).select(*TELEMETRY_COLUMNS))
 
 
