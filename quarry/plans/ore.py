@@ -92,19 +92,22 @@ def fe_pivot_months(spark: SparkSession, root: str, year: int = 2024) -> DataFra
 
 
 FE_PIVOT_MONTHS_SQL = """
-WITH mo AS (SELECT mine_id, (date_id // 100) % 100 AS m, ROUND(AVG(fe_content), 2) AS v
+WITH mo AS (SELECT mine_id, (date_id // 100) % 100 AS m, ROUND(CAST(AVG(fe_content) AS DECIMAL(38,8)), 2) AS v
             FROM fact_ore_quality WHERE date_id BETWEEN 20240101 AND 20240630 GROUP BY 1, 2),
 w AS (SELECT mine_id, MAX(v) FILTER (WHERE m = 1) AS m1, MAX(v) FILTER (WHERE m = 2) AS m2,
              MAX(v) FILTER (WHERE m = 3) AS m3, MAX(v) FILTER (WHERE m = 4) AS m4,
              MAX(v) FILTER (WHERE m = 5) AS m5, MAX(v) FILTER (WHERE m = 6) AS m6,
-             ROUND(AVG(v), 2) AS row_avg FROM mo GROUP BY mine_id)
+             ROUND(CAST(AVG(v) AS DECIMAL(38,8)), 2) AS row_avg FROM mo GROUP BY mine_id)
 SELECT mine_id, CAST(m1 AS DOUBLE) AS m1, CAST(m2 AS DOUBLE) AS m2, CAST(m3 AS DOUBLE) AS m3,
        CAST(m4 AS DOUBLE) AS m4, CAST(m5 AS DOUBLE) AS m5, CAST(m6 AS DOUBLE) AS m6,
        CAST(row_avg AS DOUBLE) AS row_avg FROM w
 UNION ALL
-SELECT NULL, CAST(ROUND(AVG(m1), 2) AS DOUBLE), CAST(ROUND(AVG(m2), 2) AS DOUBLE), CAST(ROUND(AVG(m3), 2) AS DOUBLE),
-       CAST(ROUND(AVG(m4), 2) AS DOUBLE), CAST(ROUND(AVG(m5), 2) AS DOUBLE), CAST(ROUND(AVG(m6), 2) AS DOUBLE),
-       CAST(ROUND(AVG(row_avg), 2) AS DOUBLE) FROM w
+SELECT NULL, CAST(ROUND(CAST(AVG(m1) AS DECIMAL(38,8)), 2) AS DOUBLE),
+       CAST(ROUND(CAST(AVG(m2) AS DECIMAL(38,8)), 2) AS DOUBLE), CAST(ROUND(CAST(AVG(m3) AS DECIMAL(38,8)), 2) AS DOUBLE),
+       CAST(ROUND(CAST(AVG(m4) AS DECIMAL(38,8)), 2) AS DOUBLE), CAST(ROUND(CAST(AVG(m5) AS DECIMAL(38,8)), 2) AS DOUBLE),
+       CAST(ROUND(CAST(AVG(m6) AS DECIMAL(38,8)), 2) AS DOUBLE),
+       CAST(ROUND(CAST(AVG(row_avg) AS DECIMAL(38,8)), 2) AS DOUBLE)
+FROM w
 """
 
 
@@ -216,7 +219,8 @@ def quality_trend(spark: SparkSession, root: str, year: int = 2024, mine_id: int
 
 
 QUALITY_TREND_SQL = """
-WITH m AS (SELECT ((date_id // 100) % 100) AS month, COUNT(*) AS n, ROUND(AVG(fe_content), 2) AS a,
+WITH m AS (SELECT ((date_id // 100) % 100) AS month, COUNT(*) AS n,
+                  ROUND(CAST(AVG(fe_content) AS DECIMAL(38,8)), 2) AS a,
                   MIN(fe_content) AS mn, MAX(fe_content) AS mx
            FROM fact_ore_quality WHERE fe_content IS NOT NULL AND date_id BETWEEN 20240101 AND 20241231
            GROUP BY 1),
