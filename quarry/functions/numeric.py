@@ -54,6 +54,10 @@ def safe_rate(amount, hours, dp: int = 2) -> Column:
 
 
 def oee(hours, planned, tons, target, dp: int = 1) -> Column:
-    """(hours / planned) x (tons / target) x 100; NULL on a zero denominator."""
-    value = F.try_divide(col_of(hours), col_of(planned)) * F.try_divide(col_of(tons), col_of(target))
-    return half_up(value * F.lit(100), dp)
+    """(hours / planned) x (tons / target) x 100; NULL on a zero denominator.
+
+    Computed as one division of the product, so no intermediate quotient
+    is cut to a fixed number of decimal places before the final rounding.
+    """
+    value = F.try_divide(col_of(hours) * col_of(tons) * F.lit(100), col_of(planned) * col_of(target))
+    return half_up(value, dp)

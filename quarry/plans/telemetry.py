@@ -125,7 +125,10 @@ WITH l(sensor_type, lo, hi) AS (VALUES ('temperature', -40, 200), ('pressure', 0
 SELECT t.telemetry_id, s.sensor_type,
   CASE WHEN l.lo IS NULL THEN 'S0001'
        WHEN t.sensor_value IS NOT NULL AND (t.sensor_value < l.lo OR t.sensor_value > l.hi) THEN 'S0002'
-       ELSE 'OK' END AS code
+       ELSE 'OK' END AS code,
+  CASE WHEN l.lo IS NULL THEN 'no agreed limits for sensor type ' || COALESCE(s.sensor_type, '(unknown)')
+       WHEN t.sensor_value IS NOT NULL AND (t.sensor_value < l.lo OR t.sensor_value > l.hi)
+       THEN printf('value %s outside %d..%d', CAST(t.sensor_value AS VARCHAR), l.lo, l.hi) END AS hint
 FROM fact_equipment_telemetry t LEFT JOIN dim_sensor s USING (sensor_id) LEFT JOIN l ON l.sensor_type = s.sensor_type
 """
 
@@ -167,7 +170,7 @@ WITH f AS (SELECT telemetry_id, sensor_id, sensor_value,
          w8 AS (PARTITION BY sensor_id ORDER BY date_id, time_id, telemetry_id ROWS BETWEEN 7 PRECEDING AND CURRENT ROW))
 SELECT telemetry_id, sensor_id, sensor_value, CAST(ROUND(CAST(m AS DECIMAL(38,8)), 2) AS DOUBLE) AS mean8,
   CAST(ROUND(CAST(sd AS DECIMAL(38,8)), 2) AS DOUBLE) AS sd8, delta,
-  CAST(ROUND(CAST(pr AS DECIMAL(38,8)), 4) AS DOUBLE) AS pct_rank,
+  CAST(ROUND(CAST(pr AS DECIMAL(38,10)), 4) AS DOUBLE) AS pct_rank,
   CASE WHEN pr > 0.95 THEN 'danger' ELSE 'warning' END AS label
 FROM f WHERE pr > 0.85
 """

@@ -234,3 +234,17 @@ def test_navigation_flag_update_matches_sql(spark, data_dir, scale, tmp_path):
     assert state.count() == before.count()
     assert state.filter(F.col("has_navigation").isNull()).count() == before.filter(
         F.col("has_navigation").isNull()).count()
+
+
+def test_archive_is_stamped_with_the_run_time(spark, odd, tmp_path):
+    import datetime as dt
+
+    from quarry.plans import telemetry
+
+    stamp = dt.datetime(2025, 1, 2, 3, 4, 5)
+    archived = telemetry.archive_bad_telemetry(spark, odd, stamp, str(tmp_path))
+    assert {r.archived_at for r in archived.select("archived_at").distinct().collect()} <= {stamp}
+    live = spark.read.parquet(str(tmp_path / "fact_equipment_telemetry"))
+    total = spark.read.parquet(os.path.join(odd, "fact_equipment_telemetry.parquet")).count()
+    assert live.count() + archived.count() == total
+    assert live.filter(F.col("quality_flag") == "ERROR").count() == 0

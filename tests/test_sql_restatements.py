@@ -60,7 +60,7 @@ CASES = [
     (telemetry.latest_alarms, telemetry.LATEST_ALARMS_SQL),
     (telemetry.latest_reading_per_sensor, telemetry.LATEST_READING_PER_SENSOR_SQL),
     (telemetry.sensor_activity, telemetry.SENSOR_ACTIVITY_SQL),
-    (lambda s, r: telemetry.sensor_range_check(s, r).drop("hint"), telemetry.SENSOR_RANGE_CHECK_SQL),
+    (telemetry.sensor_range_check, telemetry.SENSOR_RANGE_CHECK_SQL),
     (telemetry.sensor_risk, telemetry.SENSOR_RISK_SQL),
     (telemetry.telemetry_dedup_latest, telemetry.TELEMETRY_DEDUP_LATEST_SQL),
     (telemetry.layout_partitioned_telemetry, telemetry.LAYOUT_PARTITIONED_TELEMETRY_SQL),
