@@ -7,15 +7,13 @@ partitioned by a key or applied to small daily aggregates only.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import key_to_date, key_month
 from quarry.functions.numeric import dec_zero, half_up, safe_rate
 from quarry.operators import joins, sets, windows
-from quarry.plans.common import dim, downtime, production, samples
+from quarry.plans.common import dim, production, samples
 from quarry.sources.warehouse import as_date
 
 Q1_2024 = ("2024-01-01", "2024-03-31")
