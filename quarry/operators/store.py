@@ -69,6 +69,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=<value>`` folders directly under ``path`` (one
+    listing of one folder level), so a reader can open only the partitions
+    it needs instead of listing a whole table."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create (or replace) an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (one folder listing)."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
     """The highest ``version=<n>`` folder under ``path``, 0 when none exists.
 

@@ -8,8 +8,9 @@ output tables rather than in the streaming state store:
   overwrite of that one folder, so a batch that is replayed after a failure
   replaces its own output instead of adding to it (exactly-once output with
   the checkpoint's batch ids);
-* a batch compares its rows only with stored rows of *earlier* batches and
-  of the reading days it touches, a partition- and statistics-pruned read;
+* a batch compares its rows only with stored rows of *earlier* batches whose
+  day range (kept in a marker beside the data) overlaps the days it touches,
+  so neither the listing nor the read grows with the stream's history;
 * the stream's progress lives in a checkpoint folder, so a restarted query
   resumes after the last committed batch.
 
@@ -42,16 +43,30 @@ def _date_range(df: DataFrame) -> tuple[int, int] | None:
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int, days: tuple[int, int],
                      columns: list[str]) -> DataFrame | None:
-    """Stored rows of batches before ``batch_id`` on the given reading days."""
-    if batch_id == 0 or not store.path_exists(spark, path):
+    """Stored rows of batches before ``batch_id`` on the given reading days.
+
+    Each stored batch leaves a marker naming its day range (see
+    ``_write_batch``); only earlier batches whose range overlaps ``days`` are
+    opened, so the lookup does not list or read a stream's whole history.
+    """
+    wanted = []
+    for name in store.names(spark, f"{path}/_days"):
+        n, lo, hi = (int(x) for x in name.split("-"))
+        if n < batch_id and lo <= days[1] and hi >= days[0]:
+            wanted.append(f"{path}/batch_id={n}")
+    if not wanted:
         return None
-    stored = spark.read.parquet(path)
-    return (stored.filter((F.col("batch_id") < batch_id) & F.col("date_id").between(*days))
-            .select(*columns))
+    stored = spark.read.option("basePath", path).parquet(*wanted)
+    return stored.filter(F.col("date_id").between(*days)).select(*columns)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int, days: tuple[int, int]) -> None:
+    """Write a micro-batch's rows to ``batch_id=<n>`` (replacing that folder
+    if the batch is replayed), sorted by day, then mark the batch's day
+    range under ``_days``. The marker follows the data, so a batch without
+    one is incomplete and is never looked up."""
     df.sortWithinPartitions("date_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    store.mark(spark, f"{path}/_days/{batch_id}-{days[0]}-{days[1]}")
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -83,7 +98,7 @@ def dedup_handler(spark: SparkSession, clean_path: str) -> Callable[[DataFrame,
         earlier = _earlier_batches(spark, clean_path, batch_id, days, READING_KEY)
         if earlier is not None:
             survivors = survivors.join(earlier, READING_KEY, "left_anti")
-        _write_batch(survivors, clean_path, batch_id)
+        _write_batch(spark, survivors, clean_path, batch_id, days)
     return handle
 
 
@@ -145,7 +160,7 @@ def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
         days = _date_range(fresh)
         if days is None:
             return
-        _write_batch(fresh, readings_path, batch_id)
+        _write_batch(spark, fresh, readings_path, batch_id, days)
         mine = spark.read.parquet(f"{readings_path}/batch_id={batch_id}")
         touched = mine.select(*WINDOW_COLUMNS).distinct()
         cols = [*READING_KEY, "telemetry_id", "equipment_id", "window_start", "is_alarm"]
@@ -156,7 +171,7 @@ def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
         counts = (_latest_per_key(pool).groupBy(*WINDOW_COLUMNS)
                   .agg(F.count_if("is_alarm").alias("alarms"), F.count(F.lit(1)).alias("readings"))
                   .withColumn("date_id", F.date_format("window_start", "yyyyMMdd").cast("int")))
-        _write_batch(counts, counts_path, batch_id)
+        _write_batch(spark, counts, counts_path, batch_id, days)
     return handle
 
 
