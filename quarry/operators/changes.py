@@ -50,13 +50,18 @@ def split_archive(target: DataFrame, predicate: Column, stamp_col: str, stamp) -
 
 def unique_source(source: DataFrame, keys) -> DataFrame:
     """Fail the job if a key occurs twice in the source of a merge: a row
-    cannot be updated from two source rows."""
+    cannot be updated from two source rows.
+
+    The check is a grouped count joined back, a partial aggregate, so a
+    repeated key is counted map-side instead of being sorted in one task.
+    """
     k = _keys(keys)
-    w = Window.partitionBy(*k)
-    checked = source.withColumn("_dups", F.count(F.lit(1)).over(w))
-    return checked.withColumn(
-        "_dups", F.when(F.col("_dups") > 1, F.raise_error(F.lit("duplicate key in merge source")))
-        .otherwise(F.col("_dups"))).drop("_dups")
+    counts = source.groupBy(*k).agg(F.count(F.lit(1)).alias("_dups"))
+    checked = source.join(counts, k, "left")
+    # A filter condition is evaluated for every row, so the error cannot be
+    # pruned away the way an unused column would be.
+    ok = F.when(F.col("_dups") > 1, F.raise_error(F.lit("duplicate key in merge source"))).otherwise(F.lit(True))
+    return checked.filter(ok).select(*source.columns)
 
 
 def update_from(target: DataFrame, source: DataFrame, key: str, column: str, new_column: str,

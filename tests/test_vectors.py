@@ -89,3 +89,10 @@ def test_upsert_keeps_ids_and_adds_new_numbers(spark):
     assert (out["T-2"].operator_id, out["T-2"].qualification) == (201, None)
     assert (out["T-3"].operator_id, out["T-3"].position) == (202, "loader")
     assert (out["T-9"].operator_id, out["T-9"].last_name) == (203, "Novikov")
+
+
+def test_merge_refuses_a_source_with_a_repeated_key(spark):
+    target = spark.createDataFrame([(1, "A", "x")], "id bigint, code string, name string")
+    source = spark.createDataFrame([("A", "y"), ("A", "z"), ("B", "w")], "code string, name string")
+    with pytest.raises(Exception, match="duplicate key in merge source"):
+        changes.merge_dimension(target, source, "code", ["name"], "id").collect()
