@@ -22,9 +22,9 @@ def split_part(c, sep: str, part: int) -> Column:
 
 
 def digits_to_long(c) -> Column:
-    """Text of digits as a bigint; NULL for anything else."""
+    """Text of digits as a bigint; NULL for anything else and for numbers beyond a bigint."""
     t = col_of(c)
-    return F.when(t.rlike("^[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
 
 
 def type_label(code, labels: dict[str, str] = TYPE_LABELS, default: str = "unknown") -> Column:

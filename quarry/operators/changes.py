@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import store
+from quarry.session import fresh_dir
+
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -82,12 +85,16 @@ def consecutive_ids(rows: DataFrame, order: Sequence[str], id_col: str, offset:
     """Number ``rows`` offset+1, offset+2, ... in ``order`` without moving
     them into one task.
 
-    Rows are range-partitioned on ``order``, numbered within their
-    partition, and shifted by the row counts of all earlier partitions. Only
-    the per-partition counts (one row per partition) meet in one place.
+    Rows are range-partitioned on ``order`` and written once with the number
+    of their partition: ranges are sampled, so a second evaluation could cut
+    them elsewhere. From that copy they are numbered within their partition
+    and shifted by the row counts of all earlier ones. Only the per-partition
+    counts (one row per partition) meet in one place.
     ``offset`` is a one-row frame with the starting value in ``_offset``.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    path = fresh_dir(rows.sparkSession, "consecutive_ids")
+    store.overwrite(rows.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), path)
+    ranged = store.read(rows.sparkSession, path)
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before"))
@@ -177,9 +184,10 @@ def update_if_version(target: DataFrame, requests: DataFrame, key: str, order: s
     outcome = (F.when(F.col("_stored").isNull(), "not_found").when(applies, "OK").otherwise("stale"))
     version_after = F.when(applies, F.col("_stored") + 1).otherwise(F.col("_stored"))
     outcomes = ranked.select(key, order, outcome.alias("outcome"), version_after.cast("int").alias("version"))
-    winners = ranked.filter(applies).select(key, *[F.col(src).alias(f"_n_{dst}") for dst, src in sets.items()])
+    winners = ranked.filter(applies).select(key, F.lit(True).alias("_applied"),
+                                             *[F.col(src).alias(f"_n_{dst}") for dst, src in sets.items()])
     j = target.join(winners, key, "left")
-    hit = F.col(f"_n_{next(iter(sets))}").isNotNull() if sets else F.lit(False)
+    hit = F.coalesce(F.col("_applied"), F.lit(False))
     state = j.select(*[F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in sets
                          else (F.when(hit, F.col(c) + 1).otherwise(F.col(c)).alias(c) if c == version_col
                                else F.col(c)) for c in target.columns])

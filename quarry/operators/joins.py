@@ -25,13 +25,14 @@ def left_join_filtered(left: DataFrame, right: DataFrame, keys, on_filter: Colum
 
 
 def semi(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Rows of ``left`` with a match in ``right`` (IN / EXISTS)."""
-    return left.join(right.select(*_keys(keys)), _keys(keys), "left_semi")
+    """Rows of ``left`` with a match in ``right`` (IN / EXISTS). Keys are made
+    distinct before the join, so a key with many rows costs one."""
+    return left.join(right.select(*_keys(keys)).distinct(), _keys(keys), "left_semi")
 
 
 def anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` without a match in ``right`` (NOT EXISTS)."""
-    return left.join(right.select(*_keys(keys)), _keys(keys), "left_anti")
+    return left.join(right.select(*_keys(keys)).distinct(), _keys(keys), "left_anti")
 
 
 def not_in(left: DataFrame, right: DataFrame, key: str, drop_nulls: bool = True) -> DataFrame:
@@ -45,9 +46,9 @@ def not_in(left: DataFrame, right: DataFrame, key: str, drop_nulls: bool = True)
     right_keys = right.select(F.col(key))
     if drop_nulls:
         return left.filter(F.col(key).isNotNull()).join(
-            right_keys.filter(F.col(key).isNotNull()), key, "left_anti")
+            right_keys.filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     stats = right_keys.agg(F.count(F.lit(1)).alias("_n"), F.count(F.col(key)).alias("_nn"))
-    kept = left.join(right_keys.filter(F.col(key).isNotNull()), key, "left_anti")
+    kept = left.join(right_keys.filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return (kept.crossJoin(F.broadcast(stats))
             .filter((F.col("_n") == 0) | ((F.col("_n") == F.col("_nn")) & F.col(key).isNotNull()))
             .drop("_n", "_nn"))

@@ -1,4 +1,8 @@
-"""Set operations over key columns."""
+"""Set operations over key columns.
+
+Both sides are made distinct before they meet, so repeated rows aren't shuffled
+to one task by the join.
+"""
 
 from __future__ import annotations
 
@@ -22,11 +26,11 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` not in ``b`` (EXCEPT)."""
-    return a.subtract(b)
+    return a.distinct().subtract(b.distinct())
 
 
 def intersect(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.intersect(b)
+    return a.distinct().intersect(b.distinct())
 
 
 def venn(df: DataFrame, key: str, in_a: Column, in_b: Column, labels=("both", "only_a", "only_b"),

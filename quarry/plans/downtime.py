@@ -84,7 +84,7 @@ def downtime_pareto(spark: SparkSession, root: str, a_cut: float = 80.0, b_cut:
     unrounded cumulative share; tied reasons share one cumulative value."""
     per_reason = (downtime(spark, root, ["reason_id", "duration_min"]).groupBy("reason_id")
                   .agg(F.sum("duration_min").alias("_m")))
-    named = (per_reason.join(F.broadcast(dim(spark, root, "downtime_reason", ["reason_id", "reason_name"])),
+    named = (per_reason.join(dim(spark, root, "downtime_reason", ["reason_id", "reason_name"]),
                              "reason_id")
              .groupBy("reason_name").agg(F.sum("_m").alias("_m")))
     total = named.agg(F.sum("_m").alias("_all"))
@@ -123,10 +123,10 @@ def downtime_pivot_top_reasons(spark: SparkSession, root: str, k: int = 5) -> Da
     per = (downtime(spark, root, ["equipment_id", "reason_id", "duration_min"])
            .groupBy("equipment_id", "reason_id").agg(F.sum("duration_min").alias("_m")))
     reasons = dim(spark, root, "downtime_reason", ["reason_id", "reason_code"])
-    top = (per.groupBy("reason_id").agg(F.sum("_m").alias("_t")).join(F.broadcast(reasons), "reason_id")
+    top = (per.groupBy("reason_id").agg(F.sum("_m").alias("_t")).join(reasons, "reason_id")
            .filter(F.col("_t").isNotNull()).orderBy(F.col("_t").desc(), F.col("reason_code")).limit(k))
     codes = [r.reason_code for r in top.select("reason_code").collect()]
-    cells = (per.join(F.broadcast(reasons), "reason_id").filter(F.col("reason_code").isin(codes))
+    cells = (per.join(reasons, "reason_id").filter(F.col("reason_code").isin(codes))
              .groupBy("equipment_id").pivot("reason_code", codes)
              .agg(F.round(F.sum("_m") / 60, 1)))
     rounded = [F.coalesce(F.col(f"`{c}`"), F.lit(0).cast("decimal(38,1)")) for c in codes]
@@ -139,7 +139,7 @@ def reasons_per_machine(spark: SparkSession, root: str) -> DataFrame:
     """Per machine with stops of known reasons: its distinct reason names and
     stop count; for its mine, all machine names and the distinct makers."""
     stops = (downtime(spark, root, ["equipment_id", "reason_id"])
-             .join(F.broadcast(dim(spark, root, "downtime_reason", ["reason_id", "reason_name"])), "reason_id"))
+             .join(dim(spark, root, "downtime_reason", ["reason_id", "reason_name"]), "reason_id"))
     per_machine = (stops.groupBy("equipment_id")
                    .agg(F.expr("listagg(DISTINCT reason_name, ', ') WITHIN GROUP (ORDER BY reason_name)")
                         .alias("reasons"), F.count(F.lit(1)).alias("stop_count")))
@@ -171,7 +171,7 @@ def top_stops_per_mine(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     stops = (downtime(spark, root, ["downtime_id", "equipment_id", "duration_min", "is_planned"])
              .filter(_unplanned() & F.col("duration_min").isNotNull())
              .join(dim(spark, root, "equipment", ["equipment_id", "mine_id"]), "equipment_id")
-             .join(F.broadcast(dim(spark, root, "mine", ["mine_id", "status"]).filter(F.col("status") == "active")),
+             .join(dim(spark, root, "mine", ["mine_id", "status"]).filter(F.col("status") == "active"),
                    "mine_id"))
     top = joins.top_n_per_group(stops, "mine_id", [F.col("duration_min").desc(), F.col("downtime_id").asc()], n)
     return top.select("mine_id", "position", "downtime_id", "equipment_id", "duration_min")
@@ -359,3 +359,38 @@ SELECT mine_id, CAST(t1 AS DECIMAL(28,2)) AS t1, CAST(t2 AS DECIMAL(28,2)) AS t2
   CASE WHEN ABS(chg) < 5 THEN 'stable' WHEN chg >= 5 THEN 'up' ELSE 'down' END AS trend
 FROM c
 """
+
+
+def downtime_severity(spark: SparkSession, root: str, emergency_min: int = 120) -> DataFrame:
+    """Per machine and kind of stop (planned, emergency, unplanned, other): its
+    stops, their minutes and how many were critical (from 480 minutes), major
+    (from 240), medium (from 60) or short.
+
+    Stops are totalled per machine before they meet the machine list.
+    """
+    minutes = F.col("duration_min")
+    kind = (F.when(F.col("category") == "planned", "planned")
+            .when((F.col("category") == "unplanned") & (minutes > emergency_min), "emergency")
+            .when(F.col("category") == "unplanned", "unplanned").otherwise("other"))
+    severity = F.when(minutes >= 480, "critical").when(minutes >= 240, "major").when(minutes >= 60, "medium").otherwise("short")
+    stops = downtime(spark, root, ["equipment_id", "reason_id", "duration_min"]).join(
+        dim(spark, root, "downtime_reason", ["reason_id", "category"]), "reason_id")
+    totals = (stops.withColumn("severity", severity).groupBy("equipment_id", kind.alias("downtime_type"))
+              .agg(F.count(F.lit(1)).alias("stops"),
+                   F.coalesce(F.sum("duration_min"), F.lit(0)).cast("decimal(28,2)").alias("minutes"),
+                   *[F.count_if(F.col("severity") == s).alias(s) for s in ("critical", "major", "medium", "short")]))
+    return joins.semi(totals, dim(spark, root, "equipment", ["equipment_id"]), "equipment_id")
+
+
+DOWNTIME_SEVERITY_SQL = """
+SELECT d.equipment_id,
+       CASE WHEN r.category = 'planned' THEN 'planned' WHEN r.category = 'unplanned' AND d.duration_min > 120 THEN 'emergency'
+            WHEN r.category = 'unplanned' THEN 'unplanned' ELSE 'other' END AS downtime_type,
+       COUNT(*) AS stops, COALESCE(SUM(d.duration_min), 0) AS minutes,
+       COUNT(*) FILTER (WHERE d.duration_min >= 480) AS critical,
+       COUNT(*) FILTER (WHERE d.duration_min >= 240 AND d.duration_min < 480) AS major,
+       COUNT(*) FILTER (WHERE d.duration_min >= 60 AND d.duration_min < 240) AS medium,
+       COUNT(*) FILTER (WHERE COALESCE(d.duration_min < 60, TRUE)) AS short
+FROM fact_equipment_downtime d JOIN dim_downtime_reason r USING (reason_id)
+WHERE d.equipment_id IN (SELECT equipment_id FROM dim_equipment) GROUP BY 1, 2
+"""

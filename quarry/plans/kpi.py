@@ -31,8 +31,8 @@ def kpi_long(spark: SparkSession, root: str, start: str = "2024-01-01", end: str
             .select("mine_id", F.lit("downtime_hours").alias("kpi"), "_v"))
     fe = (samples(spark, root, ["mine_id", "fe_content"], start, end).groupBy("mine_id")
           .agg(F.avg("fe_content").alias("_v")).select("mine_id", F.lit("avg_fe").alias("kpi"), "_v"))
-    alarms = (telemetry(spark, root, ["equipment_id", "is_alarm"], start, end).groupBy("equipment_id")
-              .agg(F.count_if("is_alarm").alias("_a")).join(machines, "equipment_id")
+    alarms = (telemetry(spark, root, ["equipment_id", "is_alarm"], start, end).filter("is_alarm")
+              .groupBy("equipment_id").agg(F.count(F.lit(1)).alias("_a")).join(machines, "equipment_id")
               .groupBy("mine_id").agg(F.sum("_a").alias("_v"))
               .select("mine_id", F.lit("alarms").alias("kpi"), "_v"))
     parts = [p.select("mine_id", "kpi", half_up("_v", 2).alias("value")) for p in (tons, down, fe, alarms)]
@@ -53,9 +53,9 @@ UNION ALL
 SELECT mine_id, 'avg_fe', CAST(ROUND(CAST(AVG(fe_content) AS DECIMAL(38,8)), 2) AS DOUBLE)
 FROM fact_ore_quality WHERE date_id BETWEEN 20240101 AND 20240131 GROUP BY 1
 UNION ALL
-SELECT e.mine_id, 'alarms', CAST(COUNT(*) FILTER (WHERE t.is_alarm) AS DOUBLE)
+SELECT e.mine_id, 'alarms', CAST(COUNT(*) AS DOUBLE)
 FROM fact_equipment_telemetry t JOIN dim_equipment e USING (equipment_id)
-WHERE t.date_id BETWEEN 20240101 AND 20240131 GROUP BY 1
+WHERE t.is_alarm AND t.date_id BETWEEN 20240101 AND 20240131 GROUP BY 1
 """
 
 
@@ -106,7 +106,7 @@ def quality_check_suite(spark: SparkSession, root: str, start: str = "2024-01-01
         F.count_if(fe.isNotNull() & ((fe < 0) | (fe > 100))).alias("c5"))
     c6 = downtime(spark, root, ["duration_min"], start, end).agg(F.count_if(F.col("duration_min") > 1440).alias("c6"))
     active = dim(spark, root, "equipment", ["equipment_id", "status"]).filter(F.col("status") == "active")
-    c7 = (active.join(telemetry(spark, root, ["equipment_id"], start, end), "equipment_id", "left_anti")
+    c7 = (active.join(telemetry(spark, root, ["equipment_id"], start, end).distinct(), "equipment_id", "left_anti")
           .agg(F.count(F.lit(1)).alias("c7")))
     c8 = (prod.groupBy("date_id", "equipment_id", "shift_id").agg(F.count(F.lit(1)).alias("_n"))
           .agg(F.count_if(F.col("_n") > 1).alias("c8")))

@@ -79,19 +79,27 @@ def tag_staged(spark: SparkSession, root: str) -> DataFrame:
     return checked.withColumn("reason", first_failure(load_rules()))
 
 
-def _existing_keys(spark: SparkSession, root: str, candidates: DataFrame) -> DataFrame:
+def _production(spark: SparkSession, root: str, columns: list[str], added: str | None = None) -> DataFrame:
+    """Production rows of the warehouse and, if there are any, those that earlier loads added under ``added``."""
+    fact = read_table(spark, root, "fact_production", columns)
+    if added and store.path_exists(spark, added):
+        fact = fact.unionByName(spark.read.schema(PRODUCTION_SCHEMA).parquet(added).select(*columns))
+    return fact
+
+
+def _existing_keys(spark: SparkSession, root: str, candidates: DataFrame, added: str | None = None) -> DataFrame:
     """Production keys of ``candidates`` that the fact already holds.
 
     The fact is the left side of a semi join against the (small) staged keys,
     so the fact is streamed once and only matched keys are shuffled.
     """
-    fact = read_table(spark, root, "fact_production", PRODUCTION_KEY)
+    fact = _production(spark, root, PRODUCTION_KEY, added)
     return (fact.join(candidates.select(*PRODUCTION_KEY).distinct(), PRODUCTION_KEY, "left_semi")
             .distinct().withColumn("_exists", F.lit(True)))
 
 
-def _max_production_id(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fact_production", ["production_id"]).agg(
+def _max_production_id(spark: SparkSession, root: str, added: str | None = None) -> DataFrame:
+    return _production(spark, root, ["production_id"], added).agg(
         F.coalesce(F.max("production_id"), F.lit(0)).cast("bigint").alias("_max_id"))
 
 
@@ -113,7 +121,7 @@ def _as_fact_rows(rows: DataFrame, transported_equals_mined: bool) -> DataFrame:
 
 
 def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
-                          store_path: str | None = None) -> DataFrame:
+                          store_path: str | None = None, replace: bool = False) -> DataFrame:
     """Validate staged daily production and load the new records.
 
     Each distinct staged row is 'rejected' with the first failing rule,
@@ -123,6 +131,10 @@ def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime
     since equal staging ids are copies). Rejected rows go to a reject table
     stamped with the run time. Fails when staging is empty.
 
+    A further load on the same ``store_path`` counts what earlier ones added as
+    existing, so it adds nothing twice. With ``replace`` the load instead puts
+    its own rows in place of everything added there, as a restarted run does.
+
     Returns one row per distinct staged row: staging_id, outcome, reason.
     """
     staged = read_table(spark, root, "staging_daily_production", ["staging_id"])
@@ -132,10 +144,12 @@ def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime
     base = store_path or fresh_dir(spark, "load_daily_production")
     tagged = tag_staged(spark, root)
     valid = tagged.filter(F.col("reason").isNull())
-    outcome = (tagged.join(_existing_keys(spark, root, valid), PRODUCTION_KEY, "left")
+    facts, audit = f"{base}/fact_production", f"{base}/production_audit"
+    added = None if replace else facts
+    outcome = (tagged.join(_existing_keys(spark, root, valid, added), PRODUCTION_KEY, "left")
                .withColumn("outcome", F.when(F.col("reason").isNotNull(), "rejected")
                            .when(F.col("_exists"), "skipped").otherwise("loaded"))
-               .crossJoin(F.broadcast(_max_production_id(spark, root)))
+               .crossJoin(F.broadcast(_max_production_id(spark, root, added)))
                .withColumn("production_id", F.col("_max_id") + F.col("staging_id")))
     # One evaluation of the checks; every output below reads this table.
     store.overwrite(outcome.drop("_exists", "_max_id", "_op_known", "_eq_known"), f"{base}/load_outcomes")
@@ -144,8 +158,17 @@ def load_daily_production(spark: SparkSession, root: str, run_time: dt.datetime
                     .select(*STAGING_COLUMNS, "reason", F.lit(stamp).cast("timestamp_ntz").alias("rejected_at")),
                     f"{base}/staging_rejects")
     loaded = done.filter(F.col("outcome") == "loaded")
-    store.append(_as_fact_rows(loaded, False), f"{base}/fact_production")
-    store.append(audit_rows(loaded, stamp), f"{base}/production_audit")
+    new_rows, log = _as_fact_rows(loaded, False), audit_rows(loaded, stamp)
+    if replace:
+        store.overwrite(log, audit)
+        store.overwrite(new_rows, facts)
+    else:
+        # The log comes first: after a stop in between, the same ids are loaded
+        # again and those already logged are left out.
+        if store.path_exists(spark, audit):
+            log = log.join(store.read(spark, audit, ["production_id"]).distinct(), "production_id", "left_anti")
+        store.append(log, audit)
+        store.append(new_rows, facts)
     return done.select("staging_id", "outcome", "reason")
 
 
@@ -293,6 +316,11 @@ def load_batches(spark: SparkSession, root: str, store_path: str | None = None)
               .withColumn("production_id", F.col("_max_id") + F.col("staging_id")))
     store.overwrite_partitions(_as_fact_rows(loaded, False).withColumn("load_batch", F.to_date("loaded_at")),
                                f"{base}/fact_production", ["load_batch"])
+    # A batch that was good in an earlier run may have turned bad: its day becomes empty.
+    held = set(store.partition_values(spark, f"{base}/fact_production", "load_batch"))
+    for row in done.filter(F.col("verdict") == "rolled_back").select(F.col("batch_day").cast("string")).collect():
+        if row[0] in held:
+            store.overwrite(_as_fact_rows(loaded, False).limit(0), f"{base}/fact_production/load_batch={row[0]}")
     return done.select("batch_day", "rows", "bad_rows", "verdict", "loaded_rows")
 
 
@@ -407,7 +435,9 @@ DAY_FIRST_FORMAT = "dd-MM-yyyy"
 
 def _parsed_measure(name: str) -> Column:
     text = F.trim(F.col(name))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,12)"))
+    # A plain number too long for the type is far outside any measure's range.
+    return F.when(text.rlike(PLAIN_DECIMAL), F.coalesce(
+        text.try_cast("decimal(38,12)"), F.lit("99999999999999999999999999").cast("decimal(38,12)")))
 
 
 def import_text_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -513,7 +543,7 @@ def daily_etl_run(spark: SparkSession, root: str, run_time: dt.datetime | None =
 
     stamp = run_time or _now()
     base = store_path or fresh_dir(spark, "daily_etl_run")
-    outcomes = load_daily_production(spark, root, stamp, f"{base}/load")
+    outcomes = load_daily_production(spark, root, stamp, f"{base}/load", replace=True)
     load_counts = outcomes.agg(
         F.lit(ETL_STEPS[0]).alias("step"), F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("outcome") == "loaded").alias("rows_out"),

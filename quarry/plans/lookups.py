@@ -172,3 +172,36 @@ WITH g AS (SELECT date_id, equipment_id, shift_id, COUNT(*) AS group_rows, MIN(p
 SELECT p.production_id, p.date_id, p.equipment_id, p.shift_id, g.group_rows, g.kept_id
 FROM fact_production p JOIN g USING (date_id, equipment_id, shift_id)
 """
+
+
+def catalogue_search(spark: SparkSession, root: str, word: str = "ПДМ", maker: str = "s", mark: str = '"',
+                     last_serial: int = 10) -> DataFrame:
+    """Machines, operators and mines found by part of a name, the start of a
+    maker's name in either case, or a haulage machine's inventory code with a
+    serial up to ``last_serial``. The searched words are taken literally.
+    One row per search and match."""
+    machines = dim(spark, root, "equipment", ["equipment_id", "equipment_name", "manufacturer", "inventory_number"])
+    operators = dim(spark, root, "operator", ["operator_id", "position"])
+    mines = dim(spark, root, "mine", ["mine_id", "mine_name"])
+    serials = "|".join(f"{n:03d}" for n in range(1, last_serial + 1))
+    code = F.col("inventory_number").rlike(rf"INV-(CRT|LHD|SKP|TRK)-({serials})\z")
+    found = [("machine", machines, "equipment_id", "equipment_name", F.col("equipment_name").contains(word)),
+             ("operator", operators, "operator_id", "position", F.col("position").contains(word)),
+             ("maker", machines, "equipment_id", "manufacturer",
+              F.lower("manufacturer").startswith(F.lower(F.lit(maker)))),
+             ("mine", mines, "mine_id", "mine_name", F.col("mine_name").contains(mark)),
+             ("code", machines, "equipment_id", "inventory_number", code)]
+    return sets.union_all([table.filter(match).select(F.lit(search).alias("search"), F.col(key).alias("id"),
+                                                      F.col(name).alias("found"))
+                           for search, table, key, name, match in found])
+
+
+CATALOGUE_SEARCH_SQL = r"""
+SELECT 'machine' AS search, equipment_id AS id, equipment_name AS found FROM dim_equipment
+WHERE equipment_name LIKE '%ПДМ%'
+UNION ALL SELECT 'operator', operator_id, position FROM dim_operator WHERE position LIKE '%ПДМ%'
+UNION ALL SELECT 'maker', equipment_id, manufacturer FROM dim_equipment WHERE manufacturer ILIKE 's%'
+UNION ALL SELECT 'mine', mine_id, mine_name FROM dim_mine WHERE mine_name LIKE '%"%'
+UNION ALL SELECT 'code', equipment_id, inventory_number FROM dim_equipment
+WHERE regexp_matches(inventory_number, 'INV-(CRT|LHD|SKP|TRK)-(00[1-9]|010)$')
+"""

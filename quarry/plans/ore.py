@@ -121,7 +121,7 @@ def quality_detail_grades(spark: SparkSession, root: str) -> DataFrame:
     """Samples of known mines with the mine name and an Fe grade label."""
     rows = samples(spark, root, ["quality_id", "date_id", "mine_id", "sample_number", "fe_content",
                                  "sio2_content", "moisture"])
-    mines = F.broadcast(dim(spark, root, "mine", ["mine_id", "mine_name"]))
+    mines = dim(spark, root, "mine", ["mine_id", "mine_name"])
     return rows.join(mines, "mine_id").select(
         "quality_id", "date_id", "mine_id", "mine_name", "sample_number", "fe_content", "sio2_content",
         "moisture", fe_grade(F.col("fe_content")).alias("grade"))
@@ -247,7 +247,7 @@ def materialized_quality_summary(spark: SparkSession, root: str, summary_path: s
                     F.min(F.col("fe_content")).alias("min_fe"), F.max(F.col("fe_content")).alias("max_fe"),
                     half_up(F.avg("sio2_content"), 2).alias("avg_sio2"),
                     half_up(F.avg("moisture"), 2).alias("avg_moisture"))
-               .join(F.broadcast(dim(spark, root, "mine", ["mine_id", "mine_name"])), "mine_id", "left")
+               .join(dim(spark, root, "mine", ["mine_id", "mine_name"]), "mine_id", "left")
                .select("mine_id", "mine_name", "month", "samples", "avg_fe", "min_fe", "max_fe", "avg_sio2",
                        "avg_moisture"))
     path = summary_path or fresh_dir(spark, "quality_summary")
@@ -263,3 +263,27 @@ SELECT q.mine_id, m.mine_name, printf('%04d-%02d', q.date_id // 10000, (q.date_i
   CAST(ROUND(CAST(AVG(q.moisture) AS DECIMAL(38,8)), 2) AS DOUBLE) AS avg_moisture
 FROM fact_ore_quality q LEFT JOIN dim_mine m USING (mine_id) GROUP BY 1, 2, 3
 """
+
+
+def lab_day_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Lab sheets to print: the samples of each day numbered from the richest,
+    with Fe rounded, SiO2 rounded up and Al2O3 rounded down."""
+    rows = samples(spark, root, ["quality_id", "date_id", "time_id", "fe_content", "sio2_content", "al2o3_content"])
+    line = F.row_number().over(Window.partitionBy("date_id").orderBy(F.desc_nulls_last("fe_content"), "quality_id"))
+    number, clock = line.cast("string"), F.lpad(F.col("time_id").cast("string"), 4, "0")
+    return rows.select(
+        "quality_id", "date_id", F.lpad(number, F.greatest(F.length(number), F.lit(3)), F.lit("0")).alias("line_no"),
+        F.concat(F.left(clock, F.lit(2)), F.lit(":"), F.right(clock, F.lit(2))).alias("taken_at"),
+        F.round("fe_content", 1).cast("decimal(18,1)").alias("fe_rounded"),
+        F.ceil("sio2_content").cast("bigint").alias("sio2_up"), F.floor("al2o3_content").cast("bigint").alias("al2o3_down"))
+
+
+LAB_DAY_SHEETS_SQL = """
+WITH n AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY date_id ORDER BY fe_content DESC NULLS LAST, quality_id) AS VARCHAR) AS line
+           FROM fact_ore_quality)
+SELECT quality_id, date_id, CASE WHEN length(line) < 3 THEN lpad(line, 3, '0') ELSE line END AS line_no,
+       lpad(CAST(time_id // 100 AS VARCHAR), 2, '0') || ':' || lpad(CAST(time_id % 100 AS VARCHAR), 2, '0') AS taken_at,
+       CAST(ROUND(fe_content, 1) AS DECIMAL(18,1)) AS fe_rounded, CAST(CEIL(sio2_content) AS BIGINT) AS sio2_up,
+       CAST(FLOOR(al2o3_content) AS BIGINT) AS al2o3_down
+FROM n
+"""

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import whole_years
 from quarry.operators import changes, quality, store
 from quarry.plans.common import dim, production
 from quarry.session import fresh_dir
@@ -214,3 +215,40 @@ def insert_downtime_checked(spark: SparkSession, root: str, candidates: DataFram
                          F.count_if(F.col("outcome") != "inserted").alias("failed"))
     store.overwrite(counts, f"{base}/insert_counts")
     return checked.select("downtime_id", "source_id", "outcome")
+
+
+def old_machines_to_maintenance(spark: SparkSession, root: str, mine_id: int = 1, latest_year: int = 2018,
+                                as_of: str = "2025-01-01", store_path: str | None = None) -> DataFrame:
+    """Send a mine's machines built up to ``latest_year`` to maintenance.
+
+    Stores the whole machine table with the new statuses and returns the
+    machines concerned with their old and new status and their age since
+    commissioning in days, completed years and bands.
+    """
+    base = store_path or fresh_dir(spark, "old_machines_to_maintenance")
+    old = (F.col("mine_id") == mine_id) & (F.col("year_manufactured") <= latest_year)
+    machines = dim(spark, root, "equipment")
+    state, _ = changes.update_where(machines, old, {"status": F.lit("maintenance")})
+    store.overwrite(state, f"{base}/dim_equipment")
+    stored = store.read(spark, f"{base}/dim_equipment", ["equipment_id", F.col("status").alias("new_status")])
+    today = F.lit(as_of).cast("date")
+    years = F.greatest(whole_years("commissioning_date", today), F.when(F.col("commissioning_date").isNotNull(), 0))
+    band = F.when(years < 2, "new").when(years <= 4, "working").when(years > 4, "needs attention")
+    return (machines.filter(old).join(stored, "equipment_id")
+            .select("equipment_id", "year_manufactured", F.col("status").alias("old_status"), "new_status",
+                    years.cast("int").alias("age_years"), F.datediff(today, "commissioning_date").alias("age_days"),
+                    band.alias("age_band")))
+
+
+OLD_MACHINES_TO_MAINTENANCE_SQL = """
+WITH a AS (
+  SELECT *, GREATEST(0, 2025 - date_part('year', commissioning_date)
+                        - CASE WHEN strftime(commissioning_date, '%m%d') > '0101' THEN 1 ELSE 0 END) AS years
+  FROM dim_equipment WHERE mine_id = 1 AND year_manufactured <= 2018)
+SELECT equipment_id, year_manufactured, status AS old_status, 'maintenance' AS new_status,
+       CASE WHEN commissioning_date IS NOT NULL THEN years END AS age_years,
+       DATE '2025-01-01' - commissioning_date AS age_days,
+       CASE WHEN commissioning_date IS NULL THEN NULL WHEN years < 2 THEN 'new' WHEN years <= 4 THEN 'working'
+            ELSE 'needs attention' END AS age_band
+FROM a
+"""

@@ -162,14 +162,20 @@ def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
             return
         _write_batch(spark, fresh, readings_path, batch_id, days)
         mine = spark.read.parquet(f"{readings_path}/batch_id={batch_id}")
-        touched = mine.select(*WINDOW_COLUMNS).distinct()
+        touched = mine.select(*WINDOW_COLUMNS)
         cols = [*READING_KEY, "telemetry_id", "equipment_id", "window_start", "is_alarm"]
         pool = mine.select(*cols)
         earlier = _earlier_batches(spark, readings_path, batch_id, days, cols)
         if earlier is not None:
-            pool = pool.unionByName(earlier.join(touched, WINDOW_COLUMNS, "left_semi"))
-        counts = (_latest_per_key(pool).groupBy(*WINDOW_COLUMNS)
-                  .agg(F.count_if("is_alarm").alias("alarms"), F.count(F.lit(1)).alias("readings"))
+            # A repeat can name another machine: then the hour of the reading it replaces counts anew as well.
+            replaced = earlier.join(mine.select(*READING_KEY), READING_KEY, "left_semi")
+            touched = touched.unionByName(replaced.select(*WINDOW_COLUMNS))
+            held = earlier.join(touched.distinct(), WINDOW_COLUMNS, "left_semi").select(*READING_KEY).distinct()
+            pool = pool.unionByName(earlier.join(held, READING_KEY, "left_semi"))
+        counted = (_latest_per_key(pool).groupBy(*WINDOW_COLUMNS)
+                   .agg(F.count_if("is_alarm").alias("alarms"), F.count(F.lit(1)).alias("readings")))
+        # Hours that lost their last reading get a count of 0.
+        counts = (touched.distinct().join(counted, WINDOW_COLUMNS, "left").fillna(0, ["alarms", "readings"])
                   .withColumn("date_id", F.date_format("window_start", "yyyyMMdd").cast("int")))
         _write_batch(spark, counts, counts_path, batch_id, days)
     return handle

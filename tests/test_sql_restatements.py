@@ -3,10 +3,15 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import availability, downtime, equipment, grouping, kpi, ore, production, telemetry
+from quarry.plans import (availability, downtime, equipment, grouping, kpi, lookups, ore, production, table_changes,
+                          telemetry)
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (lookups.catalogue_search, lookups.CATALOGUE_SEARCH_SQL),
+    (downtime.downtime_severity, downtime.DOWNTIME_SEVERITY_SQL),
+    (ore.lab_day_sheets, ore.LAB_DAY_SHEETS_SQL),
+    (table_changes.old_machines_to_maintenance, table_changes.OLD_MACHINES_TO_MAINTENANCE_SQL),
     (availability.equipment_availability, availability.EQUIPMENT_AVAILABILITY_SQL),
     (production.daily_summary_view, production.DAILY_SUMMARY_VIEW_SQL),
     (production.shift_stats, production.SHIFT_STATS_SQL),
