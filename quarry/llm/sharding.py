@@ -56,16 +56,17 @@ def _places(ring: DataFrame, counts: DataFrame, n_shards: int) -> DataFrame:
               .withColumn("start", F.min(F.struct("balance", "cell")).over(Window.partitionBy())["cell"])
               .withColumn("turn", F.struct((F.col("cell") <= F.col("start")).alias("late"), "cell")))
     around = Window.orderBy("turn")
-    turned = (turned.withColumn("over_from", F.sum("over").over(around) - F.col("over"))
+    turned = (turned.withColumn("moving", F.sum("over").over(Window.partitionBy()))
+              .withColumn("over_from", F.sum("over").over(around) - F.col("over"))
               .withColumn("free_from", F.sum("free").over(around) - F.col("free")))
     # The r-th overflowing key takes the r-th free place.
     nothing = F.lit(None)
     cuts = (turned.filter("over > 0")
-            .select(F.col("over_from").alias("at"), F.struct("cell", "kept", "over_from").alias("leaves"),
+            .select(F.col("over_from").alias("at"), F.struct("cell", "kept", "over_from", "moving").alias("leaves"),
                     nothing.cast("int").alias("enters"))
             .unionByName(turned.filter("free > 0")
                          .select(F.col("free_from").alias("at"),
-                                 nothing.cast("struct<cell:bigint,kept:bigint,over_from:bigint>").alias("leaves"),
+                                 nothing.cast("struct<cell:bigint,kept:bigint,over_from:bigint,moving:bigint>").alias("leaves"),
                                  F.col("home").alias("enters")))
             .groupBy("at").agg(F.max("leaves").alias("leaves"), F.max("enters").alias("enters")))
     along = Window.orderBy("at")
@@ -74,10 +75,7 @@ def _places(ring: DataFrame, counts: DataFrame, n_shards: int) -> DataFrame:
                          F.lead("at").over(along).alias("until"))
              .select(F.col("leaves.cell").alias("cell"), "shard",
                      (F.col("leaves.kept") + F.col("at") - F.col("leaves.over_from")).alias("rank_from"),
-                     "at", "until"))
-    ends = turned.groupBy().agg(F.sum("over").alias("moving"))
-    moved = (moved.join(F.broadcast(ends))
-             .select("cell", "shard", "rank_from", (F.coalesce("until", "moving") - F.col("at")).alias("n")))
+                     (F.coalesce("until", "leaves.moving") - F.col("at")).alias("n")))
     stays = cells.filter("kept > 0").select("cell", F.col("home").alias("shard"),
                                             F.lit(0).cast("long").alias("rank_from"), F.col("kept").alias("n"))
     filling = Window.partitionBy("shard").orderBy("cell", "rank_from")
