@@ -59,8 +59,9 @@ def _coded(classes: DataFrame) -> DataFrame:
     learned = {}
     for size in sizes:
         sample = (classes.filter(F.col("size") == size).orderBy(F.xxhash64("item"), "item").limit(SAMPLE_ROWS)
-                  .select("vector").toPandas()["vector"])
-        learned[size] = learn_rotations(_unit_matrix(sample), 8 * TABLES)
+                  .select("vector").toArrow()["vector"])
+        sample = sample.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        learned[size] = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True), 8 * TABLES)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -101,9 +101,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, n
 
     # The chosen rows are few by the limit above, so the texts needn't be shuffled to meet them.
     learned = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInPandas(
-        described, "quality int, terms array<float>").toPandas()
-    votes = learned["quality"].to_numpy(np.float32)
-    terms = np.array(learned["terms"].tolist(), np.float32).reshape(len(votes), TERMS)
+        described, "quality int, terms array<float>").toArrow()
+    votes = learned["quality"].to_numpy().astype(np.float32)
+    terms = learned["terms"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(votes), TERMS)
     _, axes = np.linalg.eigh(terms.T @ terms)
     axes = np.ascontiguousarray(axes[:, ::-1][:, :DIRECTIONS])
     return rarity, axes, _latent(terms, axes), votes
