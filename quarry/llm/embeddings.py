@@ -34,7 +34,7 @@ def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30, seed: int =
     random = np.random.default_rng(seed)
     size = sample.shape[1]
     mean = sample.mean(0)
-    _, vectors = np.linalg.eigh(np.cov(sample - mean, rowvar=False).reshape(size, size) + 1e-12 * np.eye(size))
+    _, vectors = np.linalg.eigh((sample - mean).T @ (sample - mean))
     width = min(bits, size)
     axes = vectors[:, ::-1][:, :width]
     reduced = (sample - mean) @ axes

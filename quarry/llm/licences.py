@@ -146,6 +146,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if batch.empty:
+                continue
             found = pd.DataFrame([scan_text(text, rarity, templates, postings) for text in batch["text"]], columns=names)
             found = found.astype({"first_word": "Int64", "last_word": "Int64"})
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)

@@ -13,18 +13,23 @@ worked out on that table, whose size depends on the number of shards alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import text_or_empty
 from quarry.sources.warehouse import read_table
 
 
+def _cell(hashed: Column, cells: int) -> Column:
+    """Ring cell of a hash: its leading bits, so that a finer ring keeps the order of a coarser one."""
+    return F.shiftrightunsigned(hashed, 65 - cells.bit_length())
+
+
 def _ring(spark: SparkSession, n_shards: int, virtual_nodes: int, cells: int) -> DataFrame:
     """Every ring cell with the shard that owns it."""
     nodes = (spark.range(n_shards * virtual_nodes)
              .select(F.expr(f"int(id div {virtual_nodes})").alias("home"), (F.col("id") % virtual_nodes).alias("copy"))
-             .withColumn("cell", F.pmod(F.xxhash64(F.lit("node"), "home", "copy"), F.lit(cells)))
+             .withColumn("cell", _cell(F.xxhash64(F.lit("node"), "home", "copy"), cells))
              .groupBy("cell").agg(F.min("home").alias("home")))
     from_the_end = Window.orderBy(F.desc("cell"))
     everything = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,8 +101,8 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int, virtual_nodes: int =
     cells = 1 << (12 * n_shards * virtual_nodes - 1).bit_length()
     names = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     placed = rows.select(F.struct(*names).alias("row"), F.xxhash64(F.lit("key"), F.col(key)).alias("hash"))
-    placed = placed.withColumn("cell", F.pmod("hash", F.lit(cells)))
-    counts = rows.groupBy(F.pmod(F.xxhash64(F.lit("key"), F.col(key)), F.lit(cells)).alias("cell")).agg(
+    placed = placed.withColumn("cell", _cell(F.col("hash"), cells))
+    counts = rows.groupBy(_cell(F.xxhash64(F.lit("key"), F.col(key)), cells).alias("cell")).agg(
         F.count("*").alias("n"))
     places = _places(_ring(spark, n_shards, virtual_nodes, cells), counts, n_shards)
     ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("hash", "row")) - 1)
