@@ -78,7 +78,7 @@ def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
     known = template_words()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        seen = Counter({b"": 0})
         for batch in batches:
             for text in batch["text"]:
                 seen.update(known.intersection(split_words(text)))
