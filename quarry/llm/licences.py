@@ -1,9 +1,9 @@
 """Licences named or quoted in texts, by a positional index of rare words.
 
-Template sentences of common licences are indexed by word and position. For
-each text, the rarest template words it holds (by document frequency over the
-whole corpus) are looked up; where several of them point to the same place of a
-template, its words are compared there and its mandatory phrase is verified.
+The rarest words of each template sentence (by document frequency over the whole
+corpus) are indexed with their positions and looked up in every text. Where
+enough of them point to the same place of a template, all its words are compared
+there and its mandatory phrase is verified.
 """
 
 from __future__ import annotations
@@ -90,7 +90,20 @@ def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
     return found, found.pop(b"", 0)
 
 
-def scan_text(text: str | None, rarity: dict[bytes, float], templates: list, postings: dict) -> tuple:
+def index_templates(rarity: dict[bytes, float]) -> list[tuple]:
+    """Label, phrase, words, total weight, rarest words with their positions and least weight of these in a match."""
+    index = []
+    for label, phrase, sentence in TEMPLATES:
+        words = sentence.encode().split()
+        weight = sum(map(rarity.get, words))
+        rarest = sorted(enumerate(words), key=lambda entry: (-rarity[entry[1]], entry[0]))[:RARE_WORDS]
+        # A match lacks so little weight that at least this much of it is on the rarest words.
+        least = sum(rarity[word] for _, word in rarest) - (1 - LEAST_MATCH) * weight - 1e-9
+        index.append((label, phrase.encode().split(), words, weight, rarest, least))
+    return index
+
+
+def scan_text(text: str | None, rarity: dict[bytes, float], index: list[tuple]) -> tuple:
     """Words, base places (number, first, last), base labels, labels and score of one text."""
     words = split_words(text)
     of = defaultdict(list)
@@ -102,24 +115,22 @@ def scan_text(text: str | None, rarity: dict[bytes, float], templates: list, pos
         if found := _places(words, phrase.encode().split(), of):
             places += found
             base.add(label)
-    votes: Counter = Counter()
-    for word in sorted(of, key=lambda w: (-rarity[w], w))[:RARE_WORDS]:
-        for template, position in postings.get(word, ()):
-            votes.update((template, i - position) for i in of[word])
     labels, score = set(base), 1.0 if base else 0.0
-    best: dict[int, float] = {}
-    for (template, start), agreeing in votes.items():
-        label, phrase, sentence, weight = templates[template]
-        if agreeing < 2 or best.get(template, 0) == 1:
+    for label, phrase, sentence, weight, rarest, least in index:
+        held = [(position, word) for position, word in rarest if word in of]
+        if sum(rarity[word] for _, word in held) < least:
             continue
-        here = words[max(start, 0):start + len(sentence)]
-        pad = max(-start, 0)
-        match = sum(rarity[w] for w, v in zip(sentence[pad:], here) if w == v) / weight
-        near = words[max(start, 0):start + len(sentence) + len(phrase)]
-        if match >= LEAST_MATCH and any(near[i:i + len(phrase)] == phrase for i in range(len(near))):
-            best[template] = min(match, 1.0)
-            labels.add(label)
-    score = max([score, *best.values()])
+        agreeing: dict[int, float] = defaultdict(float)
+        for position, word in held:
+            for i in of[word]:
+                agreeing[i - position] += rarity[word]
+        for start in [start for start, found in agreeing.items() if found >= least]:
+            here = words[max(start, 0):start + len(sentence)]
+            match = sum(rarity[w] for w, v in zip(sentence[max(-start, 0):], here) if w == v) / weight
+            near = words[max(start, 0):start + len(sentence) + len(phrase)]
+            if match >= LEAST_MATCH and any(near[i:i + len(phrase)] == phrase for i in range(len(near))):
+                labels.add(label)
+                score = max(score, min(match, 1.0))
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(labels)), score)
 
@@ -135,20 +146,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     frequency, total = document_frequencies(docs)
     rarity = {word: math.log((total + 1) / (frequency.get(word, 0) + 1)) + 0.01 for word in template_words()}
-    templates, postings = [], defaultdict(list)
-    for number, (label, phrase, sentence) in enumerate(TEMPLATES):
-        words = sentence.encode().split()
-        templates.append((label, phrase.encode().split(), words, sum(map(rarity.get, words))))
-        for position, word in enumerate(words):
-            postings[word].append((number, position))
-    postings = dict(postings)
+    index = index_templates(rarity)
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            found = pd.DataFrame([scan_text(text, rarity, templates, postings) for text in batch["text"]], columns=names)
+            found = pd.DataFrame([scan_text(text, rarity, index) for text in batch["text"]], columns=names)
             found = found.astype({"first_word": "Int64", "last_word": "Int64"})
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 

@@ -131,6 +131,13 @@ def test_licences_equal_a_plain_search(spark, docs):
     assert licences.scan_licences(no_documents(spark)).count() == 0
 
 
+def test_a_text_that_quotes_all_licences_gets_all_labels():
+    rarity = {word: 1.0 + len(word) for word in licences.template_words()}
+    quotes = " and also ".join(f"{sentence} {phrase}" for _, phrase, sentence in licences.TEMPLATES)
+    found = licences.scan_text(quotes, rarity, licences.index_templates(rarity))
+    assert found[5].split(",") == sorted({label for label, _, _ in licences.TEMPLATES} | {"gpl", "apache"})
+
+
 def test_quality_of_held_out_texts(spark, docs):
     # Made-up good and bad texts: bad ones carry symbols after every word.
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).replace(" ", "### "), int(i % 3 > 0)) for i in range(300)]
