@@ -1,13 +1,15 @@
 """Near-equal vectors by iterative quantisation and multi-index Hamming tables.
 
 A rotation is learned so that the signs of the rotated components make balanced
-binary codes. The codes are cut into bytes, and each byte has a Hamming table:
-vectors that agree in one byte at least are compared, by their cosine in double
-precision. Equal vectors are compared once for all their copies.
+binary codes. The codes are cut into keys, and each key has a Hamming table:
+vectors that agree in one key at least are compared, by their cosine in double
+precision. Equal vectors are compared once for all their copies. More vectors
+get longer keys and more tables, so a vector meets about as many others as before.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +22,21 @@ from quarry.llm.components import connected_components, smallest_reachable
 from quarry.llm.tables import stored
 from quarry.sources.warehouse import read_table
 
-TABLES = 8
 UNIT_ROWS = 2048
 SAMPLE_ROWS = 20_000
+LEAST_KEY_BITS = 8
+MISSED_LINKS = 0.001
+
+
+def table_shape(rows: int, least: float) -> tuple[int, int]:
+    """Bits of a key, and tables that miss at most MISSED_LINKS of the pairs whose cosine is just ``least``.
+
+    The directions of two vectors are on different sides of a random plane as
+    often as their angle is a part of the half circle.
+    """
+    bits = max(LEAST_KEY_BITS, math.ceil(math.log2(max(rows, 1) / 256)))
+    agreeing = min((1 - math.acos(least) / math.pi) ** bits, 1 - MISSED_LINKS)
+    return bits, math.ceil(math.log(MISSED_LINKS) / math.log(1 - agreeing) - 1e-9)
 
 
 def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -53,24 +67,24 @@ def _unit_matrix(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _coded(classes: DataFrame) -> DataFrame:
-    """``classes`` (item, label, size, copies, vector) with a ``codes`` array of one byte for each table."""
+def _coded(classes: DataFrame, bits: int, tables: int) -> DataFrame:
+    """``classes`` (item, label, size, copies, vector) with ``codes``: a key of so many bits for each table."""
     sizes = [row[0] for row in classes.select("size").distinct().limit(100).collect()]
     learned = {}
     for size in sizes:
         sample = (classes.filter(F.col("size") == size).orderBy(F.xxhash64("item"), "item").limit(SAMPLE_ROWS)
                   .select("vector").toArrow()["vector"])
         sample = sample.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-        learned[size] = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True), 8 * TABLES)
+        learned[size] = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True), bits * tables)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby("size"):
-                mean, axes = learned.get(size) or learn_rotations(np.eye(size), 8 * TABLES)
+                mean, axes = learned.get(size) or learn_rotations(np.eye(size), bits * tables)
                 signs = (_unit_matrix(part["vector"]) - mean) @ axes >= 0
-                yield part.assign(codes=list(np.packbits(signs, axis=1).astype(np.int16)))
+                yield part.assign(codes=list(signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))))
 
-    return classes.mapInPandas(code, "item long, label int, size int, copies long, vector array<double>, codes array<short>")
+    return classes.mapInPandas(code, "item long, label int, size int, copies long, vector array<double>, codes array<long>")
 
 
 def _compare(unit: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -126,9 +140,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         keyed.filter("usable").groupBy("copy_of").agg(
             F.min("vec_id").alias("item"), F.first("label").alias("label"), F.first(F.size("vector")).alias("size"),
             F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
-    coded = stored(_coded(classes.drop("copy_of")), "vector-codes")
-    entries = coded.select("item", "copies", "vector", "codes", "label", "size", F.posexplode("codes").alias("table", "byte"))
-    entries = entries.select(F.struct("label", "size", "table", "byte").alias("bucket"), "item", "copies", "vector",
+    coded = stored(_coded(classes.drop("copy_of"), *table_shape(classes.count(), least)), "vector-codes")
+    entries = coded.select("item", "copies", "vector", "codes", "label", "size", F.posexplode("codes").alias("table", "key"))
+    entries = entries.select(F.struct("label", "size", "table", "key").alias("bucket"), "item", "copies", "vector",
                              "codes", "table")
     units = pair_units(entries, UNIT_ROWS).withColumn("bucket_id", F.xxhash64("bucket")).drop("bucket")
     found = stored(units.groupBy("unit").applyInPandas(lambda unit: _compare(unit, least), "item long, links long, other long"),

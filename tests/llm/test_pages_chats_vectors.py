@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import chat, embeddings, sketches, warc
@@ -48,7 +49,23 @@ def test_chats_parse_back_to_their_turns(spark):
     assert chat.format_chats(rows.limit(0)).count() == 0
 
 
-def test_links_of_vectors_equal_all_cosines(spark):
+def test_tables_of_any_key_length_find_pairs_at_the_least_cosine():
+    random = np.random.default_rng(5)
+    a, b = random.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.98 * a + np.sqrt(1 - 0.98 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    assert embeddings.table_shape(0, 0.98) == (8, 8)
+    for rows in (50_000, 10 ** 8):
+        bits, tables = embeddings.table_shape(rows, 0.98)
+        mean, axes = embeddings.learn_rotations(a, bits * tables)
+        same = ((a - mean) @ axes >= 0) == ((b - mean) @ axes >= 0)
+        assert same.reshape(-1, tables, bits).all(2).any(1).mean() > 0.98
+
+
+@pytest.mark.parametrize("key_bits", [8, 16])
+def test_links_of_vectors_equal_all_cosines(spark, monkeypatch, key_bits):
+    monkeypatch.setattr(embeddings, "LEAST_KEY_BITS", key_bits)
     random = np.random.default_rng(3)
     base = random.standard_normal((40, 64))
     near = np.repeat(base[:4], 25, 0) + 0.01 * random.standard_normal((100, 64))
