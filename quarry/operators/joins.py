@@ -80,10 +80,13 @@ def latest_per_key(parent: DataFrame, child: DataFrame, key: str, order: list[st
     """For every parent row, the child row with the greatest ``order`` tuple,
     NULLs when there is none (LEFT JOIN LATERAL ... ORDER BY ... LIMIT 1).
 
-    ``max_by`` is a partial aggregate, so a hot key is combined map-side
-    before the shuffle rather than sorted in one task.
+    Each key's greatest value of the first order column is found by a hashed
+    partial aggregate; only the rows that have it are then compared in full.
     """
-    picked = (child.groupBy(key)
+    latest = child.groupBy(F.col(key).alias("_key")).agg(F.max(order[0]).alias("_latest"))
+    last_rows = child.join(latest, (F.col(key) == F.col("_key")) & F.col(order[0]).eqNullSafe(F.col("_latest")),
+                           "left_semi")
+    picked = (last_rows.groupBy(key)
               .agg(F.max_by(F.struct(*[F.col(c) for c in columns]),
                             F.struct(*[F.col(c) for c in order])).alias("_last")))
     return parent.join(picked, key, "left").select(
@@ -103,9 +106,9 @@ def top_n_per_group(df: DataFrame, group, order: list[Column], n: int, position:
 def rows_at_latest(df: DataFrame, key: str, order: str) -> DataFrame:
     """Every row on each key's greatest ``order`` value; ties are kept.
 
-    Computed as a per-key maximum joined back, which is a partial aggregate
-    and needs no sort of a hot key's rows.
+    ``rank() == 1`` is planned as a window group limit, so older rows are
+    dropped before the shuffle.
     """
-    latest = df.groupBy(key).agg(F.max(order).alias("_latest"))
-    return (df.join(latest, key, "inner").filter(F.col(order) == F.col("_latest"))
-            .select(*[F.col(c) for c in df.columns]))
+    latest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return (df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
+            .withColumn("_rank", F.rank().over(latest_first)).filter(F.col("_rank") == 1).drop("_rank"))

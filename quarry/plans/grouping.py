@@ -26,8 +26,9 @@ def tons_rollup(spark: SparkSession, root: str, start: str = Q1_2024[0], end: st
     """Tons and distinct machines by mine and shift, with mine subtotals and a
     grand total that exists even when the period is empty."""
     rows = production(spark, root, ["mine_id", "shift_id", "equipment_id", "tons_mined"], start, end)
-    r = (rows.rollup("mine_id", "shift_id")
-         .agg(F.sum("tons_mined").alias("tons"), F.count_distinct("equipment_id").alias("machines"),
+    totals = rows.groupBy("mine_id", "shift_id", "equipment_id").agg(F.sum("tons_mined").alias("_tons"))
+    r = (totals.rollup("mine_id", "shift_id")
+         .agg(F.sum("_tons").cast("decimal(28,2)").alias("tons"), F.count_distinct("equipment_id").alias("machines"),
               F.grouping_id().alias("_g")))
     level = F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "mine total").otherwise("grand total")
     labelled = r.select("mine_id", "shift_id", level.alias("level"), "tons", "machines")

@@ -167,10 +167,15 @@ FROM t, m WHERE tons > mean_tons
 
 
 def below_mine_mean(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
-    """The ``n`` production rows furthest below their mine's mean tons."""
+    """The ``n`` production rows furthest below their mine's mean tons.
+
+    These are among the ``n`` lowest rows of each mine, so only those meet the means.
+    """
     rows = production(spark, root, ["production_id", "mine_id", "tons_mined"])
     means = rows.groupBy("mine_id").agg(F.sum("tons_mined").alias("_sum"), F.count("tons_mined").alias("_n"))
-    j = rows.join(means, "mine_id").filter(F.col("tons_mined") * F.col("_n") < F.col("_sum"))
+    lowest = joins.top_n_per_group(rows.filter(F.col("tons_mined").isNotNull()), "mine_id",
+                                   [F.col("tons_mined").asc(), F.col("production_id").asc()], n)
+    j = lowest.join(means, "mine_id").filter(F.col("tons_mined") * F.col("_n") < F.col("_sum"))
     mean = F.col("_sum").cast("decimal(38,2)") / F.col("_n")
     return (j.select("production_id", "mine_id", "tons_mined", mean.alias("_mean"),
                      (mean - F.col("tons_mined")).alias("_short"))

@@ -216,11 +216,12 @@ DAILY_REPORT_SCHEMA = "report_date date, total_tons decimal(28,2), avg_oee doubl
 FIRST_WEEK_OF_MARCH_2024 = [dt.date(2024, 3, d) for d in range(1, 8)]
 
 
-def daily_report_rows(spark: SparkSession, root: str, dates: DataFrame) -> DataFrame:
+def daily_report_rows(spark: SparkSession, root: str, dates: DataFrame, start=None, end=None) -> DataFrame:
     """Per date of ``dates`` (a ``report_date`` column): tons, the mean over
-    machines of their hours / 12 in %, and the machine count; 0 when idle."""
+    machines of their hours / 12 in %, and the machine count; 0 when idle.
+    With ``start`` and ``end``, which must enclose the dates, only that period is read."""
     keyed = dates.withColumn("date_id", F.date_format("report_date", "yyyyMMdd").cast("int"))
-    prod = (production(spark, root, ["date_id", "equipment_id", "tons_mined", "operating_hours"])
+    prod = (production(spark, root, ["date_id", "equipment_id", "tons_mined", "operating_hours"], start, end)
             .join(keyed.select("date_id"), "date_id", "left_semi"))
     per_machine = (prod.groupBy("date_id", "equipment_id")
                    .agg(F.sum("tons_mined").alias("_tons"), F.sum("operating_hours").alias("_hours")))
@@ -240,12 +241,12 @@ def report_new_dates(spark: SparkSession, root: str, dates=None, store_path: str
     base = store_path or fresh_dir(spark, "report_new_dates")
     path = f"{base}/daily_report"
     run_id = uuid.uuid4().hex
-    wanted = spark.createDataFrame([(as_date(d),) for d in (dates or FIRST_WEEK_OF_MARCH_2024)],
-                                   "report_date date").distinct()
+    days = [as_date(d) for d in dates or FIRST_WEEK_OF_MARCH_2024]
+    wanted = spark.createDataFrame([(day,) for day in days], "report_date date").distinct()
     if store.path_exists(spark, path):
         reported = spark.read.schema(DAILY_REPORT_SCHEMA).parquet(path).select("report_date")
         wanted = wanted.join(reported, "report_date", "left_anti")
-    store.append(daily_report_rows(spark, root, wanted).withColumn("run_id", F.lit(run_id)), path)
+    store.append(daily_report_rows(spark, root, wanted, min(days), max(days)).withColumn("run_id", F.lit(run_id)), path)
     return (spark.read.schema(DAILY_REPORT_SCHEMA).parquet(path).filter(F.col("run_id") == run_id)
             .drop("run_id"))
 

@@ -138,14 +138,15 @@ def sensor_risk(spark: SparkSession, root: str, warning: float = 0.85, danger: f
     reading and percent rank among the sensor's values; readings above the
     warning rank are kept and labelled.
 
-    A sensor's series is processed in day chunks carrying the 7 readings
-    before each day, and the percent rank comes from the sensor's value
+    A sensor's series is processed in month chunks carrying the 7 readings
+    before each month, and the percent rank comes from the sensor's value
     histogram, so no task sorts a whole sensor's history.
     """
     readings = (telemetry(spark, root, ["telemetry_id", "sensor_id", "date_id", "time_id", "sensor_value"])
                 .filter(F.col("sensor_value").isNotNull()))
     order = ["date_id", "time_id", "telemetry_id"]
-    chunked = windows.with_previous_rows(readings, "sensor_id", "date_id", order, 7)
+    by_month = readings.withColumn("_month", F.floor(F.col("date_id") / 100))
+    chunked = windows.with_previous_rows(by_month, "sensor_id", "_month", order, 7)
     seq = Window.partitionBy("sensor_id", "_chunk").orderBy(*order)
     w8 = seq.rowsBetween(-7, 0)
     framed = chunked.select(
@@ -179,13 +180,11 @@ FROM f WHERE pr > 0.85
 def dedup_latest(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Keep the row with the greatest ``order`` per key.
 
-    ``max_by`` over a struct is a partial aggregate: repeats are combined on
-    the map side before the shuffle, so a hot key costs no single task more
-    than its own distinct rows.
+    Repeats are few, so the rows are shuffled and sorted once by the full key
+    and the last of each key stays; nothing is sorted before the shuffle.
     """
-    others = [c for c in df.columns]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in others])
+    following = F.lead(F.lit(1)).over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_following", following).filter(F.col("_following").isNull()).drop("_following")
 
 
 def telemetry_dedup_latest(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
