@@ -90,10 +90,13 @@ def _production(spark: SparkSession, root: str, columns: list[str], added: str |
 def _existing_keys(spark: SparkSession, root: str, candidates: DataFrame, added: str | None = None) -> DataFrame:
     """Production keys of ``candidates`` that the fact already holds.
 
-    The fact is the left side of a semi join against the (small) staged keys,
-    so the fact is streamed once and only matched keys are shuffled.
+    Only the period of the candidates is read of the fact. It is the left side
+    of a semi join against the (small) staged keys, so it is streamed once and
+    only matched keys are shuffled.
     """
-    fact = _production(spark, root, PRODUCTION_KEY, added)
+    period = candidates.agg(F.min("date_id").alias("first"), F.max("date_id").alias("last")).head()
+    fact = _production(spark, root, PRODUCTION_KEY, added).filter(
+        F.col("date_id").between(F.lit(period["first"]), F.lit(period["last"])))
     return (fact.join(candidates.select(*PRODUCTION_KEY).distinct(), PRODUCTION_KEY, "left_semi")
             .distinct().withColumn("_exists", F.lit(True)))
 
