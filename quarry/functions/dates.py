@@ -36,6 +36,13 @@ def reading_time(date_key="date_id", time_key="time_id") -> Column:
         (col_of(date_key) % 100).cast("int"), F.floor(t / 100).cast("int"), (t % 100).cast("int"), F.lit(0))
 
 
+def clock_micros(c) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, whatever the session's zone."""
+    t = col_of(c)
+    seconds = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def weekday_sunday0(c) -> Column:
     """Weekday number with Sunday as 0 (Spark counts Sunday as 1)."""
     return (F.dayofweek(col_of(c)) - 1).cast("int")

@@ -93,25 +93,27 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the ``version=<n>`` folders under ``path`` that carry a
+    ``_SUCCESS`` marker, in order, so a write that stopped half-way is ignored."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [status.getPath() for status in fs.listStatus(p)]
+    return sorted(int(f.getName()[8:]) for f in found
+                  if f.getName().startswith("version=") and f.getName()[8:].isdigit()
+                  and fs.exists(marker(f, "_SUCCESS")))
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
-    """The highest ``version=<n>`` folder under ``path``, 0 when none exists.
+    """The highest complete version under ``path``, 0 when none exists.
 
     A keyed table that is upserted is stored as numbered versions: each
     upsert writes the full next state into a new folder, since Spark cannot
-    overwrite files it is reading. Readers take the highest version that
-    carries a ``_SUCCESS`` marker, so a write that stopped half-way is ignored.
+    overwrite files it is reading.
     """
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    best = 0
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("version=") and name[8:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                best = max(best, int(name[8:]))
-    return best
+    return max(complete_versions(spark, path), default=0)
 
 
 def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:

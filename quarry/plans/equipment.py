@@ -1,4 +1,4 @@
-"""Machine and sensor descriptive reports, and the location hierarchy."""
+"""Machine and sensor descriptive reports, and the location hierarchy with its tons."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import whole_years
 from quarry.functions.text import digits_to_long, split_part, type_label
-from quarry.plans.common import dim
+from quarry.plans.common import dim, production
 from quarry.sources.warehouse import as_date
 
 AS_OF = "2025-01-01"
@@ -114,10 +114,10 @@ SELECT equipment_id, age, band, COUNT(*) OVER (PARTITION BY band) AS band_count
 """
 
 
-def location_hierarchy(spark: SparkSession, root: str) -> DataFrame:
-    """Walk the location forest down from its roots: depth from 1 and the
-    path of names joined with ' → '. Nodes unreachable from a root (cycles,
-    missing parents) never enter the walk.
+def location_walk(spark: SparkSession, root: str) -> DataFrame:
+    """Walk the location forest down from its roots: depth from 1, the path of
+    names joined with ' → ' and the ids on it (``visited``). Nodes unreachable
+    from a root (cycles, missing parents) never enter the walk.
 
     A recursive CTE; each level is one distributed join, and the walk stops
     when a level adds no rows. Each path carries the ids it has visited and
@@ -138,10 +138,15 @@ def location_hierarchy(spark: SparkSession, root: str) -> DataFrame:
           FROM {loc} c JOIN walk w ON c.parent_location_id = w.location_id
           WHERE NOT array_contains(w.visited, c.location_id)
         )
-        SELECT location_id, parent_location_id, CAST(depth AS INT) AS depth, path FROM walk
+        SELECT location_id, parent_location_id, CAST(depth AS INT) AS depth, path, visited FROM walk
         """, loc=locations)
 
 
+def location_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and path of names of every location that can be reached from a root."""
+    return location_walk(spark, root).drop("visited")
+
+
 LOCATION_HIERARCHY_SQL = """
 WITH RECURSIVE walk(location_id, parent_location_id, depth, path) AS (
   SELECT location_id, parent_location_id, 1, location_name FROM dim_location WHERE parent_location_id IS NULL
@@ -150,3 +155,42 @@ WITH RECURSIVE walk(location_id, parent_location_id, depth, path) AS (
   FROM dim_location c JOIN walk w ON c.parent_location_id = w.location_id)
 SELECT location_id, parent_location_id, CAST(depth AS INTEGER) AS depth, path FROM walk
 """
+
+
+def location_tree_tons(spark: SparkSession, root: str) -> DataFrame:
+    """Tons mined at every place of the location tree, alone and with all below it.
+
+    Production is summed up per place and machine before it is handed to the
+    places above, so a machine that worked at several of them counts once.
+    """
+    tons = production(spark, root, ["location_id", "equipment_id", "tons_mined"]).filter(
+        "location_id is not null").groupBy("location_id", "equipment_id").agg(F.sum("tons_mined").alias("tons"))
+    places = location_walk(spark, root).select("location_id", "depth", "visited")
+    counted = places.join(tons, "location_id", "left").withColumn("place", F.explode("visited"))
+    own = F.col("place") == F.col("location_id")
+    per_machine = counted.groupBy("place", "equipment_id").agg(
+        F.max(F.when(own, F.col("depth"))).alias("depth"), F.sum(F.when(own, F.col("tons"))).alias("own"),
+        F.sum("tons").alias("total"))
+
+    def tons_of(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)")
+
+    # A place has rows of its own even without production, so its depth is always known.
+    return per_machine.groupBy(F.col("place").alias("location_id")).agg(
+        F.max("depth").alias("depth"), tons_of("own").alias("own_tons"), tons_of("total").alias("total_tons"),
+        F.count("equipment_id").alias("machines"))
+
+
+LOCATION_TREE_TONS_SQL = """
+WITH RECURSIVE walk(location_id, depth) AS (
+  SELECT location_id, 1 FROM dim_location WHERE parent_location_id IS NULL
+  UNION ALL SELECT c.location_id, w.depth + 1 FROM dim_location c JOIN walk w ON c.parent_location_id = w.location_id),
+below(top, location_id) AS (
+  SELECT location_id, location_id FROM walk
+  UNION ALL SELECT b.top, c.location_id FROM dim_location c JOIN below b ON c.parent_location_id = b.location_id)
+SELECT w.location_id, CAST(w.depth AS INTEGER) AS depth,
+       COALESCE(SUM(p.tons_mined) FILTER (WHERE b.location_id = w.location_id), 0) AS own_tons,
+       COALESCE(SUM(p.tons_mined), 0) AS total_tons, COUNT(DISTINCT p.equipment_id) AS machines
+FROM walk w JOIN below b ON b.top = w.location_id LEFT JOIN fact_production p ON p.location_id = b.location_id
+GROUP BY w.location_id, w.depth
+"""

@@ -14,7 +14,7 @@ from quarry.functions.dates import key_month
 from quarry.functions.numeric import half_up
 from quarry.operators import store
 from quarry.operators.aggregates import exact_percentiles
-from quarry.plans.common import dim, samples
+from quarry.plans.common import dim, production, samples
 from quarry.session import fresh_dir
 
 
@@ -287,3 +287,39 @@ SELECT quality_id, date_id, CASE WHEN length(line) < 3 THEN lpad(line, 3, '0') E
        CAST(FLOOR(al2o3_content) AS BIGINT) AS al2o3_down
 FROM n
 """
+
+
+def iron_content(spark: SparkSession, root: str) -> DataFrame:
+    """Tons of iron in each mine's ore per month, every day at its latest lab grade.
+
+    A production day without samples takes the grade of the mine's latest
+    earlier day that has some. Samples without an Fe value from 0 to 100 don't
+    count. Both facts are summed up per mine and day first, so the windows
+    hold a mine's calendar days.
+    """
+    tons = production(spark, root, ["mine_id", "date_id", "tons_mined"]).groupBy("mine_id", "date_id").agg(
+        F.sum("tons_mined").alias("tons"))
+    grades = (samples(spark, root, ["mine_id", "date_id", "fe_content"]).filter("fe_content between 0 and 100")
+              .groupBy("mine_id", "date_id")
+              .agg((F.sum("fe_content").cast("double") / F.count("*")).alias("own_grade")))
+    so_far = Window.partitionBy("mine_id").orderBy("date_id")
+    days = (tons.join(grades, ["mine_id", "date_id"], "full")
+            .withColumn("grade", F.last("own_grade", ignorenulls=True).over(so_far)).filter("tons is not null"))
+    graded = F.col("grade").isNotNull()
+    return days.groupBy("mine_id", key_month("date_id").alias("month")).agg(
+        F.sum("tons").cast("decimal(28,2)").alias("tons"),
+        F.sum(F.when(graded, F.col("tons")).otherwise(0)).cast("decimal(28,2)").alias("graded_tons"),
+        F.coalesce(F.sum(F.col("tons").cast("double") * F.col("grade") / 100), F.lit(0.0)).alias("iron_tons"),
+        F.count_if(graded & F.col("own_grade").isNull()).alias("borrowed_days"))
+
+
+IRON_CONTENT_SQL = """
+WITH t AS (SELECT mine_id, date_id, SUM(tons_mined) AS tons FROM fact_production GROUP BY 1, 2),
+g AS (SELECT mine_id, date_id, AVG(CAST(fe_content AS DOUBLE)) AS grade FROM fact_ore_quality
+      WHERE fe_content BETWEEN 0 AND 100 GROUP BY 1, 2)
+SELECT t.mine_id, printf('%04d-%02d', t.date_id // 10000, t.date_id // 100 % 100) AS month, SUM(t.tons) AS tons,
+       COALESCE(SUM(t.tons) FILTER (WHERE g.grade IS NOT NULL), 0) AS graded_tons,
+       COALESCE(SUM(CAST(t.tons AS DOUBLE) * g.grade / 100), 0) AS iron_tons,
+       COUNT(*) FILTER (WHERE g.date_id < t.date_id) AS borrowed_days
+FROM t ASOF LEFT JOIN g ON t.mine_id = g.mine_id AND t.date_id >= g.date_id GROUP BY 1, 2
+"""

@@ -2,15 +2,13 @@
 
 Both jobs read telemetry as a file stream and handle each micro-batch with
 ``foreachBatch`` as an ordinary batch job. Their state is kept in their own
-output tables rather than in the streaming state store:
-
-* every micro-batch writes its rows to ``<table>/batch_id=<n>`` with an
-  overwrite of that one folder, so a batch that is replayed after a failure
-  replaces its own output instead of adding to it (exactly-once output with
-  the checkpoint's batch ids);
-* a batch compares its rows only with stored rows of *earlier* batches whose
-  day range (kept in a marker beside the data) overlaps the days it touches,
-  so neither the listing nor the read grows with the stream's history;
+output tables (see ``quarry.streaming.batches``) rather than in the streaming
+state store:
+
+* a replayed batch replaces its own output (exactly-once output with the
+  checkpoint's batch ids);
+* a batch compares its rows only with rows of earlier batches on the days
+  that occur in it, so a late row opens its own day and not all days since;
 * the stream's progress lives in a checkpoint folder, so a restarted query
   resumes after the last committed batch.
 
@@ -29,53 +27,13 @@ from quarry.functions.dates import reading_time
 from quarry.operators import store
 from quarry.session import fresh_dir
 from quarry.sources.warehouse import stream_table
+from quarry.streaming.batches import day_runs, earlier_batches, run_to_end, write_batch
 
 READING_KEY = ["sensor_id", "date_id", "time_id"]
 TELEMETRY_COLUMNS = ["telemetry_id", "date_id", "time_id", "equipment_id", "sensor_id", "sensor_value",
                      "is_alarm", "quality_flag", "loaded_at"]
 
 
-def _date_range(df: DataFrame) -> tuple[int, int] | None:
-    """Smallest and largest reading day of a micro-batch (two scalars)."""
-    lo, hi = df.agg(F.min("date_id"), F.max("date_id")).first()
-    return None if lo is None else (lo, hi)
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int, days: tuple[int, int],
-                     columns: list[str]) -> DataFrame | None:
-    """Stored rows of batches before ``batch_id`` on the given reading days.
-
-    Each stored batch leaves a marker naming its day range (see
-    ``_write_batch``); only earlier batches whose range overlaps ``days`` are
-    opened, so the lookup does not list or read a stream's whole history.
-    """
-    wanted = []
-    for name in store.names(spark, f"{path}/_days"):
-        n, lo, hi = (int(x) for x in name.split("-"))
-        if n < batch_id and lo <= days[1] and hi >= days[0]:
-            wanted.append(f"{path}/batch_id={n}")
-    if not wanted:
-        return None
-    stored = spark.read.option("basePath", path).parquet(*wanted)
-    return stored.filter(F.col("date_id").between(*days)).select(*columns)
-
-
-def _write_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int, days: tuple[int, int]) -> None:
-    """Write a micro-batch's rows to ``batch_id=<n>`` (replacing that folder
-    if the batch is replayed), sorted by day, then mark the batch's day
-    range under ``_days``. The marker follows the data, so a batch without
-    one is incomplete and is never looked up."""
-    df.sortWithinPartitions("date_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    store.mark(spark, f"{path}/_days/{batch_id}-{days[0]}-{days[1]}")
-
-
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 # ---------------------------------------------------------------- dedup
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
@@ -91,14 +49,14 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 def dedup_handler(spark: SparkSession, clean_path: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _date_range(batch)
-        if days is None:
+        days = day_runs(batch)
+        if not days:
             return
         survivors = first_arrivals(batch)
-        earlier = _earlier_batches(spark, clean_path, batch_id, days, READING_KEY)
+        earlier = earlier_batches(spark, clean_path, batch_id, days, READING_KEY)
         if earlier is not None:
             survivors = survivors.join(earlier, READING_KEY, "left_anti")
-        _write_batch(spark, survivors, clean_path, batch_id, days)
+        write_batch(spark, survivors, clean_path, batch_id)
     return handle
 
 
@@ -157,15 +115,14 @@ def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
                   lateness: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _latest_per_key(timely_readings(batch, lateness))
-        days = _date_range(fresh)
-        if days is None:
+        mine = write_batch(spark, fresh, readings_path, batch_id)
+        days = day_runs(mine)
+        if not days:
             return
-        _write_batch(spark, fresh, readings_path, batch_id, days)
-        mine = spark.read.parquet(f"{readings_path}/batch_id={batch_id}")
         touched = mine.select(*WINDOW_COLUMNS)
         cols = [*READING_KEY, "telemetry_id", "equipment_id", "window_start", "is_alarm"]
         pool = mine.select(*cols)
-        earlier = _earlier_batches(spark, readings_path, batch_id, days, cols)
+        earlier = earlier_batches(spark, readings_path, batch_id, days, cols)
         if earlier is not None:
             # A repeat can name another machine: then the hour of the reading it replaces counts anew as well.
             replaced = earlier.join(mine.select(*READING_KEY), READING_KEY, "left_semi")
@@ -177,7 +134,7 @@ def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
         # Hours that lost their last reading get a count of 0.
         counts = (touched.distinct().join(counted, WINDOW_COLUMNS, "left").fillna(0, ["alarms", "readings"])
                   .withColumn("date_id", F.date_format("window_start", "yyyyMMdd").cast("int")))
-        _write_batch(spark, counts, counts_path, batch_id, days)
+        write_batch(spark, counts, counts_path, batch_id)
     return handle
 
 

@@ -3,11 +3,15 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import (availability, downtime, equipment, grouping, kpi, lookups, ore, production, table_changes,
-                          telemetry)
+from quarry.plans import (availability, downtime, equipment, grouping, incidents, kpi, lookups, ore, production,
+                          table_changes, telemetry)
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (incidents.downtime_by_shift, incidents.DOWNTIME_BY_SHIFT_SQL),
+    (incidents.alarms_before_stops, incidents.ALARMS_BEFORE_STOPS_SQL),
+    (ore.iron_content, ore.IRON_CONTENT_SQL),
+    (equipment.location_tree_tons, equipment.LOCATION_TREE_TONS_SQL),
     (lookups.catalogue_search, lookups.CATALOGUE_SEARCH_SQL),
     (downtime.downtime_severity, downtime.DOWNTIME_SEVERITY_SQL),
     (ore.lab_day_sheets, ore.LAB_DAY_SHEETS_SQL),

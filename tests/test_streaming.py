@@ -8,7 +8,9 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from quarry.streaming import episodes
 from quarry.streaming import telemetry as stream_jobs
+from quarry.streaming.batches import day_runs
 from tests.compare import duck, rows_equal
 
 
@@ -63,3 +65,41 @@ def test_restarted_stream_neither_loses_nor_repeats(spark, odd, tmp_path):
     assert ok, why
     ok, why = rows_equal([tuple(r) for r in alarms.collect()], _expected(odd, stream_jobs.ALARM_STREAM_COUNTS_SQL))
     assert ok, why
+
+
+def test_episodes_are_the_same_for_any_batch_split_and_after_a_restart(spark, odd, tmp_path):
+    files = _split_table(odd, tmp_path / "all", 6)
+    live = tmp_path / "live" / "fact_equipment_telemetry.parquet"
+    live.mkdir(parents=True)
+    # The oldest readings come last, so many episodes grow backwards or are joined.
+    for half in (files[3:], files[:3]):
+        for path in half:
+            os.link(path, live / os.path.basename(path))
+        got = episodes.alarm_episodes_stream(spark, str(tmp_path / "live"), store_path=str(tmp_path / "out"), max_files=1)
+    ok, why = rows_equal([tuple(r) for r in got.collect()], _expected(odd, episodes.ALARM_EPISODES_STREAM_SQL))
+    assert ok, why
+
+
+def test_a_late_alarm_joins_two_episodes_into_one(spark, tmp_path):
+    schema = ("date_id int, time_id int, equipment_id bigint, sensor_id bigint, is_alarm boolean, "
+              "loaded_at timestamp_ntz")
+    handle = episodes.episode_handler(spark, str(tmp_path), 8, "30 days")
+
+    def batch(number, *rows):
+        cells = ", ".join(f"({day}, {time}, 1L, {sensor}L, true, timestamp_ntz'2024-01-03 00:00:00')"
+                          for day, time, sensor in rows)
+        handle(spark.sql(f"SELECT * FROM VALUES {cells}").toDF(*[f.split()[0] for f in schema.split(", ")]), number)
+        state = episodes.newest_state(spark.read.parquet(str(tmp_path / "episodes")))
+        return sorted((str(r.started_at), str(r.ended_at), r.alarms, len(r.sensor_ids)) for r in state.collect())
+
+    assert len(batch(0, (20240101, 1000, 7), (20240102, 200, 7))) == 2
+    joined = [("2024-01-01 10:00:00", "2024-01-02 02:00:00", 3, 2)]
+    assert batch(1, (20240101, 1800, 8)) == joined
+    # The same readings again, as a replay or under new ids, change nothing.
+    assert batch(1, (20240101, 1800, 8)) == joined
+    assert batch(2, (20240101, 1000, 7), (20240101, 1800, 8)) == joined
+
+
+def test_a_late_row_opens_its_own_day_only(spark):
+    days = spark.createDataFrame([(20240105,), (20240106,), (20230301,), (20240105,)], "date_id int")
+    assert day_runs(days) == [(20230301, 20230301), (20240105, 20240106)]
