@@ -17,11 +17,6 @@ def key_to_date(c="date_id") -> Column:
                        (k % 100).cast("int"))
 
 
-def date_to_key(c) -> Column:
-    d = col_of(c)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
-
-
 def key_month(c="date_id") -> Column:
     """'YYYY-MM' text of a date key."""
     k = col_of(c)
@@ -68,9 +63,3 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date, name: str = "day
     """
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias(name)))
-
-
-def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
-    first = dt.date(year, month, 1)
-    nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-    return first, nxt - dt.timedelta(days=1)

@@ -20,31 +20,17 @@ def half_up(c, dp: int = 2) -> Column:
     return F.round(col_of(c).cast("decimal(38,10)"), dp).cast("double")
 
 
-def ratio(numerator, denominator) -> Column:
-    """``numerator / denominator``; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(col_of(numerator), col_of(denominator))
-
-
 def pct(numerator, denominator, dp: int | None = None) -> Column:
     """Percentage ``numerator / denominator x 100``; NULL on a zero denominator."""
     value = F.try_divide(col_of(numerator) * F.lit(100), col_of(denominator))
     return value if dp is None else half_up(value, dp)
 
 
-def zero_if_null(c, zero=0) -> Column:
-    return F.coalesce(col_of(c), F.lit(zero))
-
-
 def dec_zero(c, precision: int = 28, scale: int = 2) -> Column:
     """A decimal sum with 0 in place of NULL (empty or all-NULL groups)."""
     return F.coalesce(col_of(c), F.lit(0)).cast(f"decimal({precision},{scale})")
 
 
-def minutes_to_hours(c) -> Column:
-    """Decimal minutes to decimal hours, exact to six places."""
-    return col_of(c) / F.lit(60)
-
-
 def safe_rate(amount, hours, dp: int = 2) -> Column:
     """``amount / hours`` rounded; NULL if either is NULL, 0 when hours is 0."""
     a, h = col_of(amount), col_of(hours)

@@ -13,10 +13,6 @@ def aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[Column]) ->
     return df.groupBy(*keys).agg(*measures)
 
 
-def having(df: DataFrame, keys: Sequence[str], measures: Sequence[Column], predicate: Column) -> DataFrame:
-    return df.groupBy(*keys).agg(*measures).filter(predicate)
-
-
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows per (keys, value) over non-NULL values, with running positions.
 
@@ -64,12 +60,6 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: dict[s
     return g.select(*out)
 
 
-def pivot_values(df: DataFrame, row: Sequence[str], column: str, values: list, measure: Column) -> DataFrame:
-    """One output column per listed value of ``column``; the value list is fixed,
-    so Spark plans a single aggregation without a pass to find the labels."""
-    return df.groupBy(*row).pivot(column, values).agg(measure)
-
-
 def widen(df: DataFrame, key: str, name: str, value: str, names: list[str]) -> DataFrame:
     """Long (key, name, value) rows to one row per key; a missing name is NULL."""
     return df.groupBy(key).pivot(name, names).agg(F.max(value))

@@ -24,13 +24,6 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def insert_missing(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """Source rows whose key is not yet in the target (INSERT ... WHERE NOT
-    EXISTS). Repeats inside the source are all kept."""
-    existing = target.select(*_keys(keys)).distinct()
-    return source.join(existing, _keys(keys), "left_anti")
-
-
 def update_where(target: DataFrame, predicate: Column, sets: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Set columns where ``predicate`` is true. Returns (new state, changed rows)."""
     hit = F.coalesce(predicate, F.lit(False))
@@ -39,18 +32,6 @@ def update_where(target: DataFrame, predicate: Column, sets: dict[str, Column])
         *[sets[c].alias(c) if c in sets else F.col(c) for c in target.columns])
 
 
-def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
-    """Rows that stay after DELETE ... WHERE; a NULL predicate keeps the row."""
-    return target.filter(~F.coalesce(predicate, F.lit(False)))
-
-
-def split_archive(target: DataFrame, predicate: Column, stamp_col: str, stamp) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, moved rows stamped with ``stamp``); each input row lands in
-    exactly one of them."""
-    hit = F.coalesce(predicate, F.lit(False))
-    return target.filter(~hit), target.filter(hit).withColumn(stamp_col, F.lit(stamp).cast("timestamp_ntz"))
-
-
 def unique_source(source: DataFrame, keys) -> DataFrame:
     """Fail the job if a key occurs twice in the source of a merge: a row
     cannot be updated from two source rows.

@@ -16,14 +16,6 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def left_join_filtered(left: DataFrame, right: DataFrame, keys, on_filter: Column | None = None) -> DataFrame:
-    """Left join with a filter on the right side inside the join condition, so
-    unmatched left rows survive."""
-    if on_filter is not None:
-        right = right.filter(on_filter)
-    return left.join(right, _keys(keys), "left")
-
-
 def semi(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` with a match in ``right`` (IN / EXISTS). Keys are made
     distinct before the join, so a key with many rows costs one."""

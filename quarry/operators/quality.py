@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,18 +31,37 @@ def dependency_strength(df: DataFrame, a: str, b: str) -> DataFrame:
                      F.sum(F.when(F.col("_b") == 1, F.col("_n")).otherwise(0)).alias("_functional"))
 
 
+# Cut points between which values count as equally high in a rank correlation.
+RANK_CUTS = 63
+
+
+def rank_among(value: Column, cuts: Sequence[float]) -> Column:
+    """Place of ``value`` among sorted ``cuts``, found by halving; a value equal to several cuts is in their middle."""
+    places: dict[float, list[int]] = {}
+    for place, cut in enumerate(cuts):
+        places.setdefault(cut, []).append(place)
+    known = sorted(places)
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(float(places[known[lo]][0] if lo < len(known) else len(cuts)))
+        middle = (lo + hi) // 2
+        here = places[known[middle]]
+        return (F.when(value < known[middle], search(lo, middle)).when(value > known[middle], search(middle + 1, hi))
+                .when(value.isNotNull(), F.lit((here[0] + here[-1] + 1) / 2)))
+
+    return search(0, len(known)) if known else F.lit(None).cast("double")
+
+
 def column_profile(df: DataFrame, columns: Sequence[str], order: str, relative_error: float = 0.02) -> DataFrame:
-    """Per column: approximate distinct values, NULL fraction, and the
-    correlation of its values with the stored order column (numeric columns
-    only; text and booleans give NULL).
+    """Per column: approximate distinct values, NULL fraction, and the rank
+    correlation of its values with the stored order column (text and booleans
+    give NULL).
 
-    Distinct counts use a fixed-size sketch so many columns profile in one
-    pass without expanding the data once per column.
+    Two passes whatever the size: distinct counts and quantiles come from
+    fixed-size sketches, and ranks are places among the quantiles, so no
+    column is ever sorted.
     """
-    numeric = {f.name for f in df.schema.fields
-               if f.dataType.typeName() in ("integer", "long", "decimal", "double", "float", "short", "date",
-                                            "timestamp_ntz", "timestamp")}
-
     def as_number(c):
         t = df.schema[c].dataType.typeName()
         if t == "date":
@@ -51,13 +70,18 @@ def column_profile(df: DataFrame, columns: Sequence[str], order: str, relative_e
             return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
         return F.col(c).cast("double")
 
+    numeric = [c for c in dict.fromkeys([*columns, order]) if df.schema[c].dataType.typeName() not in (
+        "string", "boolean", "binary", "array", "map", "struct")]
+    shares = [(i + 1) / (RANK_CUTS + 1) for i in range(RANK_CUTS)]
+    found = df.agg(*[F.percentile_approx(as_number(c), shares).alias(c) for c in numeric]).first()
+    ranks = {c: rank_among(as_number(c), found[c] or []) for c in numeric}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.approx_count_distinct(c, relative_error).alias(f"_d{i}"))
         aggs.append(F.count(c).alias(f"_f{i}"))
-        aggs.append((F.corr(as_number(c), F.col(order).cast("double")) if c in numeric
+        aggs.append((F.corr(F.col(f"_r_{c}"), F.col(f"_r_{order}")) if c in numeric
                      else F.lit(None).cast("double")).alias(f"_c{i}"))
-    one = df.agg(*aggs)
+    one = df.withColumns({f"_r_{c}": rank for c, rank in ranks.items()}).agg(*aggs)
     stacked = one.select("_rows", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"),
                  F.col(f"_f{i}").alias("_filled"), F.col(f"_c{i}").alias("order_correlation"))

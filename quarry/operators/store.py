@@ -49,14 +49,6 @@ def read(spark: SparkSession, path: str, columns: list[str] | None = None) -> Da
     return df.select(*columns) if columns else df
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table, or an empty frame of ``schema`` when nothing is stored yet."""
-    from quarry.session import exists
-    if exists(path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -37,12 +37,6 @@ def earlier(keys, order: Sequence) -> Window:
     return Window.partitionBy(*_part(keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def share_of_total(df: DataFrame, value: str, total_of: DataFrame | None = None) -> Column:
-    """``value`` as a percentage of the column total. The total comes from a
-    one-row aggregate joined back (see ``attach_total``)."""
-    return F.col(value) * 100 / F.col("_total")
-
-
 def attach_total(df: DataFrame, value: str, name: str = "_total") -> DataFrame:
     """Attach the column total of ``value`` to every row via a one-row broadcast."""
     total = df.agg(F.sum(value).alias(name))
@@ -66,21 +60,6 @@ def running_total(df: DataFrame, keys, order: Sequence, value: str, name: str =
     return df.withColumn(name, F.sum(value).over(running(keys, order)))
 
 
-def moving_mean(df: DataFrame, keys, order: Sequence, value: str, sizes: dict[str, int]) -> DataFrame:
-    """Trailing means over row frames (rows, not calendar days)."""
-    for name, size in sizes.items():
-        df = df.withColumn(name, F.avg(value).over(trailing(keys, order, size)))
-    return df
-
-
-def event_gaps(df: DataFrame, key: str, order: Sequence, day: str) -> DataFrame:
-    """Previous and next event day per key, and days since the previous."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.withColumn("prev_date", F.lag(day).over(w))
-              .withColumn("next_date", F.lead(day).over(w))
-              .withColumn("days_since", F.datediff(F.col(day), F.col("prev_date"))))
-
-
 def ntile_of(position, size, tiles: int) -> Column:
     """The NTILE(``tiles``) bucket of the row at 1-based ``position`` in a
     group of ``size`` rows: the first ``size % tiles`` buckets hold one row

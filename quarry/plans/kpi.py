@@ -192,7 +192,7 @@ FROM c
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Profile every production column: approximate distinct values, NULL
-    fraction and correlation of its values with the stored id order."""
+    fraction and rank correlation of its values with the stored id order."""
     df = spark.read.parquet(f"{root.rstrip('/')}/fact_production.parquet")
     return quality.column_profile(df, df.columns, "production_id")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,13 +53,3 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be checked on this machine."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    """Whether a local folder or file exists (used only for local folders)."""
-    return os.path.exists(local_path(path))

@@ -118,8 +118,8 @@ def test_column_profile_matches_pandas(spark, data_dir, scale):
             continue
         if pd.api.types.is_numeric_dtype(col) or isinstance(col.dropna().iloc[0], decimal.Decimal):
             both = pd.DataFrame({"v": col.astype(float), "o": order}).dropna()
-            corr = both["v"].corr(both["o"])
+            corr = both["v"].rank().corr(both["o"].rank())
             if r.order_correlation is None:
                 assert corr is None or math.isnan(corr)
             else:
-                assert math.isclose(r.order_correlation, round(corr, 4), abs_tol=2e-4)
+                assert math.isclose(r.order_correlation, corr, abs_tol=0.01)
