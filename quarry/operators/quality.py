@@ -3,9 +3,11 @@ column profiles. Each is one aggregation pass over the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,26 +33,19 @@ def dependency_strength(df: DataFrame, a: str, b: str) -> DataFrame:
                      F.sum(F.when(F.col("_b") == 1, F.col("_n")).otherwise(0)).alias("_functional"))
 
 
-# Cut points between which values count as equally high in a rank correlation.
-RANK_CUTS = 63
+# Quantiles among which a value is placed for a rank correlation.
+RANK_CUTS = 255
 
 
-def rank_among(value: Column, cuts: Sequence[float]) -> Column:
-    """Place of ``value`` among sorted ``cuts``, found by halving; a value equal to several cuts is in their middle."""
-    places: dict[float, list[int]] = {}
-    for place, cut in enumerate(cuts):
-        places.setdefault(cut, []).append(place)
-    known = sorted(places)
+def places_among(numbers: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """Each value's place among its column's sorted ``cuts``; one equal to several cuts is in their middle."""
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(float(places[known[lo]][0] if lo < len(known) else len(cuts)))
-        middle = (lo + hi) // 2
-        here = places[known[middle]]
-        return (F.when(value < known[middle], search(lo, middle)).when(value > known[middle], search(middle + 1, hi))
-                .when(value.isNotNull(), F.lit((here[0] + here[-1] + 1) / 2)))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({c: ((np.searchsorted(known, batch[c], "left") + np.searchsorted(known, batch[c], "right"))
+                                    / 2) for c, known in cuts.items()}).where(batch.notna())
 
-    return search(0, len(known)) if known else F.lit(None).cast("double")
+    return numbers.mapInPandas(place, numbers.schema)
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], order: str, relative_error: float = 0.02) -> DataFrame:
@@ -72,24 +67,19 @@ def column_profile(df: DataFrame, columns: Sequence[str], order: str, relative_e
 
     numeric = [c for c in dict.fromkeys([*columns, order]) if df.schema[c].dataType.typeName() not in (
         "string", "boolean", "binary", "array", "map", "struct")]
-    shares = [(i + 1) / (RANK_CUTS + 1) for i in range(RANK_CUTS)]
-    found = df.agg(*[F.percentile_approx(as_number(c), shares).alias(c) for c in numeric]).first()
-    ranks = {c: rank_among(as_number(c), found[c] or []) for c in numeric}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.approx_count_distinct(c, relative_error).alias(f"_d{i}"))
-        aggs.append(F.count(c).alias(f"_f{i}"))
-        aggs.append((F.corr(F.col(f"_r_{c}"), F.col(f"_r_{order}")) if c in numeric
-                     else F.lit(None).cast("double")).alias(f"_c{i}"))
-    one = df.withColumns({f"_r_{c}": rank for c, rank in ranks.items()}).agg(*aggs)
-    stacked = one.select("_rows", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"),
-                 F.col(f"_f{i}").alias("_filled"), F.col(f"_c{i}").alias("order_correlation"))
-        for i, c in enumerate(columns)])))
-    return stacked.select(
-        "column_name", "distinct_values",
-        F.try_divide(F.col("_rows") - F.col("_filled"), F.col("_rows")).alias("null_fraction"),
-        F.round("order_correlation", 4).alias("order_correlation"))
+    shares = F.expr(f"array({', '.join(f'{(i + 1) / (RANK_CUTS + 1)}D' for i in range(RANK_CUTS))})")
+    known = df.agg(F.count("*").alias("rows"),
+                   *[F.percentile_approx(as_number(c), shares, 1000).alias(f"q_{c}") for c in numeric],
+                   *[F.approx_count_distinct(c, relative_error).alias(f"d_{c}") for c in columns],
+                   *[F.count(c).alias(f"n_{c}") for c in columns]).first()
+    places = places_among(df.select(*[as_number(c).alias(c) for c in numeric]), {c: known[f"q_{c}"] or [] for c in numeric})
+    correlations = places.agg(*[F.round(F.corr(c, order), 4).alias(c) for c in numeric])
+    nulls = {c: (known["rows"] - known[f"n_{c}"]) / known["rows"] if known["rows"] else None for c in columns}
+    return correlations.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(known[f"d_{c}"]).cast("bigint").alias("distinct_values"),
+                 F.lit(nulls[c]).cast("double").alias("null_fraction"),
+                 (F.col(c) if c in numeric else F.lit(None)).cast("double").alias("order_correlation"))
+        for c in columns])))
 
 
 # Columns of the error log, in order.
