@@ -76,7 +76,8 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1
     in complete rounds only. Equal rows are drawn one by one. Other columns
     are left out. The same rows give the same mix, in any order.
     """
-    rows = sized.select("doc_id", "source", F.col("size").cast("long").alias("size"), "weight")
+    # Sizes are written once, so the texts aren't read again for the draws.
+    rows = stored(sized.select("doc_id", "source", F.col("size").cast("long").alias("size"), "weight"), "mixing-sizes")
     targets = source_targets(rows, weights, share, most).withColumn(
         "group", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")))
     targets = stored(targets, "mixing-targets")
