@@ -1,7 +1,8 @@
-"""Text fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraphs.
+"""Text fingerprints that can be subtracted: invertible Bloom lookup sketches of pieces of text.
 
-Every paragraph's digest is added to three cells of a small table. The
-difference of two tables holds only the paragraphs that the texts don't share;
+Texts are cut where their content says so, wherever that stands, so an
+insertion changes only the pieces around it. Every piece's digest is added to
+three cells of a small table. The difference of two tables holds only the pieces that the texts don't share;
 cells with a single one give it away, and taking it out of its other cells
 opens more of them. If that gets stuck, both texts are sketched anew in a
 larger table.
@@ -10,7 +11,6 @@ larger table.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame
 
 CELLS = 36
 BATCH_ROWS = 2000
-# A paragraph is a line; lines are cut further after sentences, table cells and about 200 characters.
-PARAGRAPH = re.compile(r"[^\n.!?|]{1,200}[.!?|]*")
-# The opening of a text is cut finer, so that texts of a line or less can be compared too.
-OPENING, OPENING_PART = 240, 8
+# How many bytes to either side decide on a cut. Pieces have about twice as many, so texts of a line or less can be compared too.
+REACH = 5
 
 
 def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -34,12 +32,34 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _piece_ends(text: bytes) -> np.ndarray:
+    """Where the pieces of a text end: after each four bytes whose hash is the lowest within reach, and at its end."""
+    values = np.frombuffer(text, np.uint8).astype(np.uint32)
+    hashes = values.copy()
+    for back in range(1, 4):
+        hashes[back:] |= values[:-back] << np.uint32(8 * back)
+    hashes *= np.uint32(0x9E3779B1)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x85EBCA77)
+    lowest = hashes.copy()
+    for step in range(1, REACH + 1):
+        np.minimum(lowest[step:], hashes[:-step], out=lowest[step:])
+        np.minimum(lowest[:-step], hashes[step:], out=lowest[:-step])
+    ends = hashes == lowest
+    ends[-1:] = True
+    return np.flatnonzero(ends) + 1
+
+
+def _piece_digests(text: bytes) -> np.ndarray:
+    ends = _piece_ends(text).tolist()
+    return np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip([0, *ends], ends)), np.uint64, len(ends))
+
+
 def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the texts and digests of their paragraphs; repeats within a text get digests of their own."""
-    parts = [[xxhash.xxh3_64_intdigest(text[i:i + OPENING_PART]) for i in range(0, min(len(text), OPENING), OPENING_PART)]
-             + [xxhash.xxh3_64_intdigest(p) for p in PARAGRAPH.findall(text, OPENING)] for text in texts]
+    """Positions of the texts and digests of their pieces; repeats within a text get digests of their own."""
+    parts = [_piece_digests(text.encode()) for text in texts]
     owner = np.repeat(np.arange(len(texts)), [len(part) for part in parts])
-    digests = np.array([digest for part in parts for digest in part], np.uint64)
+    digests = np.concatenate([np.empty(0, np.uint64), *parts])
     order = np.lexsort((digests, owner))
     owner, digests = owner[order], digests[order]
     first = np.ones(len(digests), bool)
@@ -83,7 +103,7 @@ class Sketches:
             owner = np.searchsorted(self.starts, cells[sound], side="right") - 1
             _, once = np.unique(digests[sound] ^ _mixed(owner.astype(np.uint64), 9), return_index=True)
             owner, digests, times = owner[once], digests[sound][once], times[sound][once]
-            cells = np.unique(self.add(owner, digests, -times))
+            cells = self.add(owner, digests, -times)
             owners.append(owner)
             all_digests.append(digests)
             all_times.append(times)
@@ -132,8 +152,8 @@ def compare_versions(docs: DataFrame, versions: list[str], keep: tuple[str, ...]
 
     ``docs`` has doc_id, text and the text columns named in ``versions``. Returns
     doc_id, the columns in ``keep``, ``fingerprint`` and for each version ``<name>_fingerprint``,
-    ``<name>_removed`` and ``<name>_added`` (paragraphs that only the text or only
-    the version has) and ``<name>_likeness``: the share of common paragraphs among
+    ``<name>_removed`` and ``<name>_added`` (pieces that only the text or only
+    the version has) and ``<name>_likeness``: the share of common pieces among
     those of both, 1 if neither has any. Null texts are empty. Repeated rows stay,
     other columns are left out, and no rows give none.
     """

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import chat, embeddings, sketches, warc
-from tests.llm.rows import documents, no_documents
+from tests.llm.rows import documents, no_documents, prose
 
 
 def test_archives_give_every_payload_back(spark, tmp_path):
@@ -102,3 +102,13 @@ def test_versions_of_odd_documents(spark):
     assert len(found) == docs.count() and (found["same_likeness"] == 1).all() and (found["n"] == 7).all()
     assert (found["fingerprint"] == found["same_fingerprint"]).all() and found["edited_likeness"].between(0, 1).all()
     assert sketches.compare_versions(no_documents(spark).withColumn("v", F.col("text")), ["v"]).count() == 0
+
+
+def test_likeness_does_not_hang_on_the_opening(spark):
+    text, other = prose(1, 400), prose(2, 400)
+    rows = spark.createDataFrame([(1, text, "#" + text, text[:240] + other[240:], text[:len(text) // 2] + other[len(text) // 2:])],
+                                 "doc_id long, text string, inserted string, header string, half string")
+    found = sketches.compare_versions(rows, ["inserted", "header", "half"]).first()
+    assert found["inserted_likeness"] > 0.95
+    # Equal openings count by their length: 240 characters of about 2,400, and a half.
+    assert found["header_likeness"] < 0.1 and abs(found["half_likeness"] - 1 / 3) < 0.05
