@@ -40,7 +40,7 @@ TEMPLATES = [
     ("apache", "apache license", "licensed under the apache license version 2 0"),
     ("mit", "permission is hereby granted free of charge",
      "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-     "documentation files to deal in the software without restriction"),
+     "documentation files the software to deal in the software without restriction"),
     ("bsd", "redistribution and use in source and binary forms",
      "redistribution and use in source and binary forms with or without modification are permitted provided that the "
      "following conditions are met"),

@@ -138,6 +138,37 @@ def test_a_text_that_quotes_all_licences_gets_all_labels():
     assert found[5].split(",") == sorted({label for label, _, _ in licences.TEMPLATES} | {"gpl", "apache"})
 
 
+# The wording that the licences themselves, or the notices they ask for, are published with; one for each template.
+PUBLISHED = [
+    ("gpl", "This program is licensed under the GNU General Public License, version 2."),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation; either version 2.1"),
+    ("agpl", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation,"),
+    ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without'),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met:"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
+
+def test_templates_match_the_published_wording():
+    assert [label for label, _ in PUBLISHED] == [label for label, _, _ in licences.TEMPLATES]
+    rarity = dict.fromkeys(licences.template_words(), 1.0)
+    for (label, text), template in zip(PUBLISHED, licences.index_templates(rarity)):
+        found = licences.scan_text(text, rarity, [template])
+        assert label in found[5].split(",") and found[6] == 1
+        words = licences.split_words(text)
+        assert any(words[i:i + len(template[2])] == template[2] for i in range(len(words)))
+
+
 def test_quality_of_held_out_texts(spark, docs):
     # Made-up good and bad texts: bad ones carry symbols after every word.
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).replace(" ", "### "), int(i % 3 > 0)) for i in range(300)]
