@@ -112,3 +112,9 @@ def test_likeness_does_not_hang_on_the_opening(spark):
     assert found["inserted_likeness"] > 0.95
     # Equal openings count by their length: 240 characters of about 2,400, and a half.
     assert found["header_likeness"] < 0.1 and abs(found["half_likeness"] - 1 / 3) < 0.05
+
+
+def test_lines_of_marks_and_line_breaks_count():
+    texts = [prose(1, 100) + between + prose(2, 100) for between in ("\n!!!\n", "\n???|||\n", "\n\n\n!!!\n")]
+    owner, digests = sketches.paragraph_digests(texts)
+    assert len({tuple(digests[owner == i].tolist()) for i in range(3)}) == 3
