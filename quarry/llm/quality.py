@@ -86,7 +86,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, n
 
     ``labels`` has doc_id and quality (1 good, 0 bad). At most LABELLED_ROWS of
     them, chosen by a hash of doc_id, are learned from; other values and labels
-    without a text don't count.
+    without a text don't count. Of several texts with one doc_id, the one with
+    the lowest hash counts.
     """
     rarity = term_rarity(docs)
     chosen = (labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -100,7 +101,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, n
                     _weighted(describe([text or "" for text in part["text"]]), rarity))})
 
     # The chosen rows are few by the limit above, so the texts needn't be shuffled to meet them.
-    learned = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInPandas(
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"))
+    learned = texts.select("quality", "text").mapInPandas(
         described, "quality int, terms array<float>").toArrow()
     votes = learned["quality"].to_numpy().astype(np.float32)
     terms = learned["terms"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(votes), TERMS)

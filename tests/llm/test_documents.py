@@ -183,6 +183,12 @@ def test_quality_of_held_out_texts(spark, docs):
     assert quality.keep_good(no_documents(spark), labels).count() == 0
 
 
+def test_quality_learns_one_text_of_each_labelled_id(spark):
+    texts = spark.createDataFrame([(i % 3, prose(i, 20)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    assert sorted(quality.learn(texts, labels)[3]) == [0, 1]
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, data_dir):
     import corpus_pipeline
 
