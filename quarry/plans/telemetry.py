@@ -180,11 +180,12 @@ FROM f WHERE pr > 0.85
 def dedup_latest(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Keep the row with the greatest ``order`` per key.
 
-    Repeats are few, so the rows are shuffled and sorted once by the full key
-    and the last of each key stays; nothing is sorted before the shuffle.
+    Repeats are combined before the shuffle, so a key that holds a large share
+    of the rows doesn't land in one task. Equal ``order`` is settled by the
+    other columns.
     """
-    following = F.lead(F.lit(1)).over(Window.partitionBy(*keys).orderBy(order))
-    return df.withColumn("_following", following).filter(F.col("_following").isNull()).drop("_following")
+    latest = F.max(F.struct(order, *[c for c in df.columns if c != order])).alias("_latest")
+    return df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(latest).select("_latest.*").select(*df.columns)
 
 
 def telemetry_dedup_latest(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:

@@ -123,3 +123,13 @@ def test_column_profile_matches_pandas(spark, data_dir, scale):
                 assert corr is None or math.isnan(corr)
             else:
                 assert math.isclose(r.order_correlation, corr, abs_tol=0.01)
+
+
+def test_repeated_readings_are_combined_before_the_shuffle(spark):
+    readings = spark.range(1000).selectExpr(
+        "id telemetry_id", "if(id < 900, 1, id) sensor_id", "if(id < 900, null, 5) time_id", "string(id) flag")
+    latest = telemetry.dedup_latest(readings.union(readings), ["sensor_id", "time_id"], "telemetry_id")
+    assert latest.columns == readings.columns
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, readings.filter("telemetry_id >= 899").collect()))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan and "Window" not in plan
