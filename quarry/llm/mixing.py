@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import WORD, stored, text_or_empty
 from quarry.sources.warehouse import read_table
 
-KEY_RANGES = 4096
+RANGES_PER_UNIT = 1024
 
 
 def quality_weight(text: Column, words: Column) -> Column:
@@ -54,6 +54,11 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], share: float, mos
                     F.least(limit, F.coalesce(F.col("common") * F.col("weight"), limit)).alias("target")))
 
 
+def _key_range(key: Column) -> Column:
+    """Range of a sampling key, by its logarithm: whatever the weights, a range gets under a thousandth of the rows."""
+    return F.floor(F.log(F.greatest(key, F.lit(1e-20))) * RANGES_PER_UNIT)
+
+
 def _draw(pool: DataFrame, gaps: DataFrame) -> DataFrame:
     """Rows of ``pool`` (row, group, size, key_range, key) that fit in their group's gap in key order."""
     totals = pool.groupBy("group", "key_range").agg(F.sum("size").alias("range_size"))
@@ -88,7 +93,7 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1
             .withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                         .otherwise(1).cast("long"))
             .withColumn("key", -F.log(uniform) / F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(1e-6)))
-            .withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
+            .withColumn("key_range", _key_range(F.col("key")))
             .withColumn("row", F.struct("doc_id", "copy", "size", "weight")))
     rows = stored(rows, "mixing-keys")
     gaps = targets.filter("source_size > 0").select(

@@ -91,6 +91,13 @@ def test_heavier_documents_are_drawn_more_often(spark):
     assert drawn[0] > 4 * drawn[1]
 
 
+def test_key_ranges_are_even_for_any_weight(spark):
+    keys = spark.range(20_000).select((-F.log((F.col("id") + 0.5) / 20_000)).alias("key"))
+    for weight in (1.0, 0.1, 0.01):
+        ranges = keys.groupBy(mixing._key_range(F.col("key") / weight).alias("range")).count()
+        assert ranges.agg(F.max("count")).first()[0] <= 20
+
+
 def test_pieces_restore_the_tokens_and_fit(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
