@@ -31,13 +31,13 @@ from quarry.sources.warehouse import read_table
 WINDOW = 20
 ROUNDS = 5
 # How much text a task recompresses at once, and how much text's windows meet in one group.
-SLICE_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 # A window's own check beside the name of its symbol.
 CHECK_BYTES = 6
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 FILED = "bucket int, names binary, keys binary, marks binary, starts binary, counts binary, checks binary"
-SPANS = "key long, mark int, spans binary"
+SPANS = "key long, mark int, span long"
 
 
 def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -185,7 +185,7 @@ def _later_windows(filed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Spans of words (pairs of 32-bit start and end) covered by windows that stand earlier, in rows by ``key`` and ``mark``.
+    """Spans of words covered by windows that stand earlier: key, mark and ``span``, its start times 2**32 plus its end.
 
     ``docs`` has key, mark and text. Documents go by key, then mark; the places
     within one by position.
@@ -212,10 +212,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         keys, marks, places = keys[order], marks[order], places[order]
         other = np.append(True, (np.diff(keys) != 0) | (np.diff(marks) != 0))[:len(keys)]
         heads, counts = _blocks(other | np.append(True, np.diff(places) != 1)[:len(keys)])
-        spans = np.stack([places[heads], places[heads] + counts + window - 1], 1).astype(np.int32)
-        docs, lengths = _blocks(other[heads])
-        return pd.DataFrame({"key": keys[heads][docs], "mark": marks[heads][docs],
-                             "spans": [spans[a:a + n].tobytes() for a, n in zip(docs, lengths)]})
+        starts = places[heads].astype(np.int64)
+        return pd.DataFrame({"key": keys[heads], "mark": marks[heads], "span": (starts << 32) + starts + counts + window - 1})
 
     filed = docs.select("key", "mark", "text").mapInArrow(file, FILED)
     return filed.groupBy("bucket").applyInPandas(compare, SPANS)
@@ -228,9 +226,8 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         n = len(words)
         if parts is not None and len(parts):
             edges = np.zeros(n + 1, np.int64)
-            pairs = np.frombuffer(b"".join(parts), np.int32)
-            np.add.at(edges, pairs[::2], 1)
-            np.add.at(edges, pairs[1::2], -1)
+            np.add.at(edges, parts >> 32, 1)
+            np.add.at(edges, parts & 0xFFFFFFFF, -1)
             words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
         rows.append((n, n - len(words), b" ".join(words).decode()))
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
@@ -251,7 +248,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     without = F.pandas_udf(_without, "n_words long, n_removed long, kept_text string")
     key: Column = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), text_or_empty("text").alias("text")).withColumn("mark", F.hash("text"))
-    spans = stored(repeated_spans(rows, window), "repeated-spans").groupBy("key", "mark").agg(F.collect_list("spans").alias("spans"))
+    spans = stored(repeated_spans(rows, window), "repeated-spans").groupBy("key", "mark").agg(F.collect_list("span").alias("spans"))
     return (rows.join(spans, ["key", "mark"], "left").select("doc", without("text", "spans").alias("left"))
             .select(*[F.col("doc")[name].alias(name) for name in docs.columns if name not in new], "left.*"))
 
