@@ -6,7 +6,8 @@ the files instead of recomputing the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -121,3 +122,27 @@ def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> str:
     target = f"{path}/version={latest_version(spark, path) + 1}"
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+def current(spark: SparkSession, path: str, original: DataFrame) -> DataFrame:
+    """The newest complete version of a versioned table, or ``original`` while
+    none is stored, so that a change builds on those made before it."""
+    version = latest_version(spark, path)
+    return spark.read.schema(original.schema).parquet(f"{path}/version={version}") if version else original
+
+
+def move_rows(spark: SparkSession, original: DataFrame, moves: Column, path: str, archive: str,
+              stamp: Column) -> tuple[DataFrame, DataFrame]:
+    """Move the rows of a versioned table for which ``moves`` is true into an
+    archive, stamped in ``archived_at``. Returns the rows moved and those left.
+
+    The archive gets a folder with the number of the version that the move
+    makes. It is written first, so a run that stopped in between writes the
+    same folder again, and rows that have been moved are never moved twice.
+    """
+    rows = current(spark, path, original)
+    hit = F.coalesce(moves, F.lit(False))
+    folder = f"version={latest_version(spark, path) + 1}"
+    overwrite(rows.filter(hit).withColumn("archived_at", stamp), f"{archive}/{folder}")
+    overwrite(rows.filter(~hit), f"{path}/{folder}")
+    return read(spark, f"{archive}/{folder}"), read(spark, f"{path}/{folder}")

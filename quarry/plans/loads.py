@@ -614,17 +614,24 @@ def unplanned_stop_intake(spark: SparkSession, root: str, start="2024-01-01", en
     view: a row is appended only when the view's predicate (not planned) is
     true; a planned stop or one with an unknown planned flag is refused.
 
-    Appended rows go to ``unplanned_stops`` in the run folder. Returns each
-    offered stop with its outcome.
+    Appended rows go to ``unplanned_stops`` in the run folder. A stop that an
+    earlier intake appended there is 'present' and isn't appended again.
+    Returns each offered stop with its outcome.
     """
     lo, hi = as_key(start), as_key(end)
     base = store_path or fresh_dir(spark, "unplanned_stop_intake")
     offered = read_table(spark, root, "fact_equipment_downtime").filter(F.col("date_id").between(lo, hi))
     passes = F.coalesce(F.col("is_planned") == F.lit(False), F.lit(False))
-    tagged = offered.withColumn("outcome", F.when(passes, "appended").otherwise("refused"))
+    stops = f"{base}/unplanned_stops"
+    outcome = F.when(passes, "appended").otherwise("refused")
+    if store.path_exists(spark, stops):
+        taken = store.read(spark, stops, ["downtime_id"]).distinct().withColumn("_taken", F.lit(True))
+        offered = offered.join(taken, "downtime_id", "left")
+        outcome = F.when(F.col("_taken"), "present").otherwise(outcome)
+    tagged = offered.withColumn("outcome", outcome).drop("_taken")
     store.overwrite(tagged, f"{base}/intake_{lo}_{hi}")
     done = store.read(spark, f"{base}/intake_{lo}_{hi}")
-    store.append(done.filter(F.col("outcome") == "appended").drop("outcome"), f"{base}/unplanned_stops")
+    store.append(done.filter(F.col("outcome") == "appended").drop("outcome"), stops)
     return done.select("downtime_id", "equipment_id", "is_planned", "outcome")
 
 

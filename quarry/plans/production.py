@@ -411,7 +411,7 @@ def daily_dashboard(spark: SparkSession, root: str, start: str = Q1_2024[0], end
         half_up("_ma7", 1).alias("ma7"), "running", "rnk", "tercile", "median",
         half_up(F.try_divide((F.col("tons").cast("double") - F.col("median")) * 100, F.col("median")), 1)
         .alias("off_median_pct"),
-        F.when(change > F.col("tons") * 0.05, "up").when(-change > F.col("tons") * 0.05, "down")
+        F.when(change * 20 > F.col("tons"), "up").when(-change * 20 > F.col("tons"), "down")
         .otherwise("stable").alias("trend"))
 
 
@@ -429,7 +429,7 @@ SELECT date_id, tons, prev,
   CAST(ROUND(CAST(ma AS DECIMAL(38,8)), 1) AS DOUBLE) AS ma7, running,
   CAST(rnk AS INTEGER) AS rnk, CAST(tercile AS INTEGER) AS tercile, median,
   CAST(ROUND(CAST((tons - median) * 100 / NULLIF(median, 0) AS DECIMAL(38,8)), 1) AS DOUBLE) AS off_median_pct,
-  CASE WHEN tons - prev > tons * 0.05 THEN 'up' WHEN prev - tons > tons * 0.05 THEN 'down' ELSE 'stable' END
+  CASE WHEN (tons - prev) * 20 > tons THEN 'up' WHEN (prev - tons) * 20 > tons THEN 'down' ELSE 'stable' END
     AS trend
 FROM w, m
 """

@@ -6,7 +6,10 @@ Each job takes the change set as a DataFrame (a code list, staged status
 changes, requests, moves or candidate rows) together with the warehouse
 root, computes the next state of the table with joins and projections, and
 writes it to a run folder. Parquet files are never changed in place: the
-next state is a new table, and the job returns it (or the change log).
+next state is a new version of the table, and the job returns it (or the
+change log). A job that is given a folder with stored versions goes on from
+the latest one, so several change sets build on each other and a repeated one
+changes nothing.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ def merge_reason_codes(spark: SparkSession, root: str, source: DataFrame, store_
     Returns the full new dimension.
     """
     base = store_path or fresh_dir(spark, "merge_downtime_reasons")
-    target = dim(spark, root, "downtime_reason", REASON_COLUMNS)
+    target = store.current(spark, f"{base}/dim_downtime_reason", dim(spark, root, "downtime_reason", REASON_COLUMNS))
     state = changes.merge_dimension(target, source, "reason_code", ["reason_name", "category"], "reason_id")
     return _write_state(spark, state, f"{base}/dim_downtime_reason")
 
@@ -62,7 +65,7 @@ def upsert_operator_rows(spark: SparkSession, root: str, source: DataFrame, stor
     full new dimension.
     """
     base = store_path or fresh_dir(spark, "upsert_operators")
-    target = dim(spark, root, "operator", OPERATOR_COLUMNS)
+    target = store.current(spark, f"{base}/dim_operator", dim(spark, root, "operator", OPERATOR_COLUMNS))
     state = changes.upsert(target, source, "tab_number", ["position", "qualification"], "operator_id")
     return _write_state(spark, state, f"{base}/dim_operator")
 
@@ -72,20 +75,27 @@ def apply_status_changes(spark: SparkSession, root: str, staged: DataFrame, run_
     """Apply staged ``(inventory_number, new_status)`` changes to machines.
 
     A non-NULL new status replaces the machine's status, a NULL keeps it.
-    The dimension is rewritten and every machine whose status actually
-    changed gets a log row with the previous and the new status and the
-    change time. Returns the log rows of this run.
+    Every machine whose status actually changed gets a log row with the
+    previous and the new status and the change time. The log rows are written
+    first, in a folder with the number of the table version that they lead
+    to, so a restarted run replaces them. Returns the log rows of this run.
     """
     stamp = run_time or _now()
     base = store_path or fresh_dir(spark, "update_equipment_status")
-    target = dim(spark, root, "equipment")
-    state, log = changes.update_from(target, staged, "inventory_number", "status", "new_status", "equipment_id")
-    store.overwrite(state, f"{base}/dim_equipment")
+    path = f"{base}/dim_equipment"
+    state, log = changes.update_from(_machines(spark, root, base), staged, "inventory_number", "status", "new_status",
+                                     "equipment_id")
     entries = log.select("equipment_id", F.lit("status_change").alias("action"), "old_status", "new_status",
                          F.lit(stamp).cast("timestamp_ntz").alias("changed_at"))
-    store.append(entries, f"{base}/equipment_status_log")
-    return (store.read(spark, f"{base}/equipment_status_log")
-            .filter(F.col("changed_at") == F.lit(stamp).cast("timestamp_ntz")).drop("changed_at"))
+    folder = f"{base}/equipment_status_log/version={store.latest_version(spark, path) + 1}"
+    store.overwrite(entries, folder)
+    store.write_next_version(spark, state, path)
+    return store.read(spark, folder).drop("changed_at")
+
+
+def _machines(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """The machine table as the last change in ``base`` left it."""
+    return store.current(spark, f"{base}/dim_equipment", dim(spark, root, "equipment"))
 
 
 def navigation_flag_update(spark: SparkSession, root: str, sensor_type: str = "speed",
@@ -96,12 +106,12 @@ def navigation_flag_update(spark: SparkSession, root: str, sensor_type: str = "s
     flag is left alone. Rewrites the machine dimension and returns the
     changed machines with their old and new flag."""
     base = store_path or fresh_dir(spark, "navigation_flag_update")
-    machines = dim(spark, root, "equipment")
+    machines = _machines(spark, root, base)
     sensors = dim(spark, root, "sensor", ["equipment_id", "sensor_type", "status"]).filter(
         (F.col("status") == "active") & (F.col("sensor_type") == sensor_type))
     state, changed = changes.update_if_exists(machines, sensors, "equipment_id", F.col("has_navigation") == F.lit(False),
                                               {"has_navigation": F.lit(True)})
-    store.overwrite(state, f"{base}/dim_equipment")
+    store.write_next_version(spark, state, f"{base}/dim_equipment")
     return changed.select("equipment_id", "equipment_name", F.lit(False).alias("old_value"),
                           F.col("has_navigation").alias("new_value"))
 
@@ -157,18 +167,22 @@ def add_increments(totals: DataFrame, deltas: DataFrame) -> DataFrame:
     return changes.apply_increments(totals, deltas, ["mine_id", "date_id"], "total_tons", "status", "processed")
 
 
-def check_candidates(spark: SparkSession, root: str, candidates: DataFrame, order: list[str]) -> DataFrame:
+def check_candidates(spark: SparkSession, root: str, candidates: DataFrame, order: list[str],
+                     added: str | None = None) -> DataFrame:
     """Tag candidate downtime rows with the first violated constraint.
 
     Checks, in order: NOT NULL on date, machine and start time; a unique
-    ``downtime_id`` (not already stored and not taken by an earlier valid
-    candidate in ``order``); foreign keys to machines and, when set, to
+    ``downtime_id`` (not already stored, in the warehouse or in the folder
+    ``added``, and not taken by an earlier valid candidate in ``order``); foreign keys to machines and, when set, to
     reasons. Adds ``outcome``: 'inserted' or the violation kind.
 
     The earliest valid candidate per id is a grouped minimum joined back, so
     a popular id is combined map-side rather than sorted in one task.
     """
-    stored = read_table(spark, root, "fact_equipment_downtime", ["downtime_id"]).withColumn("_stored", F.lit(True))
+    stored = read_table(spark, root, "fact_equipment_downtime", ["downtime_id"])
+    if added and store.path_exists(spark, added):
+        stored = stored.unionByName(store.read(spark, added, ["downtime_id"]))
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
     machines = dim(spark, root, "equipment", ["equipment_id"]).withColumn("_eq", F.lit(True))
     reasons = dim(spark, root, "downtime_reason", ["reason_id"]).withColumn("_rs", F.lit(True))
     pos = F.struct(*[F.col(c) for c in order])
@@ -191,17 +205,18 @@ def insert_downtime_checked(spark: SparkSession, root: str, candidates: DataFram
                             user: str = "quarry") -> DataFrame:
     """Insert the candidate stops that satisfy the table's constraints.
 
-    Inserted rows are appended to the downtime table in the run folder,
+    Inserted rows are appended to the downtime table in the run folder, and
+    their ids count as taken from then on;
     each failed candidate gets an error-log row with its violation, and the
     attempted, inserted and failed counts are stored. Returns one row per
     candidate: downtime_id, source_id, outcome.
     """
     stamp = run_time or _now()
     base = store_path or fresh_dir(spark, "constrained_insert_downtime")
-    store.overwrite(check_candidates(spark, root, candidates, order), f"{base}/downtime_candidates")
+    facts = f"{base}/fact_equipment_downtime"
+    store.overwrite(check_candidates(spark, root, candidates, order, facts), f"{base}/downtime_candidates")
     checked = store.read(spark, f"{base}/downtime_candidates")
-    store.append(checked.filter(F.col("outcome") == "inserted").select(*DOWNTIME_COLUMNS),
-                 f"{base}/fact_equipment_downtime")
+    store.append(checked.filter(F.col("outcome") == "inserted").select(*DOWNTIME_COLUMNS), facts)
     # SQLSTATE of each violation kind.
     states = {"not_null": "23502", "unique": "23505", "foreign_key": "23503"}
     state = F.element_at(F.create_map(*[F.lit(x) for kv in states.items() for x in kv]), F.col("outcome"))
@@ -227,10 +242,10 @@ def old_machines_to_maintenance(spark: SparkSession, root: str, mine_id: int = 1
     """
     base = store_path or fresh_dir(spark, "old_machines_to_maintenance")
     old = (F.col("mine_id") == mine_id) & (F.col("year_manufactured") <= latest_year)
-    machines = dim(spark, root, "equipment")
+    machines = _machines(spark, root, base)
     state, _ = changes.update_where(machines, old, {"status": F.lit("maintenance")})
-    store.overwrite(state, f"{base}/dim_equipment")
-    stored = store.read(spark, f"{base}/dim_equipment", ["equipment_id", F.col("status").alias("new_status")])
+    stored = store.read(spark, store.write_next_version(spark, state, f"{base}/dim_equipment"),
+                        ["equipment_id", F.col("status").alias("new_status")])
     today = F.lit(as_of).cast("date")
     years = F.greatest(whole_years("commissioning_date", today), F.when(F.col("commissioning_date").isNotNull(), 0))
     band = F.when(years < 2, "new").when(years <= 4, "working").when(years > 4, "needs attention")

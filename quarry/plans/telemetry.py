@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import half_up
@@ -248,18 +248,19 @@ def archive_bad_telemetry(spark: SparkSession, root: str, run_time: dt.datetime
                           store_path: str | None = None) -> DataFrame:
     """Move readings flagged ERROR to an archive stamped with the run time.
 
-    The archive is written before the live table is rewritten without those
-    rows; both land in ``store_path`` (a fresh run folder by default). A NULL
-    flag is not ERROR and stays live.
+    The live table and the archive are kept in ``store_path`` (a fresh run
+    folder by default); a further run there goes on from what is live. A NULL
+    flag is not ERROR and stays live. Returns the readings moved.
     """
-    stamp = run_time or _now()
-    readings = read_table(spark, root, "fact_equipment_telemetry", TELEMETRY_COLUMNS)
-    bad = F.coalesce(F.col("quality_flag") == "ERROR", F.lit(False))
     base = store_path or fresh_dir(spark, "archive_bad_telemetry")
-    store.overwrite(readings.filter(bad).withColumn("archived_at", F.lit(stamp).cast("timestamp_ntz")),
-                    f"{base}/telemetry_archive")
-    store.overwrite(readings.filter(~bad), f"{base}/fact_equipment_telemetry")
-    return store.read(spark, f"{base}/telemetry_archive")
+    return _archive(spark, root, base, F.col("quality_flag") == "ERROR", run_time)[0]
+
+
+def _archive(spark: SparkSession, root: str, base: str, moves: Column,
+             run_time: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    readings = read_table(spark, root, "fact_equipment_telemetry", TELEMETRY_COLUMNS)
+    return store.move_rows(spark, readings, moves, f"{base}/fact_equipment_telemetry", f"{base}/telemetry_archive",
+                           F.lit(run_time or _now()).cast("timestamp_ntz"))
 
 
 ARCHIVE_BAD_TELEMETRY_SQL = """
@@ -273,24 +274,14 @@ def archive_telemetry_retention(spark: SparkSession, root: str, cutoff: str = "2
     """Move all telemetry before the cut-off date into the archive and report
     archived, deleted and kept counts.
 
-    The archive is written first, as the partition of this cut-off with a
-    dynamic overwrite, so a rerun after a stop replaces that partition rather
-    than archiving the rows twice. The live table is rewritten after it.
+    A further run on the same ``store_path`` goes on from the live table that
+    the last one left, so a later cut-off archives only what is still there,
+    and the same cut-off nothing.
     """
-    stamp = run_time or _now()
-    key = as_key(cutoff)
-    readings = read_table(spark, root, "fact_equipment_telemetry", TELEMETRY_COLUMNS)
-    old = F.col("date_id") < key
     base = store_path or fresh_dir(spark, "telemetry_retention")
-    archive = f"{base}/telemetry_archive"
-    store.overwrite_partitions(
-        readings.filter(old).withColumn("archived_at", F.lit(stamp).cast("timestamp_ntz"))
-        .withColumn("cutoff_key", F.lit(key)), archive, ["cutoff_key"])
-    store.overwrite(readings.filter(~old), f"{base}/fact_equipment_telemetry")
-    archived = (store.read(spark, archive).filter(F.col("cutoff_key") == key)
-                .agg(F.count(F.lit(1)).alias("archived")))
-    kept = store.read(spark, f"{base}/fact_equipment_telemetry", ["telemetry_id"]).agg(
-        F.count(F.lit(1)).alias("kept"))
+    moved, left = _archive(spark, root, base, F.col("date_id") < as_key(cutoff), run_time)
+    archived = moved.agg(F.count(F.lit(1)).alias("archived"))
+    kept = left.agg(F.count(F.lit(1)).alias("kept"))
     return archived.crossJoin(kept).select(F.lit(dt.date.fromisoformat(cutoff)).alias("cutoff"), "archived",
                                            F.col("archived").alias("deleted"), "kept")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -41,7 +40,9 @@ def test_a_second_load_adds_nothing(spark, data_dir, tmp_path):
 
 def test_a_batch_that_turns_bad_leaves_no_row(spark, data_dir, tmp_path):
     root = tmp_path / "tables"
-    shutil.copytree(os.path.join(data_dir, "sf0.001"), root, copy_function=os.symlink)
+    root.mkdir()
+    for name in os.listdir(os.path.join(data_dir, "sf0.001")):
+        os.symlink(os.path.join(data_dir, "sf0.001", name), root / name)
     store = str(tmp_path / "store")
     good = loads.load_batches(spark, str(root), store).filter("verdict = 'committed'").first()
     assert good is not None
