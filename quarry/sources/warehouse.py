@@ -13,12 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The warehouse's tables: dimensions, facts and the two staging areas.
+# The warehouse's tables: dimensions, facts and staging areas.
 TABLES = (
     "dim_mine", "dim_downtime_reason", "dim_equipment", "dim_operator", "dim_sensor",
     "dim_location", "fact_production", "fact_equipment_downtime",
     "fact_equipment_telemetry", "fact_ore_quality", "staging_daily_production",
-    "staging_lab_results",
+    "staging_lab_results", "staging_equipment_status", "staging_lab_sheets", "fact_sensor_checks",
 )
 
 

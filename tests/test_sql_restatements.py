@@ -3,11 +3,16 @@ running that SQL over the same tables."""
 
 import pytest
 
-from quarry.plans import (availability, downtime, equipment, grouping, incidents, kpi, lookups, ore, production,
-                          table_changes, telemetry)
+from quarry.plans import (availability, downtime, equipment, grouping, history, incidents, kpi, lookups, ore, production,
+                          reliability, table_changes, telemetry)
+from quarry.streaming import outcomes, silence
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (history.machine_status_history, history.MACHINE_STATUS_HISTORY_SQL),
+    (reliability.stop_free_survival, reliability.STOP_FREE_SURVIVAL_SQL),
+    (silence.silent_sensors_stream, silence.SILENT_SENSORS_STREAM_SQL),
+    (outcomes.alarm_outcomes_stream, outcomes.ALARM_OUTCOMES_STREAM_SQL),
     (incidents.downtime_by_shift, incidents.DOWNTIME_BY_SHIFT_SQL),
     (incidents.alarms_before_stops, incidents.ALARMS_BEFORE_STOPS_SQL),
     (ore.iron_content, ore.IRON_CONTENT_SQL),
