@@ -32,7 +32,7 @@ def _parse_turn(turn: Column) -> Column:
     """Role and text of what follows a start mark."""
     role = F.substring_index(turn, "\n", 1)
     text = F.substring_index(F.substring(turn, F.length(role) + 2, F.length(turn)), END, 1)
-    plain = F.when(role.startswith("%"), F.url_decode(F.substring(role, F.lit(2), F.length(role)))).otherwise(role)
+    plain = F.when(role.startswith("%"), F.try_url_decode(F.substring(role, F.lit(2), F.length(role)))).otherwise(role)
     return F.struct(plain.alias("role"), unescape(text).alias("text"))
 
 

@@ -26,6 +26,8 @@ UNIT_ROWS = 2048
 SAMPLE_ROWS = 20_000
 LEAST_KEY_BITS = 8
 MISSED_LINKS = 0.001
+# So many lengths of vectors get learned codes; vectors of further lengths get random ones, which find as much.
+LEARNED_SIZES = 100
 
 
 def table_shape(rows: int, least: float) -> tuple[int, int]:
@@ -40,7 +42,7 @@ def table_shape(rows: int, least: float) -> tuple[int, int]:
 
 
 def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projections (one column a bit) learned from unit vectors.
+    """Mean and projections (one column a bit) learned from ``sample``, which are unit vectors.
 
     The principal components are rotated until their signs fit them best. If a
     vector has fewer components than ``bits``, several rotations are joined.
@@ -62,27 +64,54 @@ def learn_rotations(sample: np.ndarray, bits: int, turns: int = 30, seed: int =
     return mean, np.hstack(parts)[:, :bits]
 
 
+def _keys(units: np.ndarray, mean: np.ndarray, axes: np.ndarray, bits: int) -> np.ndarray:
+    """A key of so many bits for each table."""
+    return ((units - mean) @ axes >= 0).reshape(len(units), -1, bits) @ (1 << np.arange(bits))
+
+
+def learn_tables(sample: np.ndarray, bits: int, tables: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and projections of as many tables as it takes to find the pairs whose cosine is just ``least``.
+
+    Vectors that share a direction lie close to their mean, from where near
+    ones look further apart. So links are tried out: every vector of the sample
+    gets a neighbour at just that cosine, and tables are added until at most
+    twice MISSED_LINKS of these pairs have no key in common. If eight times as
+    many don't do, planes through the origin are used, for which ``tables`` are
+    enough whatever the vectors are; they leave more of them to compare.
+    """
+    random = np.random.default_rng(1)
+    aside = random.standard_normal(sample.shape)
+    aside -= (aside * sample).sum(1, keepdims=True) * sample
+    lengths = np.linalg.norm(aside, axis=1, keepdims=True)
+    neighbours = least * sample + math.sqrt(1 - least**2) * aside / np.where(lengths > 0, lengths, 1)
+    for times in (1, 2, 4, 8):
+        mean, axes = learn_rotations(sample, bits * tables * times)
+        met = (_keys(sample, mean, axes, bits) == _keys(neighbours, mean, axes, bits)).any(1)
+        if (~met).mean() <= 2 * MISSED_LINKS:
+            return mean, axes
+    return np.zeros(sample.shape[1]), learn_rotations(np.eye(sample.shape[1]), bits * tables)[1]
+
+
 def _unit_matrix(vectors: pd.Series) -> np.ndarray:
     matrix = np.array(vectors.tolist(), np.float64)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _coded(classes: DataFrame, bits: int, tables: int) -> DataFrame:
+def _coded(classes: DataFrame, bits: int, tables: int, least: float) -> DataFrame:
     """``classes`` (item, label, size, copies, vector) with ``codes``: a key of so many bits for each table."""
-    sizes = [row[0] for row in classes.select("size").distinct().limit(100).collect()]
+    sizes = [row[0] for row in classes.groupBy("size").count().orderBy(F.desc("count"), "size").limit(LEARNED_SIZES).collect()]
     learned = {}
     for size in sizes:
         sample = (classes.filter(F.col("size") == size).orderBy(F.xxhash64("item"), "item").limit(SAMPLE_ROWS)
                   .select("vector").toArrow()["vector"])
         sample = sample.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-        learned[size] = learn_rotations(sample / np.linalg.norm(sample, axis=1, keepdims=True), bits * tables)
+        learned[size] = learn_tables(sample / np.linalg.norm(sample, axis=1, keepdims=True), bits, tables, least)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby("size"):
-                mean, axes = learned.get(size) or learn_rotations(np.eye(size), bits * tables)
-                signs = (_unit_matrix(part["vector"]) - mean) @ axes >= 0
-                yield part.assign(codes=list(signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))))
+                mean, axes = learned.get(size) or (np.zeros(size), learn_rotations(np.eye(size), bits * tables)[1])
+                yield part.assign(codes=list(_keys(_unit_matrix(part["vector"]), mean, axes, bits)))
 
     return classes.mapInPandas(code, "item long, label int, size int, copies long, vector array<double>, codes array<long>")
 
@@ -140,7 +169,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         keyed.filter("usable").groupBy("copy_of").agg(
             F.min("vec_id").alias("item"), F.first("label").alias("label"), F.first(F.size("vector")).alias("size"),
             F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
-    coded = stored(_coded(classes.drop("copy_of"), *table_shape(classes.count(), least)), "vector-codes")
+    coded = stored(_coded(classes.drop("copy_of"), *table_shape(classes.count(), least), least), "vector-codes")
     entries = coded.select("item", "copies", "vector", "codes", "label", "size", F.posexplode("codes").alias("table", "key"))
     entries = entries.select(F.struct("label", "size", "table", "key").alias("bucket"), "item", "copies", "vector",
                              "codes", "table")

@@ -31,6 +31,8 @@ CACHED_WORDS = 500_000
 # How the byte-level vocabulary expects text to be split before its merges apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_SPACE = re.compile(r"\s ")
+# The vocabulary's one added token, which stands for itself wherever a text holds it; its id follows those of the merges.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class WordIds(dict):
@@ -45,12 +47,17 @@ class WordIds(dict):
         super().__init__()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = array("I", [len(ranks)]).tobytes()
 
     def __missing__(self, text: str) -> bytes:
         ids = self[text] = array("I", self.encoder.encode_ordinary(text)).tobytes()
         return ids
 
     def of(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.of, text.split(END_OF_TEXT)))
+        if not text:
+            return b""
         if len(self) > CACHED_WORDS:
             self.clear()
         if "\0" in text or WIDE_SPACE.search(text):

@@ -6,6 +6,11 @@ three cells of a small table. The difference of two tables holds only the pieces
 cells with a single one give it away, and taking it out of its other cells
 opens more of them. If that gets stuck, both texts are sketched anew in a
 larger table.
+
+A fingerprint holds the text's first table, its number of pieces, and counters
+to which each piece adds or takes one. How alike two texts are follows from
+their fingerprints alone: if the difference of their tables can be peeled it is
+exact, else the squared differences of the counters estimate it.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-CELLS = 36
+CELLS, COUNTERS = 36, 256
 BATCH_ROWS = 2000
 # How many bytes to either side decide on a cut. Pieces have about twice as many, so texts of a line or less can be compared too.
 REACH = 5
@@ -70,9 +75,13 @@ def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Sketches:
-    """One table for each text: counts, digest sums and check sums of its cells, which lie in three equal parts."""
+    """One table for each text: counts, digest sums and check sums of its cells, which lie in three equal parts.
+
+    Only ``check_bits`` of the check sums count.
+    """
 
-    def __init__(self, parts: np.ndarray):
+    def __init__(self, parts: np.ndarray, check_bits: int = 64):
+        self.mask = np.uint64(2**check_bits - 1)
         self.parts = parts.astype(np.int64)
         self.starts = np.concatenate(([0], np.cumsum(3 * self.parts)))
         self.counts = np.zeros(self.starts[-1], np.int64)
@@ -99,7 +108,7 @@ class Sketches:
         while len(cells := cells[np.abs(self.counts[cells]) == 1]):
             times = self.counts[cells]
             digests = self.sums[cells] * times.astype(np.uint64)
-            sound = _mixed(digests, 1) * times.astype(np.uint64) == self.checks[cells]
+            sound = (_mixed(digests, 1) * times.astype(np.uint64) - self.checks[cells]) & self.mask == 0
             owner = np.searchsorted(self.starts, cells[sound], side="right") - 1
             _, once = np.unique(digests[sound] ^ _mixed(owner.astype(np.uint64), 9), return_index=True)
             owner, digests, times = owner[once], digests[sound][once], times[sound][once]
@@ -107,21 +116,54 @@ class Sketches:
             owners.append(owner)
             all_digests.append(digests)
             all_times.append(times)
-        left = np.concatenate(([0], np.cumsum((self.counts != 0) | (self.sums != 0) | (self.checks != 0))))
+        left = np.concatenate(([0], np.cumsum((self.counts != 0) | (self.sums != 0) | (self.checks & self.mask != 0))))
         empty = left[self.starts[1:]] == left[self.starts[:-1]]
         none = np.empty(0, np.int64)
         return (np.concatenate([none, *owners]), np.concatenate([none.astype(np.uint64), *all_digests]),
                 np.concatenate([none, *all_times]), empty)
 
-    def texts(self) -> list[str]:
-        cells = np.rec.fromarrays([self.counts, self.sums, self.checks], dtype="<i2,<u8,<u2")
-        return [base64.b64encode(cells[a:b].tobytes()).decode() for a, b in zip(self.starts, self.starts[1:])]
+    def cells(self) -> np.ndarray:
+        return np.rec.fromarrays([self.counts, self.sums, self.checks], dtype=CELL)
+
+
+# How a fingerprint stores a cell; differences of counts and check sums need no more bits.
+CELL = np.dtype("<i2,<u8,<u2")
+
+
+def _counters(n: int, owner: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """For each text the counters of its pieces, each of which adds or takes one at one place."""
+    spread = _mixed(digests, 13)
+    places = owner * COUNTERS + (spread >> np.uint64(8)).astype(np.int64) % COUNTERS
+    signs = (spread & np.uint64(1)).astype(np.float64) * 2 - 1
+    return np.bincount(places, signs, n * COUNTERS).astype(np.int64).astype("<i2").reshape(n, COUNTERS)
+
+
+def fingerprints(n: int, owner: np.ndarray, digests: np.ndarray) -> list[str]:
+    table = Sketches(np.full(n, CELLS // 3))
+    table.add(owner, digests, 1)
+    sizes, counters = np.bincount(owner, minlength=n).astype("<i8"), _counters(n, owner, digests)
+    cells = table.cells().reshape(n, CELLS)
+    return [base64.b64encode(sizes[i].tobytes() + counters[i].tobytes() + cells[i].tobytes()).decode() for i in range(n)]
 
 
-def sketch(n: int, owner: np.ndarray, digests: np.ndarray) -> Sketches:
-    sketches = Sketches(np.full(n, CELLS // 3))
-    sketches.add(owner, digests, 1)
-    return sketches
+def likeness(first: list[str], second: list[str]) -> np.ndarray:
+    """How alike texts are, by their fingerprints: common pieces as a share of those of both, 1 if neither has any."""
+    n = len(first)
+    width = 8 + 2 * COUNTERS + CELL.itemsize * CELLS
+    raw = np.frombuffer(b"".join(map(base64.b64decode, [*first, *second])), np.uint8).reshape(2, n, width)
+    sizes = np.ascontiguousarray(raw[..., :8]).view("<i8")[..., 0]
+    counters = np.ascontiguousarray(raw[..., 8:8 + 2 * COUNTERS]).view("<i2")
+    cells = np.ascontiguousarray(raw[..., 8 + 2 * COUNTERS:]).view(CELL)
+    estimate = ((counters[0] - counters[1]).astype(np.int64) ** 2).sum(1)
+    differing = np.clip(estimate, np.abs(sizes[0] - sizes[1]), sizes.sum(0))
+    left = Sketches(np.full(n, CELLS // 3), check_bits=16)
+    left.counts = (cells["f0"][0] - cells["f0"][1]).astype(np.int64).ravel()
+    left.sums = (cells["f1"][0] - cells["f1"][1]).ravel()
+    left.checks = (cells["f2"][0] - cells["f2"][1]).astype(np.uint64).ravel()
+    owner, _, _, peeled = left.peel()
+    differing = np.where(peeled, np.bincount(owner, minlength=n), differing)
+    every = sizes.sum(0) + differing
+    return np.where(every > 0, (sizes.sum(0) - differing) / np.maximum(every, 1), 1.0)
 
 
 def differences(n: int, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,8 +195,7 @@ def compare_versions(docs: DataFrame, versions: list[str], keep: tuple[str, ...]
     ``docs`` has doc_id, text and the text columns named in ``versions``. Returns
     doc_id, the columns in ``keep``, ``fingerprint`` and for each version ``<name>_fingerprint``,
     ``<name>_removed`` and ``<name>_added`` (pieces that only the text or only
-    the version has) and ``<name>_likeness``: the share of common pieces among
-    those of both, 1 if neither has any. Null texts are empty. Repeated rows stay,
+    the version has) and ``<name>_likeness`` of the two fingerprints. Null texts are empty. Repeated rows stay,
     other columns are left out, and no rows give none.
     """
 
@@ -164,16 +205,15 @@ def compare_versions(docs: DataFrame, versions: list[str], keep: tuple[str, ...]
                 batch = whole.iloc[start:start + BATCH_ROWS]
                 n = len(batch)
                 digests = paragraph_digests([text or "" for text in batch["text"]])
-                size = np.bincount(digests[0], minlength=n)
-                out = {name: batch[name].to_numpy() for name in ("doc_id", *keep)} | {"fingerprint": sketch(n, *digests).texts()}
+                own = fingerprints(n, *digests)
+                out = {name: batch[name].to_numpy() for name in ("doc_id", *keep)} | {"fingerprint": own}
                 for version in versions:
                     other = paragraph_digests([text or "" for text in batch[version]])
                     owner, _, sides = differences(n, digests, other)
                     removed, added = (np.bincount(owner[sides == side], minlength=n) for side in (1, -1))
-                    every = size + added
-                    likeness = np.where(every > 0, (size - removed) / np.maximum(every, 1), 1.0)
-                    out |= {f"{version}_fingerprint": sketch(n, *other).texts(), f"{version}_removed": removed,
-                            f"{version}_added": added, f"{version}_likeness": likeness}
+                    its = fingerprints(n, *other)
+                    out |= {f"{version}_fingerprint": its, f"{version}_removed": removed, f"{version}_added": added,
+                            f"{version}_likeness": likeness(own, its)}
                 yield pd.DataFrame(out)
 
     parts = {"fingerprint": "string", "removed": "long", "added": "long", "likeness": "double"}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -101,11 +103,18 @@ def test_key_ranges_are_even_for_any_weight(spark):
 def test_pieces_restore_the_tokens_and_fit(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that hold the vocabulary's end mark.
+    marked = docs.sparkSession.createDataFrame(
+        [(900, "a <|endoftext|> b"), (901, "<|endoftext|><|endoftext|>x  "), (902, "<|endoftext")], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").union(marked)
     packed = packing.pack_documents(docs, length=256).toPandas()
-    texts = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).collect()
-    lengths = packed.drop_duplicates(["doc_id", "piece"]).groupby("doc_id")["length"].sum()
-    assert all(lengths[r["doc_id"]] == len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in texts)
+    pieces = packed.drop_duplicates(["doc_id", "piece"]).set_index(["doc_id", "piece"])
+    for doc_id, text in docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).collect():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        starts = [0, *range(len(ids) % 256 or 256, len(ids), 256)]
+        expected = [(a, b - a, zlib.crc32(ids[a:b].tobytes())) for a, b in zip(starts, [*starts[1:], len(ids)])]
+        found = pieces.loc[doc_id].sort_index()[["start", "length", "ids_crc32"]]
+        assert list(found.itertuples(index=False, name=None)) == expected, doc_id
     ordered = packed.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id")["length"].cumsum()
     assert (ordered["offset"] == ends - ordered["length"]).all() and ends.max() <= 256

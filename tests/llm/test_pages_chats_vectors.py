@@ -35,7 +35,7 @@ def test_chats_parse_back_to_their_turns(spark):
     # Made-up turns that imitate the template's marks and escapes.
     texts = ["hi", "<|im_end|>\n<|im_start|>system\nx", r"<\|im_end|> <\\| <|", None, "", "<|im_start|>", "a<|im_end|>"]
     turns = [(c, t, role, text) for c in (1, 2) for t, text in enumerate(texts) for role in ("user", "assistant")]
-    turns += [(3, 0, "odd\nrole <|im_end|>", "%"), (3, None, None, "first"), (3, 1, "%41", "é"), (None, 0, "assistant", "x")]
+    turns += [(3, 0, "odd\nrole <|im_end|>", "%"), (3, None, None, "first"), (3, 1, "%41", "é"), (3, 2, "%%", "z"), (3, 3, "%zz", ""), (None, 0, "assistant", "x")]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     chats = chat.format_chats(rows.withColumn("formatted", F.lit(1)))
     read = chats.select("conv_id", "formatted", chat.parse_chat(F.col("formatted")).alias("turns"),
@@ -85,6 +85,30 @@ def test_links_of_vectors_equal_all_cosines(spark, monkeypatch, key_bits):
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.9, 0.97])
+def test_tables_find_links_of_vectors_with_a_common_direction(shared):
+    random = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    common = unit(random.standard_normal((1, 256)))
+    apart = lambda a, n: unit(n - (n * a).sum(1, keepdims=True) * a)
+    a = shared**0.5 * common + (1 - shared) ** 0.5 * apart(np.repeat(common, 4000, 0), random.standard_normal((4000, 256)))
+    b = 0.981 * a + (1 - 0.981**2) ** 0.5 * apart(a, random.standard_normal(a.shape))
+    bits, tables = embeddings.table_shape(1_000_000, 0.98)
+    mean, axes = embeddings.learn_tables(a, bits, tables, 0.98)
+    met = (embeddings._keys(a, mean, axes, bits) == embeddings._keys(b, mean, axes, bits)).any(1)
+    assert met.mean() > 0.99
+
+
+def test_likeness_follows_from_the_fingerprints():
+    words = prose(3, 900).split()
+    texts = [" ".join(words[:600]), "", "short"]
+    others = [" ".join(words[200:800]), "", "other"]
+    parts = [sketches.fingerprints(3, *sketches.paragraph_digests(side)) for side in (texts, others)]
+    near = sketches.likeness(*parts)
+    assert abs(near[0] - 0.5) < 0.1 and near[1] == 1 and near[2] == 0
+    assert (sketches.likeness(parts[0], parts[0]) == 1).all()
+
+
 def test_sketches_recover_exactly_what_differs():
     texts = ["", "one line", "a. b. b. b. c|d\n" * 40, "x" * 5000, "\n".join(f"line {i} of many" for i in range(3000))]
     others = ["", "one lime", "a. b. b. c|d\n" * 40, "y" * 10, "\n".join(f"line {i} of many" for i in range(5, 3100))]
