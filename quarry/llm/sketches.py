@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 CELLS, COUNTERS = 36, 256
-BATCH_ROWS = 2000
+BATCH_ROWS = 1000
 # How many bytes to either side decide on a cut. Pieces have about twice as many, so texts of a line or less can be compared too.
 REACH = 5
 
