@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import history, layout, matching, reliability, rolling
+from quarry.plans import curve, history, matching, reliability, rolling
 from quarry.sources.warehouse import read_table
 from quarry.streaming import outcomes, silence
 from tests.compare import assert_matches_sql
@@ -77,7 +77,7 @@ def test_one_copy_serves_every_filter(spark, data_dir, tmp_path):
     total = facts.count()
     conditions = {"mine": "mine_id = 1", "date": "date_id between 20240201 and 20240229", "shift": "shift_id = 1"}
     conditions["all"] = " and ".join(conditions.values())
-    for row in layout.production_any_filter(spark, root, store_path=str(tmp_path)).collect():
+    for row in curve.production_any_filter(spark, root, store_path=str(tmp_path)).collect():
         n, tons = facts.filter(conditions[row["filter_name"]]).agg(F.count("*"), F.sum("tons_mined")).first()
         assert (row["matching_rows"], row["tons"]) == (n, tons)
         assert n / total <= row["read_share"] <= n / total + 0.25
