@@ -1,9 +1,9 @@
 """Licences named or quoted in texts, by a positional index of rare words.
 
 The rarest words of each template sentence (by document frequency over the whole
-corpus) are indexed with their positions and looked up in every text. Where
-enough of them point to the same place of a template, all its words are compared
-there and its mandatory phrase is verified.
+corpus) are indexed with their positions, and every text looks up its words in
+that index. Where enough of them point to the same place of a template, all its
+words are compared there and its mandatory phrase is verified.
 """
 
 from __future__ import annotations
@@ -52,6 +52,16 @@ TEMPLATES = [
      "this work is licensed under a creative commons attribution 4 0 international license"),
     ("unlicense", "released into the public domain",
      "this is free and unencumbered software released into the public domain"),
+    ("epl", "eclipse public license",
+     "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("cc-by-sa", "attribution sharealike",
+     "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("zlib", "without any express or implied warranty",
+     "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+     "for any damages arising from the use of this software"),
+    ("boost", "any person or organization obtaining a copy",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license"),
 ]
 LEAST_MATCH = 0.8
 RARE_WORDS = 12
@@ -90,20 +100,40 @@ def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
     return found, found.pop(b"", 0)
 
 
-def index_templates(rarity: dict[bytes, float]) -> list[tuple]:
-    """Label, phrase, words, total weight, rarest words with their positions and least weight of these in a match."""
-    index = []
-    for label, phrase, sentence in TEMPLATES:
+def index_templates(rarity: dict[bytes, float], templates: list[tuple[str, str, str]] = TEMPLATES) -> tuple[list, dict]:
+    """The templates, and for each rare word the templates and positions where it stands.
+
+    A template is its label, phrase, words, total weight and the least weight that its rarest words have in a match.
+    """
+    index, postings = [], defaultdict(list)
+    for number, (label, phrase, sentence) in enumerate(templates):
         words = sentence.encode().split()
         weight = sum(map(rarity.get, words))
         rarest = sorted(enumerate(words), key=lambda entry: (-rarity[entry[1]], entry[0]))[:RARE_WORDS]
+        for position, word in rarest:
+            postings[word].append((number, position))
         # A match lacks so little weight that at least this much of it is on the rarest words.
         least = sum(rarity[word] for _, word in rarest) - (1 - LEAST_MATCH) * weight - 1e-9
-        index.append((label, phrase.encode().split(), words, weight, rarest, least))
-    return index
-
-
-def scan_text(text: str | None, rarity: dict[bytes, float], index: list[tuple]) -> tuple:
+        index.append((label, phrase.encode().split(), words, weight, least))
+    return index, dict(postings)
+
+
+def likely_places(of: dict[bytes, list[int]], rarity: dict[bytes, float], index: list, postings: dict) -> list[tuple[int, int]]:
+    """Templates and the places where they would start, as far as enough of their rarest words agree on them."""
+    held = defaultdict(float)
+    for word in of:
+        for number, _ in postings.get(word, ()):
+            held[number] += rarity[word]
+    agreeing = defaultdict(float)
+    for word, places in of.items():
+        for number, position in postings.get(word, ()):
+            if held[number] >= index[number][4]:
+                for place in places:
+                    agreeing[number, place - position] += rarity[word]
+    return [found for found, weight in agreeing.items() if weight >= index[found[0]][4]]
+
+
+def scan_text(text: str | None, rarity: dict[bytes, float], index: list, postings: dict) -> tuple:
     """Words, base places (number, first, last), base labels, labels and score of one text."""
     words = split_words(text)
     of = defaultdict(list)
@@ -116,21 +146,14 @@ def scan_text(text: str | None, rarity: dict[bytes, float], index: list[tuple])
             places += found
             base.add(label)
     labels, score = set(base), 1.0 if base else 0.0
-    for label, phrase, sentence, weight, rarest, least in index:
-        held = [(position, word) for position, word in rarest if word in of]
-        if sum(rarity[word] for _, word in held) < least:
-            continue
-        agreeing: dict[int, float] = defaultdict(float)
-        for position, word in held:
-            for i in of[word]:
-                agreeing[i - position] += rarity[word]
-        for start in [start for start, found in agreeing.items() if found >= least]:
-            here = words[max(start, 0):start + len(sentence)]
-            match = sum(rarity[w] for w, v in zip(sentence[max(-start, 0):], here) if w == v) / weight
-            near = words[max(start, 0):start + len(sentence) + len(phrase)]
-            if match >= LEAST_MATCH and any(near[i:i + len(phrase)] == phrase for i in range(len(near))):
-                labels.add(label)
-                score = max(score, min(match, 1.0))
+    for number, start in likely_places(of, rarity, index, postings):
+        label, phrase, sentence, weight, _ = index[number]
+        here = words[max(start, 0):start + len(sentence)]
+        match = sum(rarity[w] for w, v in zip(sentence[max(-start, 0):], here) if w == v) / weight
+        near = words[max(start, 0):start + len(sentence) + len(phrase)]
+        if match >= LEAST_MATCH and any(near[i:i + len(phrase)] == phrase for i in range(len(near))):
+            labels.add(label)
+            score = max(score, min(match, 1.0))
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(labels)), score)
 
@@ -146,14 +169,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     frequency, total = document_frequencies(docs)
     rarity = {word: math.log((total + 1) / (frequency.get(word, 0) + 1)) + 0.01 for word in template_words()}
-    index = index_templates(rarity)
+    index, postings = index_templates(rarity)
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            found = pd.DataFrame([scan_text(text, rarity, index) for text in batch["text"]], columns=names)
+            found = pd.DataFrame([scan_text(text, rarity, index, postings) for text in batch["text"]], columns=names)
             found = found.astype({"first_word": "Int64", "last_word": "Int64"})
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
