@@ -1,13 +1,14 @@
 """Text quality by a vote of the nearest labelled texts in a latent space.
 
-Texts are described by how their characters follow each other and by how much
-they repeat themselves. Weighted by rarity over the whole corpus and reduced to
-their main directions, these descriptions of a bounded number of labelled texts
-go to every task, which compares each text with all of them.
+Texts are described by how their characters follow each other, by how much they
+repeat themselves and by their words. Weighted by rarity over the whole corpus
+and reduced to their main directions, these descriptions of a bounded number of
+labelled texts go to every task, which compares each text with all of them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,10 @@ BATCH_ROWS = 256
 
 PATTERNS = 2048
 REPEATED = (0.1, 0.2, 0.35, 0.5, 0.7)
-TERMS = PATTERNS + len(REPEATED)
+WORDS = 1024
+TERMS = PATTERNS + len(REPEATED) + WORDS
+# Form and wording count alike and have main directions of their own, so neither drowns the other.
+FORM, WORDING = slice(0, TERMS - WORDS), slice(TERMS - WORDS, TERMS)
 
 
 def _kinds() -> np.ndarray:
@@ -42,7 +46,8 @@ PATTERN_OF = (np.arange((KINDS.max() + 1) ** 3, dtype=np.int64) * 2654435761 >>
 
 
 def describe(texts: list[str]) -> np.ndarray:
-    """Counts of each text's terms: patterns of three characters, and its words for each level of repetition it reaches."""
+    """Counts of each text's terms: patterns of three characters, its words for each level of repetition it reaches, and
+    which words it holds, hashed to WORDS numbers."""
     counts = np.zeros((len(texts), TERMS), np.float32)
     width = KINDS.max() + 1
     for row, text in enumerate(texts):
@@ -51,15 +56,18 @@ def describe(texts: list[str]) -> np.ndarray:
             runs = (kinds[:-2] * width + kinds[1:-1]) * width + kinds[2:]
             counts[row, :PATTERNS] = np.bincount(PATTERN_OF[runs], minlength=PATTERNS)
         words = text.split()
+        counts[row, [TERMS - WORDS + zlib.crc32(word.encode()) % WORDS for word in set(words)]] = 1
         if len(words) > 1:
             repeated = 1 - len(set(zip(words, words[1:]))) / (len(words) - 1)
-            counts[row, PATTERNS:] = [len(words) * (repeated >= level) for level in REPEATED]
+            counts[row, PATTERNS:TERMS - WORDS] = [len(words) * (repeated >= level) for level in REPEATED]
     return counts
 
 
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     values = np.log1p(counts) * rarity
-    return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
+    for part in (FORM, WORDING):
+        values[:, part] /= np.maximum(np.linalg.norm(values[:, part], axis=1, keepdims=True), 1e-9)
+    return values
 
 
 def term_rarity(docs: DataFrame) -> np.ndarray:
@@ -107,8 +115,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, n
         described, "quality int, terms array<float>").toArrow()
     votes = learned["quality"].to_numpy().astype(np.float32)
     terms = learned["terms"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(votes), TERMS)
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :DIRECTIONS])
+    axes = np.zeros((TERMS, 2 * DIRECTIONS), np.float32)
+    for i, part in enumerate((FORM, WORDING)):
+        _, found = np.linalg.eigh(terms[:, part].T @ terms[:, part])
+        axes[part, i * DIRECTIONS:(i + 1) * DIRECTIONS] = found[:, ::-1][:, :DIRECTIONS]
     return rarity, axes, _latent(terms, axes), votes
 
 
@@ -133,7 +143,7 @@ def vote(texts: list[str], model: tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def score_quality(docs: DataFrame, labels: DataFrame, keep: str = "doc_id") -> DataFrame:
     """Column ``keep`` and ``score`` (0 to 1, higher for better texts) of each row of ``docs`` (doc_id, text).
 
-    Texts without any term (null, empty, under three characters) get the mean
+    Texts without any term (null, empty, under three blanks) get the mean
     label; without labels every score is 0.5. Repeated rows stay, and no rows
     give none.
     """

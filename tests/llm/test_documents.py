@@ -150,7 +150,7 @@ def test_licences_equal_a_plain_search(spark, docs):
 def test_a_text_that_quotes_all_licences_gets_all_labels():
     rarity = {word: 1.0 + len(word) for word in licences.template_words()}
     quotes = " and also ".join(f"{sentence} {phrase}" for _, phrase, sentence in licences.TEMPLATES)
-    found = licences.scan_text(quotes, rarity, licences.index_templates(rarity))
+    found = licences.scan_text(quotes, rarity, *licences.index_templates(rarity))
     assert found[5].split(",") == sorted({label for label, _, _ in licences.TEMPLATES} | {"gpl", "apache"})
 
 
@@ -172,17 +172,35 @@ PUBLISHED = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+              "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display"),
 ]
 
 
+def test_word_and_place_counts_equal_a_search_by_pattern(spark, docs):
+    words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    found = {row["doc_id"]: row for row in licences.scan_licences(docs.filter("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
+    for row in docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).collect():
+        text = words.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in row["text"] or ""))
+        places = [i for phrase in licences.PHRASES for i in range(len(text)) if text[i:i + len(phrase.split())] == phrase.split()]
+        got = found[row["doc_id"]]
+        assert (got["n_words"], got["n_base"]) == (len(text), len(places))
+        assert (got["first_word"], got["last_word"]) == (min(places, default=None), max(places, default=None))
+
+
 def test_templates_match_the_published_wording():
     assert [label for label, _ in PUBLISHED] == [label for label, _, _ in licences.TEMPLATES]
     rarity = dict.fromkeys(licences.template_words(), 1.0)
-    for (label, text), template in zip(PUBLISHED, licences.index_templates(rarity)):
-        found = licences.scan_text(text, rarity, [template])
+    for (label, text), template in zip(PUBLISHED, licences.TEMPLATES):
+        found = licences.scan_text(text, rarity, *licences.index_templates(rarity, [template]))
         assert label in found[5].split(",") and found[6] == 1
         words = licences.split_words(text)
-        assert any(words[i:i + len(template[2])] == template[2] for i in range(len(words)))
+        sentence = template[2].encode().split()
+        assert any(words[i:i + len(sentence)] == sentence for i in range(len(words)))
 
 
 def test_quality_of_held_out_texts(spark, docs):
@@ -199,6 +217,16 @@ def test_quality_of_held_out_texts(spark, docs):
     assert quality.keep_good(no_documents(spark), labels).count() == 0
 
 
+def test_quality_tells_wordings_of_one_form_apart(spark):
+    # Made-up texts: good and bad ones have words of equal length and no symbols, but mostly different ones.
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(160)]
+    rows = [(i, " ".join(rng.choice(words[:100] if i % 2 else words[60:], 60)), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scores = quality.score_quality(labelled.drop("quality"), labelled.drop("text").filter("doc_id < 300")).collect()
+    assert np.mean([(row["score"] >= 0.5) == row["doc_id"] % 2 for row in scores if row["doc_id"] >= 300]) > 0.95
+
+
 def test_quality_learns_one_text_of_each_labelled_id(spark):
     texts = spark.createDataFrame([(i % 3, prose(i, 20)) for i in range(60)], "doc_id long, text string")
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
