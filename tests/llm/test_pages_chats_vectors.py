@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import signal
 
 import numpy as np
 import pytest
@@ -109,6 +110,26 @@ def test_likeness_follows_from_the_fingerprints():
     assert (sketches.likeness(parts[0], parts[0]) == 1).all()
 
 
+def test_a_cell_that_only_looks_like_a_digest_ends_the_peeling():
+    def too_long(*_):
+        raise TimeoutError
+
+    whole = sketches.Sketches(np.full(2, 12), check_bits=16)
+    digest = np.array([1, 1], np.uint64)
+    places = whole.add(np.array([0, 1]), digest, 1)
+    # The second table keeps the digest in one cell of three: taking it out there puts it into the others.
+    for part in (whole.counts, whole.sums, whole.checks):
+        part[places[[3, 5]]] = 0
+    before = signal.signal(signal.SIGALRM, too_long)
+    signal.alarm(20)
+    try:
+        *_, done = whole.peel()
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, before)
+    assert done.tolist() == [True, False]
+
+
 def test_sketches_recover_exactly_what_differs():
     texts = ["", "one line", "a. b. b. b. c|d\n" * 40, "x" * 5000, "\n".join(f"line {i} of many" for i in range(3000))]
     others = ["", "one lime", "a. b. b. c|d\n" * 40, "y" * 10, "\n".join(f"line {i} of many" for i in range(5, 3100))]
