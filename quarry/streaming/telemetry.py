@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from quarry.functions.dates import reading_time
 from quarry.operators import store
@@ -103,49 +104,79 @@ def timely_readings(batch: DataFrame, lateness: str = LATENESS) -> DataFrame:
             .withColumn("window_start", F.date_trunc("hour", "reading_ts")))
 
 
-def _latest_per_key(df: DataFrame) -> DataFrame:
-    """The highest-id reading of every key, reduced map-side with ``max_by``."""
-    cols = ["telemetry_id", "date_id", "equipment_id", "window_start", "is_alarm"]
-    return (df.groupBy(*READING_KEY)
-            .agg(F.max_by(F.struct(*cols), F.col("telemetry_id")).alias("_r"))
-            .select(*READING_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols if c != "date_id"]))
+def by_reading(df: DataFrame) -> GroupedData:
+    """Rows grouped by reading, in order of days.
+
+    Few readings repeat, so an aggregate before the shuffle would hold nearly
+    all rows and save none. The rows are shuffled as they are instead, and one
+    sort serves both the groups and the order of the stored batch. A stuck
+    clock repeats one reading only until its rows count as too late.
+    """
+    key = ["date_id", "time_id", "sensor_id"]
+    return df.repartition(*key).groupBy(*key)
+
+
+def latest_readings(df: DataFrame) -> DataFrame:
+    """The highest-id reading of every key."""
+    latest = F.max_by(F.struct("telemetry_id", *WINDOW_COLUMNS, "is_alarm"), "telemetry_id")
+    return by_reading(df).agg(latest.alias("_r")).select(*READING_KEY, "_r.*")
+
+
+def reading_changes(mine: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What each reading adds to a machine-hour's counts, with a batch and before it.
+
+    ``mine`` holds the batch's readings, one per key, and ``earlier`` all those
+    stored before on the same days. A repeat can name another machine: then
+    the reading counts there, and before it counted at the old one.
+    """
+    def counts(reading: str, alarms: Column, readings: int, alarms_before: Column, readings_before: int) -> Column:
+        return F.struct(F.col(f"{reading}.window_start").alias("window_start"),
+                        F.col(f"{reading}.equipment_id").alias("equipment_id"),
+                        alarms.alias("alarms"), F.lit(readings).alias("readings"),
+                        alarms_before.alias("alarms_before"), F.lit(readings_before).alias("readings_before"))
+
+    reading = F.struct(*WINDOW_COLUMNS, F.col("is_alarm").eqNullSafe(True).cast("int").alias("alarm"))
+    added = counts("now", F.col("now.alarm"), 1, F.lit(0), 0)
+    if earlier is None:
+        return mine.select(reading.alias("now")).select(added.alias("_c")).select("_c.*")
+    versions = mine.withColumn("stored", F.lit(False)).unionByName(earlier.withColumn("stored", F.lit(True)))
+    states = by_reading(versions).agg(
+        F.max_by(reading, "telemetry_id").alias("now"),
+        F.max_by(reading, F.when(F.col("stored"), F.col("telemetry_id"))).alias("before"))
+    counted = counts("before", F.lit(0), 0, F.col("before.alarm"), 1)
+    return states.select(F.inline(F.when(F.col("before").isNull(), F.array(added)).otherwise(F.array(added, counted))))
+
+
+def changed_counts(changes: DataFrame) -> DataFrame:
+    """New counts of the machine-hours that changed and have alarms or had some."""
+    return (changes.groupBy(*WINDOW_COLUMNS)
+            .agg(*[F.sum(c).alias(c) for c in ("alarms", "readings", "alarms_before", "readings_before")])
+            .filter("(alarms > 0 OR alarms_before > 0) AND (alarms <> alarms_before OR readings <> readings_before)")
+            .select(*WINDOW_COLUMNS, "alarms", "readings",
+                    F.date_format("window_start", "yyyyMMdd").cast("int").alias("date_id")))
 
 
 def alarm_handler(spark: SparkSession, readings_path: str, counts_path: str,
                   lateness: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _latest_per_key(timely_readings(batch, lateness))
-        mine = write_batch(spark, fresh, readings_path, batch_id)
+        mine = write_batch(spark, latest_readings(timely_readings(batch, lateness)), readings_path, batch_id)
         days = day_runs(mine)
         if not days:
             return
-        touched = mine.select(*WINDOW_COLUMNS)
-        cols = [*READING_KEY, "telemetry_id", "equipment_id", "window_start", "is_alarm"]
-        pool = mine.select(*cols)
+        cols = [*READING_KEY, "telemetry_id", *WINDOW_COLUMNS, "is_alarm"]
         earlier = earlier_batches(spark, readings_path, batch_id, days, cols)
-        if earlier is not None:
-            # A repeat can name another machine: then the hour of the reading it replaces counts anew as well.
-            replaced = earlier.join(mine.select(*READING_KEY), READING_KEY, "left_semi")
-            touched = touched.unionByName(replaced.select(*WINDOW_COLUMNS))
-            held = earlier.join(touched.distinct(), WINDOW_COLUMNS, "left_semi").select(*READING_KEY).distinct()
-            pool = pool.unionByName(earlier.join(held, READING_KEY, "left_semi"))
-        counted = (_latest_per_key(pool).groupBy(*WINDOW_COLUMNS)
-                   .agg(F.count_if("is_alarm").alias("alarms"), F.count(F.lit(1)).alias("readings")))
-        # Hours that lost their last reading get a count of 0.
-        counts = (touched.distinct().join(counted, WINDOW_COLUMNS, "left").fillna(0, ["alarms", "readings"])
-                  .withColumn("date_id", F.date_format("window_start", "yyyyMMdd").cast("int")))
-        write_batch(spark, counts, counts_path, batch_id)
+        write_batch(spark, changed_counts(reading_changes(mine.select(*cols), earlier)), counts_path, batch_id)
     return handle
 
 
 def stream_alarm_counts(spark: SparkSession, stream: DataFrame, base: str, lateness: str = LATENESS) -> DataFrame:
     """Hourly alarm and reading counts per machine from a telemetry stream.
 
-    Each micro-batch keeps the highest-id reading per key, recounts only the
-    machine-hours it touches (with the stored readings of those hours) and
-    writes the new counts; the answer for a machine-hour is its count from
-    the latest batch that touched it. Returns the machine-hours with at
-    least one alarm.
+    Each micro-batch keeps the highest-id reading per key, recounts the days
+    it touches (with their stored readings) and writes the counts that
+    changed, leaving out machine-hours that never had an alarm; the answer for
+    a machine-hour is its count from the latest batch that names it. Returns
+    the machine-hours with at least one alarm.
     """
     readings = f"{base}/alarm_readings"
     counts = f"{base}/alarm_counts"
@@ -155,10 +186,9 @@ def stream_alarm_counts(spark: SparkSession, stream: DataFrame, base: str, laten
     if not store.path_exists(spark, counts):
         return spark.createDataFrame([], schema)
     latest = (spark.read.parquet(counts).groupBy(*WINDOW_COLUMNS)
-              .agg(F.max_by(F.struct("alarms", "readings"), F.col("batch_id")).alias("_c")))
-    return (latest.filter(F.col("_c.alarms") > 0)
-            .select("equipment_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("_c.alarms").alias("alarms"), F.col("_c.readings").alias("readings")))
+              .agg(F.max_by("alarms", "batch_id").alias("alarms"), F.max_by("readings", "batch_id").alias("readings")))
+    return (latest.filter("alarms > 0")
+            .select("equipment_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "alarms", "readings"))
 
 
 def alarm_stream_counts(spark: SparkSession, root: str, store_path: str | None = None,

@@ -3,7 +3,9 @@ split into micro-batches, and a restarted stream neither loses nor repeats."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -103,3 +105,25 @@ def test_a_late_alarm_joins_two_episodes_into_one(spark, tmp_path):
 def test_a_late_row_opens_its_own_day_only(spark):
     days = spark.createDataFrame([(20240105,), (20240106,), (20230301,), (20240105,)], "date_id int")
     assert day_runs(days) == [(20230301, 20230301), (20240105, 20240106)]
+
+
+def test_only_changed_alarm_counts_are_stored_and_rows_are_sorted_once(spark, tmp_path):
+    columns = ("telemetry_id bigint, date_id int, time_id int, equipment_id bigint, sensor_id bigint, is_alarm boolean, "
+               "loaded_at timestamp_ntz")
+    at = dt.datetime(2024, 1, 1, 9)
+    # Made-up readings: machine 2 has no alarm, machine 1 loses its only one to a repeat, machine 3 keeps its own.
+    batches = [[(1, 20240101, 800, 1, 5, True, at), (2, 20240101, 800, 2, 6, False, at), (3, 20240101, 800, 3, 7, True, at)],
+               [(4, 20240101, 800, 1, 5, False, at), (5, 20240101, 801, 2, 6, False, at)]]
+    handle = stream_jobs.alarm_handler(spark, f"{tmp_path}/readings", f"{tmp_path}/counts", "30 days")
+    for number, rows in enumerate(batches):
+        handle(spark.createDataFrame(rows, columns), number)
+    stored = spark.read.parquet(f"{tmp_path}/counts").select("batch_id", "equipment_id", "alarms", "readings")
+    assert sorted(map(tuple, stored.collect())) == [(0, 1, 1, 1), (0, 3, 1, 1), (1, 1, 0, 1)]
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    readings = stream_jobs.latest_readings(stream_jobs.timely_readings(spark.createDataFrame(batches[0], columns)))
+    assert len(re.findall(r"\bSort \[", plan(readings.sortWithinPartitions("date_id")))) == 1
+    counts = plan(stream_jobs.changed_counts(stream_jobs.reading_changes(readings.localCheckpoint(), None)))
+    assert "HashAggregate" in counts and not re.search("Sort|Join", counts)
