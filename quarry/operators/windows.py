@@ -102,17 +102,14 @@ def _halo_from_tails(tails: DataFrame, key: str, day: str, order: Sequence[str],
                      columns: list[str]) -> DataFrame:
     """For every (key, day) that has rows, the ``n`` rows of earlier days that
     precede it, tagged with ``_chunk`` = that day. ``tails`` holds the last
-    ``n`` rows of each (key, day); since each day contributes at least one
-    row, the rows a day needs lie within the ``n`` days before it with data,
-    so each tail row is offered to the next ``n`` days only."""
-    later = Window.partitionBy(key).orderBy(day)
-    targets = tails.select(key, day).distinct().select(
-        key, day, F.array(*[F.lead(day, i).over(later) for i in range(1, n + 1)]).alias("_next"))
-    spread = (tails.join(targets, [key, day])
-              .select(*columns, F.explode("_next").alias("_chunk"))
-              .filter(F.col("_chunk").isNotNull()))
-    nearest = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
-    return spread.withColumn("_r", F.row_number().over(nearest)).filter(F.col("_r") <= n).drop("_r")
+    ``n`` rows of each (key, day), so the rows a day needs are the ``n`` tail
+    rows before its first one: each tail row belongs to the days that start
+    within the ``n`` tail rows after it. Rows with a null key or day precede
+    nothing."""
+    following = Window.partitionBy(key).orderBy(*order).rowsBetween(1, n)
+    later = F.array_remove(F.collect_set(day).over(following), F.col(day))
+    return (tails.withColumn("_later", F.when(F.col(key).isNotNull(), later))
+            .select(*columns, F.explode("_later").alias("_chunk")))
 
 
 def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str], n: int) -> DataFrame:
@@ -128,11 +125,16 @@ def with_previous_rows(df: DataFrame, key: str, day: str, order: Sequence[str],
     series for the non-halo rows, while no window holds more than one key-day
     (plus ``n`` rows). A busy key is thus spread over its days instead of
     being sorted in one task.
+
+    The rows are dealt out by key and day once, both for the chunks and to
+    find the last ``n`` of each day, and windows over ``partitionBy(key,
+    "_chunk")`` need no further shuffle.
     """
-    tail_order = Window.partitionBy(key, day).orderBy(*[F.col(c).desc() for c in order])
-    tails = df.withColumn("_r", F.row_number().over(tail_order)).filter(F.col("_r") <= n).drop("_r")
-    halo = _halo_from_tails(tails, key, day, order, n, df.columns).withColumn("_halo", F.lit(True))
-    return df.withColumn("_chunk", F.col(day)).withColumn("_halo", F.lit(False)).unionByName(halo)
+    chunks = df.withColumn("_chunk", F.col(day)).repartition(key, "_chunk")
+    backwards = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    tails = chunks.withColumn("_r", F.row_number().over(backwards)).filter(F.col("_r") <= n).drop("_r")
+    halo = _halo_from_tails(tails, key, "_chunk", order, n, df.columns).repartition(key, "_chunk")
+    return chunks.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
 
 
 def percent_rank_by_histogram(df: DataFrame, key: str, value: str, name: str = "pct_rank") -> DataFrame:

@@ -44,6 +44,29 @@ def test_chunked_frames_equal_whole_series_frames(spark):
         assert (gs is None and s is None) or abs(gs - s) < 1e-9
 
 
+def test_rows_before_a_day_with_nulls_and_repeats(spark):
+    rows = [(1, 1, 1), (1, 1, 2), (1, 1, 2), (1, 3, 4), (1, 9, 5), (1, 9, 6), (1, None, 7), (None, 1, 8), (None, 2, 9)]
+    found = with_previous_rows(spark.createDataFrame(rows, "k int, d int, id int"), "k", "d", ["d", "id"], 2)
+    assert sorted((r.k, r.d, r.id) for r in found.filter("not _halo and k = 1 and d is not null").collect()) == rows[:6]
+    assert found.filter("not _halo").count() == len(rows)
+    assert sorted(tuple(r) for r in found.filter("_halo").select("k", "_chunk", "d", "id").collect()) == [
+        (1, 3, 1, 2), (1, 3, 1, 2), (1, 9, 1, 2), (1, 9, 3, 4)]
+
+
+def test_chunks_shuffle_their_rows_once(spark):
+    """Besides the rows themselves, only the last ones of each day are dealt out: by key, then by the day they precede."""
+    order = ["d", "t", "id"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        chunked = with_previous_rows(_series(spark), "k", "d", order, 7).withColumn(
+            "m", F.avg("v").over(Window.partitionBy("k", "_chunk").orderBy(*order).rowsBetween(-7, 0)))
+        plan = chunked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("- Exchange ") == 3
+
+
 def test_histogram_rank_equals_percent_rank(spark):
     df = _series(spark)
     w = Window.partitionBy("k").orderBy("v")
