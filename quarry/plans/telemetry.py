Drop low readings of sensor_risk before the shuffle to their ranks

Symptom: After its frames were computed, sensor_risk shuffled every reading by sensor and value to look up its rank, although only about one in seven ranks high enough to be kept.
Evidence: That shuffle was 159 of the 367 MB written over an input of 0.07 GB.
Fix: The lowest value that ranks high enough is found for each sensor and joined by sensor and month, as the readings lie then. Only readings from that value on are shuffled to their ranks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1267 s, shuffle 5.74 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.71 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 606 -> 338 MB; at 6 GB of input CPU 6749 -> 5894 s, shuffle 36.39 -> 14.32 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 4.26 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 537 -> 647 MB; with hot keys, at 1 GB of input CPU 1516 -> 1267 s, shuffle 5.47 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.70 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 573 -> 405 MB.

@@ -140,7 +140,9 @@ def sensor_risk(spark: SparkSession, root: str, warning: float = 0.85, danger: f
 
     A sensor's series is processed in month chunks carrying the 7 readings
     before each month, and the percent rank comes from the sensor's value
-    histogram, so no task sorts a whole sensor's history.
+    histogram, so no task sorts a whole sensor's history. Readings below the
+    lowest value above the warning rank are dropped while they still lie by
+    sensor and month, before the rest are shuffled to their ranks.
     """
     readings = (telemetry(spark, root, ["telemetry_id", "sensor_id", "date_id", "time_id", "sensor_value"])
                 .filter(F.col("sensor_value").isNotNull()))
@@ -150,12 +152,16 @@ def sensor_risk(spark: SparkSession, root: str, warning: float = 0.85, danger: f
     seq = Window.partitionBy("sensor_id", "_chunk").orderBy(*order)
     w8 = seq.rowsBetween(-7, 0)
     framed = chunked.select(
-        "telemetry_id", "sensor_id", "sensor_value", "_halo", F.avg("sensor_value").over(w8).alias("_mean"),
-        F.stddev_samp("sensor_value").over(w8).alias("_sd"),
+        "telemetry_id", "sensor_id", "sensor_value", "_chunk", "_halo",
+        F.avg("sensor_value").over(w8).alias("_mean"), F.stddev_samp("sensor_value").over(w8).alias("_sd"),
         (F.col("sensor_value") - F.lag("sensor_value").over(seq)).alias("delta")).filter(~F.col("_halo"))
     ranks = windows.percent_rank_by_histogram(readings, "sensor_id", "sensor_value", "_pr").filter(
         F.col("_pr") > warning)
-    return (framed.join(ranks, ["sensor_id", "sensor_value"])
+    lowest = ranks.groupBy("sensor_id").agg(F.min("sensor_value").alias("_lowest"))
+    months = by_month.select("sensor_id", F.col("_month").alias("_chunk")).distinct().join(lowest, "sensor_id")
+    high = framed.join(months, ["sensor_id", "_chunk"], "left").filter(
+        (F.col("sensor_value") >= F.col("_lowest")) | F.col("_chunk").isNull())
+    return (high.join(ranks, ["sensor_id", "sensor_value"])
             .select("telemetry_id", "sensor_id", "sensor_value", half_up("_mean", 2).alias("mean8"),
                     half_up("_sd", 2).alias("sd8"), "delta", half_up("_pr", 4).alias("pct_rank"),
                     F.when(F.col("_pr") > danger, "danger").otherwise("warning").alias("label")))
