Sum only combinations that can matter in explain_tons_change

Symptom: explain_tons_change shuffled 206 MB for an input of 0.03 GB.
Evidence: Each of its five steps summed every combination of up to three attributes, up to 1.6 million rows, to find a single one. Almost all came from operators and machines too small to hold the largest excess.
Fix: Each step first sums single values and the most excess that any part of their rows can have. Combinations are then summed only from values that can reach the largest excess found. If 1,000 values or more can, all combinations are summed as before.
Effect: at 1 GB of input CPU 719 -> 494 s, shuffle 2.40 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 4738 -> 1265 s, shuffle 13.91 -> 1.66 GB, spill 6.52 -> 0.00 GB, read 1.89 -> 3.12 GB, longest task 105 -> 9 s, peak JVM execution memory of a task 1376 -> 242 MB; with hot keys, at 1 GB of input CPU 695 -> 482 s, shuffle 2.18 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.43 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 84 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import store
@@ -13,23 +13,54 @@ from quarry.session import fresh_dir
 from quarry.sources.warehouse import date_key_between
 
 ATTRIBUTES = ["mine_id", "shift_id", "type_code", "equipment_id", "operator_id"]
+# Values that the search for the largest excess lists at most, to bound what reaches the driver and the plan.
+LISTED = 1000
+
+
+def _totals(cells: DataFrame, attributes: list[str], sets: list[tuple], growth: float, wanted: dict[str, Column] | None = None) -> DataFrame:
+    """Tons of every combination of the attributes in each of ``sets``, its excess, and its reach.
+
+    The reach is the most excess that any part of the combination's rows can
+    have: what its cells above growth have together, or those below it. It is
+    rounded up a little, as sums of floats are not exact. ``wanted`` leaves out
+    combinations with other values.
+    """
+    kinds = {a: cells.schema[a].dataType.simpleString() for a in attributes}
+    views = []
+    for i, chosen in enumerate(sets):
+        values = ", ".join(f"{a} as {a}" if a in chosen else f"cast(null as {kinds[a]}) as {a}" for a in attributes)
+        views.append(f"if({' and '.join(f'{a}_wanted' for a in chosen)}, struct({i} as set, {values}), null)")
+    cells = cells.withColumns({f"{a}_wanted": wanted[a] if wanted else F.lit(True) for a in attributes})
+    after, usual = F.col("tons_after").cast("double"), growth * F.col("tons_before").cast("double")
+    spare = 1e-9 * (F.abs(after) + F.abs(usual))
+    rows = cells.select(F.expr(f"explode(array({', '.join(views)}))").alias("view"), "tons_before", "tons_after")
+    sums = rows.filter(F.col("view").isNotNull()).groupBy("view").agg(
+        F.sum("tons_before").alias("tons_before"), F.sum("tons_after").alias("tons_after"),
+        F.greatest(*[F.sum(F.greatest(part, F.lit(0.0)) + spare) for part in (after - usual, usual - after)]).alias("reach"))
+    return sums.select("view.*", "tons_before", "tons_after", F.abs(after - usual).alias("excess"), "reach")
+
+
+def _wanted(cells: DataFrame, attributes: list[str], growth: float) -> dict[str, Column] | None:
+    """For each attribute, which values can be part of the largest excess; None if too many can."""
+    widest = _totals(cells, attributes, [(a,) for a in attributes], growth).orderBy(F.desc("reach")).limit(LISTED).collect()
+    most = max((row["excess"] for row in widest), default=0.0)
+    if len(widest) == LISTED and widest[-1]["reach"] >= most:
+        return None
+    values = {a: [row[a] for row in widest if row["set"] == i and row["reach"] >= most] for i, a in enumerate(attributes)}
+    return {a: F.col(a).isin([v for v in some if v is not None]) | (F.col(a).isNull() & F.lit(None in some)) for a, some in values.items()}
 
 
 def largest_excess(cells: DataFrame, attributes: list[str], most: int, growth: float) -> dict | None:
     """The combination of at most ``most`` attributes whose rows changed most beyond ``growth``.
 
-    ``cells`` has the attributes, tons_before and tons_after. All combinations
-    are summed in one pass. Ties go to fewer attributes, then to earlier ones, then to lower values, null lowest.
+    ``cells`` has the attributes, tons_before and tons_after. The single values
+    are summed first: one whose rows can't have as much excess as another
+    value has is in no combination that matters, so only few combinations have to be
+    summed. Ties go to fewer attributes, then to earlier ones, then to lower values, null lowest.
     """
     sets = [chosen for n in range(1, most + 1) for chosen in combinations(attributes, n)]
-    views = F.explode(F.array(*[F.struct(F.lit(i).alias("set"), *[
-        (F.col(a) if a in chosen else F.lit(None).cast(cells.schema[a].dataType)).alias(a) for a in attributes])
-        for i, chosen in enumerate(sets)]))
-    sums = cells.select(views.alias("view"), "tons_before", "tons_after").groupBy("view").agg(
-        F.sum("tons_before").alias("tons_before"), F.sum("tons_after").alias("tons_after"))
-    excess = F.abs(F.col("tons_after").cast("double") - growth * F.col("tons_before").cast("double"))
-    first = sums.select("view.*", "tons_before", "tons_after").orderBy(
-        excess.desc(), "set", *[F.asc_nulls_first(a) for a in attributes]).head()
+    first = _totals(cells, attributes, sets, growth, _wanted(cells, attributes, growth)).orderBy(
+        F.desc("excess"), "set", *[F.asc_nulls_first(a) for a in attributes]).head()
     return first and {"values": {a: first[a] for a in sets[first["set"]]}, "before": first["tons_before"], "after": first["tons_after"]}
 
 
